@@ -32,26 +32,57 @@ SERIES_KEYS = {
 }
 
 
-def distinct_rows(df: DataFrame, family: str | None = None) -> DataFrame:
-    """Drop identical repeated rows.
+def _projected(df: DataFrame, family: str | None, columns):
+    """Project to ``columns`` and say which columns identify a row afterwards."""
+    columns = list(columns or df.columns)
+    key = ROW_KEYS.get(family or "")
+    if key and all(k in columns for k in key):
+        return df.select(*columns), list(key), False
+    if set(columns) == set(df.columns):
+        return df.select(*columns), None, False
+    everything = [F.col(c) for c in df.columns]
+    fp = F.struct(F.xxhash64(*everything).alias("a"), F.hash(*everything).alias("b"))
+    return df.select(*columns, fp.alias("_row_fp")), None, True
+
+
+def distinct_rows(df: DataFrame, family: str | None = None, columns=None) -> DataFrame:
+    """Drop identical repeated rows of ``df``, then keep ``columns`` (default: all).
 
     Where the family promises that rows equal in their key are copies, only the key is
-    compared (cheaper hashing); otherwise all columns of ``df`` are compared.
+    compared. Otherwise rows are compared on the kept columns plus a 96-bit
+    fingerprint of the whole row, so two rows that differ only in a dropped column
+    both stay while the shuffle carries just the kept columns.
     """
-    key = ROW_KEYS.get(family or "")
-    if key and all(k in df.columns for k in key):
-        return df.dropDuplicates(key)
-    return df.dropDuplicates()
+    proj, key, has_fp = _projected(df, family, columns)
+    out = proj.dropDuplicates(key) if key else proj.dropDuplicates()
+    return out.drop("_row_fp") if has_fp else out
 
 
-def clustered_distinct(df: DataFrame, family: str, by: Sequence[str] | None = None) -> DataFrame:
+def clustered_distinct(df: DataFrame, family: str, by: Sequence[str] | None = None,
+                       columns=None) -> DataFrame:
     """De-duplicate after hash-partitioning on ``by`` (default: the series key).
 
     A later window or aggregate keyed by ``by`` (or a superset) then needs no
     further shuffle: one exchange serves de-duplication and the series operator.
     """
     keys = list(by or SERIES_KEYS[family])
-    return distinct_rows(df.repartition(*keys), family)
+    proj, key, has_fp = _projected(df, family, columns)
+    parted = proj.repartition(*keys)
+    out = parted.dropDuplicates(key) if key else parted.dropDuplicates()
+    return out.drop("_row_fp") if has_fp else out
+
+
+def timestamp_seconds(start, end):
+    """Whole seconds from ``start`` to ``end`` (truncated), as ``bigint``."""
+    return F.timestamp_diff("SECOND", F.col(start) if isinstance(start, str) else start,
+                            F.col(end) if isinstance(end, str) else end).cast("bigint")
+
+
+def elapsed_seconds(start, end):
+    """Seconds from ``start`` to ``end`` as a real number (microsecond precision)."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / 1e6
 
 
 def with_interval_deltas(df: DataFrame, series: Sequence[str], counters: Sequence[str],
