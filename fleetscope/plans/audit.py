@@ -252,3 +252,118 @@ SELECT h.server_name, h.instance_name, h.audit_runtime, h.file_name, h.rule, h.h
   t.total_lines::BIGINT AS total_lines
 FROM h JOIN t USING (server_name, instance_name, audit_runtime, file_name)
 """
+
+
+QUARANTINE = "QUARANTINE"
+#: The partition column of job tables: one folder per run, ``server~instance~runtime``.
+RUN_PARTITION = "p_run"
+
+
+def _run_partition() -> F.Column:
+    return F.concat_ws("~", "server_name", "instance_name", _run_id()).alias(RUN_PARTITION)
+
+
+def _write_runs(df: DataFrame, path: str):
+    """Write ``df`` partitioned by run, replacing only the runs it holds; returns the schema.
+
+    Rows are clustered by run first, so each run partition is written as one file.
+    """
+    out = df.select("*", _run_partition())
+    (out.repartition(RUN_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RUN_PARTITION).parquet(path))
+    return out.schema
+
+
+def _read_runs(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a run-partitioned job table with its known schema (empty tables read as empty)."""
+    return spark.read.schema(schema).parquet(path).drop(RUN_PARTITION)
+
+
+def _run_folders(runs: DataFrame) -> list[str]:
+    """Partition folders ``p_run=...`` of the runs in ``runs`` (a small list of run keys)."""
+    return [f"{RUN_PARTITION}={r[0]}" for r in runs.select(_run_partition()).distinct().collect()]
+
+
+def remove_runs(spark: SparkSession, root: str, runs: DataFrame) -> None:
+    """Remove the landing, staging and warehouse rows of ``runs`` (folders this job wrote)."""
+    for folder in _run_folders(runs):
+        for table in ("landing", "staging", "warehouse"):
+            storage.remove_owned(spark, f"{root}/{table}/{folder}", root)
+
+
+def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, root: str,
+                  runs: DataFrame | None = None) -> DataFrame:
+    """Process audit runs end to end under ``root``; returns the warehouse table.
+
+    1. land: parse pruned lines once; records go to their category's landing table
+       (column ``table``), unparsable ones to the quarantine table;
+    2. stage: apply the active row rules to the runs' landed records;
+    3. promote: number the staged records, write them to the warehouse and clear the
+       runs' staging partitions;
+    4. account: append the per-file ledger and the finished phases.
+
+    Every table is partitioned by run and written with dynamic partition overwrite,
+    so processing a run again replaces its rows; other runs are untouched.
+    """
+    if runs is not None:
+        lines = lines.join(runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+    run_keys = lines.select(*RUN_KEY).distinct()
+    run_folders = _run_folders(run_keys)
+    parsed = ops.landed_records(lines, book).drop("fields")
+    table = F.when(F.col("quarantined"), F.lit(QUARANTINE)).otherwise(_category_attr(book, "dsi_tabnaam"))
+    landing_schema = _write_runs(parsed.withColumn("table", table), f"{root}/landing")
+
+    landing = _read_runs(spark, f"{root}/landing", landing_schema).join(run_keys, RUN_KEY, "left_semi")
+    judged = ops.apply_row_rules(landing.filter(~F.col("quarantined")), book)
+    staged = (judged.filter(F.col("rule_index").isNull()).drop("rule_index")
+              .withColumn("table", _category_attr(book, "dso_tabnaam")))
+    staging_schema = _write_runs(staged, f"{root}/staging")
+
+    staging = _read_runs(spark, f"{root}/staging", staging_schema).join(run_keys, RUN_KEY, "left_semi")
+    numbered = ops.number_within(staging, FILE_KEY, "record_start", "_no")
+    no = F.when(F.col("rubrieknaam").isin(list(ops.NUMBERED_CATEGORIES)), F.col("_no"))
+    promoted = numbered.select(
+        "server_name", "instance_name", ops.version_of().alias("version"), "audit_runtime",
+        F.col("rubrieknaam").alias("category"), no.cast("bigint").alias("record_no"),
+        *ops.RECORD_FIELDS, _category_attr(book, "dwh_tabnaam").alias("table"))
+    warehouse_schema = _write_runs(promoted, f"{root}/warehouse")
+    for folder in run_folders:
+        storage.remove_owned(spark, f"{root}/staging/{folder}", root)
+
+    ledger = ops.file_ledger(lines, landing.withColumn("fields", F.lit(None)), book)
+    ledger.write.mode("append").parquet(f"{root}/ledger")
+    phase_rows = run_keys.select(
+        F.col("server_name").alias("host"), F.col("instance_name").alias("instance"),
+        F.col("audit_runtime").alias("auditrun_ts"),
+        F.explode(F.array(*[F.lit(p) for p in PHASES[1:]])).alias("phase"))
+    phase_rows.write.mode("append").parquet(f"{root}/phases")
+    return _read_runs(spark, f"{root}/warehouse", warehouse_schema)
+
+
+def audit_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the audit ETL for every run and return the warehouse records."""
+    lines, book = _inputs(spark, data_dir)
+    root = run_folder(spark, "audit-etl")
+    return run_audit_etl(spark, lines, book, root).select(*WAREHOUSE_COLUMNS)
+
+
+def redelivered_runs(lines: DataFrame) -> DataFrame:
+    """Runs with at least one file delivered twice (a line number present more than once)."""
+    return (lines.groupBy(*FILE_KEY, "line_no").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > 1).select(*RUN_KEY).distinct())
+
+
+def replay_runs(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, root: str,
+                runs: DataFrame) -> DataFrame:
+    """Restart ``runs``: remove their landing, staging and warehouse rows, then reload them."""
+    remove_runs(spark, root, runs)
+    return run_audit_etl(spark, lines, book, root, runs=runs)
+
+
+def audit_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every run, restart the runs whose files arrived twice; warehouse rows per run."""
+    lines, book = _inputs(spark, data_dir)
+    root = run_folder(spark, "audit-replay")
+    run_audit_etl(spark, lines, book, root)
+    warehouse = replay_runs(spark, lines, book, root, redelivered_runs(lines))
+    return warehouse.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("records"))
