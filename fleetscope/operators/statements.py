@@ -313,3 +313,77 @@ def threshold_sweep(stmts: DataFrame, thresholds=(10, 100, 1000, 10000)) -> Data
                                            F.col(f"t{i}").cast("bigint").alias("statements"))
                                   for i, t in enumerate(thresholds)]))
     return counts.select("hostname", stacked.alias("s")).select("hostname", "s.threshold", "s.statements")
+
+
+#: Shape of the recorded arguments of a statement's slowest execution (children of the root element).
+EXEC_ARGS_SCHEMA = ("max_coord_stmt_exec_time_arg ARRAY<STRUCT<stmt_value_index: INT, "
+                    "stmt_value_type: STRING, stmt_value_data: STRING>>")
+#: Text is kept exactly as decoded: no trimming, no value read as null.
+EXEC_ARGS_OPTIONS = {"ignoreSurroundingSpaces": "false", "nullValue": "\u0000"}
+
+
+def slowest_execution_args(stmts: DataFrame) -> DataFrame:
+    """One row per recorded argument of each statement's slowest execution, in argument order.
+
+    The XML is parsed JVM-side with a declared schema; entity references are decoded.
+    """
+    base = _snapshot_statements(stmts.filter(F.col("max_coord_stmt_exec_time_args").isNotNull()),
+                                ["max_coord_stmt_exec_time_args"])
+    parsed = base.select(*STMT_KEY, F.from_xml("max_coord_stmt_exec_time_args", EXEC_ARGS_SCHEMA,
+                                               EXEC_ARGS_OPTIONS).alias("x"))
+    args = parsed.select(*STMT_KEY, F.explode("x.max_coord_stmt_exec_time_arg").alias("a"))
+    return args.select(*STMT_KEY, "a.stmt_value_index", "a.stmt_value_type", "a.stmt_value_data")
+
+
+def slow_statement_args(stmts: DataFrame, min_ms: int = 100_000) -> DataFrame:
+    """Statements whose slowest execution took at least ``min_ms``, with that run's argument values.
+
+    Values are joined with ', ' in argument order.
+    """
+    slow = stmts.filter((F.col("max_coord_stmt_exec_time") >= min_ms)
+                        & F.col("max_coord_stmt_exec_time_args").isNotNull())
+    base = _snapshot_statements(slow, ["max_coord_stmt_exec_time", "max_coord_stmt_exec_time_args", "stmt_text"])
+    parsed = base.withColumn("x", F.from_xml("max_coord_stmt_exec_time_args", EXEC_ARGS_SCHEMA, EXEC_ARGS_OPTIONS))
+    ordered = F.array_sort(F.transform("x.max_coord_stmt_exec_time_arg", lambda a: F.struct(
+        a.getField("stmt_value_index").alias("i"), a.getField("stmt_value_data").alias("d"))))
+    args = F.array_join(F.transform(ordered, lambda a: a.getField("d")), ", ")
+    return parsed.select(*STMT_KEY, F.col("max_coord_stmt_exec_time").alias("max_time"), args.alias("args"),
+                         "stmt_text")
+
+
+#: Time metrics of a statement with their parent metric and the count that goes with them.
+TIME_METRICS = [
+    ("stmt_exec_time", None, "num_executions"),
+    ("total_act_time", "stmt_exec_time", None),
+    ("total_act_wait_time", "total_act_time", None),
+    ("lock_wait_time", "total_act_wait_time", "lock_waits"),
+    ("log_disk_wait_time", "total_act_wait_time", None),
+    ("pool_read_time", "total_act_wait_time", None),
+    ("pool_write_time", "total_act_wait_time", None),
+    ("direct_read_time", "total_act_wait_time", "direct_reads"),
+    ("direct_write_time", "total_act_wait_time", "direct_writes"),
+    ("total_section_time", "total_act_time", None),
+    ("total_section_proc_time", "total_section_time", None),
+    ("total_section_sort_time", "total_section_time", "total_section_sorts"),
+    ("total_section_sort_proc_time", "total_section_sort_time", None),
+    ("prep_time", None, None),
+]
+
+
+def time_breakdown(stmts: DataFrame, metrics=TIME_METRICS) -> DataFrame:
+    """Per host, for the statement with most execution time at the host's latest snapshot:
+    one row per time metric with its parent, time, count and member, largest first.
+    """
+    cols = sorted({m for m, _, _ in metrics} | {c for _, _, c in metrics if c})
+    base = _snapshot_statements(stmts, cols)
+    latest_ts = base.groupBy("hostname").agg(F.max("ts").alias("ts"))
+    at_latest = base.join(latest_ts, ["hostname", "ts"])
+    top = top_k(at_latest, ["hostname"], [F.col("stmt_exec_time").desc_nulls_last(), *_ties()], 1, "pick")
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(p).cast("string").alias("parent_metric"),
+                              F.col(m).cast("bigint").alias("time_value"),
+                              (F.col(c) if c else F.lit(None)).cast("bigint").alias("count_value"))
+                     for m, p, c in metrics])
+    long = top.select("hostname", "ts", "member", "executable_id", F.explode(rows).alias("r")).select(
+        "hostname", "ts", "member", "executable_id", "r.*")
+    w = Window.partitionBy("hostname").orderBy(F.col("time_value").desc_nulls_last(), F.col("metric").asc())
+    return long.withColumn("rnk", F.row_number().over(w).cast("int"))

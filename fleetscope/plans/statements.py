@@ -97,6 +97,21 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.threshold_sweep(_stmts(spark, data_dir), thresholds=(10, 100, 1000, 10000))
 
 
+def slowest_execution_args(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded arguments of each statement's slowest execution, one row per argument."""
+    return ops.slowest_execution_args(_stmts(spark, data_dir))
+
+
+def slow_statement_args(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements whose slowest execution took at least 100,000 ms, with its argument values."""
+    return ops.slow_statement_args(_stmts(spark, data_dir), min_ms=100_000)
+
+
+def time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, the time metrics of the statement with most execution time, largest first."""
+    return ops.time_breakdown(_stmts(spark, data_dir))
+
+
 # DuckDB SQL stating what each report returns, over the input tables as views.
 # ``(x * 10^s) // d`` then ``* 10^-s`` is exact truncation to ``s`` decimals.
 
