@@ -279,7 +279,9 @@ SELECT *, rqst_wait_pct < 25 AS fine, rqst_wait_pct > 40 AS problem FROM b
 WAIT_BREAKDOWN_SQL = """
 WITH b AS (SELECT DISTINCT hostname, ts, member, total_wait_time, pool_read_time, log_disk_wait_time,
                   lock_wait_time FROM db_snapshots),
-u AS (UNPIVOT b ON pool_read_time, log_disk_wait_time, lock_wait_time INTO NAME component VALUE wait_time)
+u AS (SELECT hostname, ts, member, total_wait_time, 'pool_read_time' AS component, pool_read_time AS wait_time FROM b
+      UNION ALL SELECT hostname, ts, member, total_wait_time, 'log_disk_wait_time', log_disk_wait_time FROM b
+      UNION ALL SELECT hostname, ts, member, total_wait_time, 'lock_wait_time', lock_wait_time FROM b)
 SELECT hostname, ts, member, component, wait_time,
   CASE WHEN total_wait_time <> 0 THEN (wait_time::HUGEINT * 100 // total_wait_time)::BIGINT END AS pct
 FROM u
@@ -328,13 +330,12 @@ FROM db_snapshots
 """
 
 BASELINE_AT_SQL = """
-SELECT hostname, member, tabschema, tabname, data_partition_id, max(ts) AS baseline_timestamp,
-  arg_max(table_scans, ts) AS table_scans, arg_max(rows_read, ts) AS rows_read,
-  arg_max(rows_inserted, ts) AS rows_inserted, arg_max(rows_updated, ts) AS rows_updated,
-  arg_max(rows_deleted, ts) AS rows_deleted, arg_max(overflow_accesses, ts) AS overflow_accesses,
-  arg_max(overflow_creates, ts) AS overflow_creates, arg_max(page_reorgs, ts) AS page_reorgs
+SELECT hostname, member, tabschema, tabname, data_partition_id, ts AS baseline_timestamp,
+  table_scans, rows_read, rows_inserted, rows_updated, rows_deleted, overflow_accesses, overflow_creates,
+  page_reorgs
 FROM table_snapshots WHERE ts <= TIMESTAMP '2026-02-15 00:00:00'
-GROUP BY hostname, member, tabschema, tabname, data_partition_id
+QUALIFY row_number() OVER (PARTITION BY hostname, member, tabschema, tabname, data_partition_id
+                           ORDER BY ts DESC) = 1
 """
 
 TABLE_ACTIVITY_DELTA_SQL = """
@@ -345,26 +346,26 @@ c AS (SELECT t.* FROM t JOIN tm USING (hostname, member) WHERE t.ts = tm.c_ts),
 b AS (SELECT t.* FROM t JOIN tm USING (hostname, member) WHERE t.ts = tm.b_ts)
 SELECT c.hostname, c.member, c.tabschema, c.tabname, c.data_partition_id, b.ts AS baseline_ts,
   c.ts AS current_ts,
-  CASE WHEN b.ts IS NULL THEN c.table_scans WHEN b.table_scans <= c.table_scans THEN c.table_scans - b.table_scans
+  CASE WHEN b.table_scans IS NULL THEN c.table_scans WHEN b.table_scans <= c.table_scans THEN c.table_scans - b.table_scans
        ELSE c.table_scans + (9223372036854775807 - b.table_scans) END AS table_scans,
-  CASE WHEN b.ts IS NULL THEN c.rows_read WHEN b.rows_read <= c.rows_read THEN c.rows_read - b.rows_read
+  CASE WHEN b.rows_read IS NULL THEN c.rows_read WHEN b.rows_read <= c.rows_read THEN c.rows_read - b.rows_read
        ELSE c.rows_read + (9223372036854775807 - b.rows_read) END AS rows_read,
-  CASE WHEN b.ts IS NULL THEN c.rows_inserted WHEN b.rows_inserted <= c.rows_inserted
+  CASE WHEN b.rows_inserted IS NULL THEN c.rows_inserted WHEN b.rows_inserted <= c.rows_inserted
        THEN c.rows_inserted - b.rows_inserted
        ELSE c.rows_inserted + (9223372036854775807 - b.rows_inserted) END AS rows_inserted,
-  CASE WHEN b.ts IS NULL THEN c.rows_updated WHEN b.rows_updated <= c.rows_updated
+  CASE WHEN b.rows_updated IS NULL THEN c.rows_updated WHEN b.rows_updated <= c.rows_updated
        THEN c.rows_updated - b.rows_updated
        ELSE c.rows_updated + (9223372036854775807 - b.rows_updated) END AS rows_updated,
-  CASE WHEN b.ts IS NULL THEN c.rows_deleted WHEN b.rows_deleted <= c.rows_deleted
+  CASE WHEN b.rows_deleted IS NULL THEN c.rows_deleted WHEN b.rows_deleted <= c.rows_deleted
        THEN c.rows_deleted - b.rows_deleted
        ELSE c.rows_deleted + (9223372036854775807 - b.rows_deleted) END AS rows_deleted,
-  CASE WHEN b.ts IS NULL THEN c.overflow_accesses WHEN b.overflow_accesses <= c.overflow_accesses
+  CASE WHEN b.overflow_accesses IS NULL THEN c.overflow_accesses WHEN b.overflow_accesses <= c.overflow_accesses
        THEN c.overflow_accesses - b.overflow_accesses
        ELSE c.overflow_accesses + (9223372036854775807 - b.overflow_accesses) END AS overflow_accesses,
-  CASE WHEN b.ts IS NULL THEN c.overflow_creates WHEN b.overflow_creates <= c.overflow_creates
+  CASE WHEN b.overflow_creates IS NULL THEN c.overflow_creates WHEN b.overflow_creates <= c.overflow_creates
        THEN c.overflow_creates - b.overflow_creates
        ELSE c.overflow_creates + (9223372036854775807 - b.overflow_creates) END AS overflow_creates,
-  CASE WHEN b.ts IS NULL THEN c.page_reorgs WHEN b.page_reorgs <= c.page_reorgs THEN c.page_reorgs - b.page_reorgs
+  CASE WHEN b.page_reorgs IS NULL THEN c.page_reorgs WHEN b.page_reorgs <= c.page_reorgs THEN c.page_reorgs - b.page_reorgs
        ELSE c.page_reorgs + (9223372036854775807 - b.page_reorgs) END AS page_reorgs
 FROM c LEFT JOIN b ON c.hostname = b.hostname AND c.member = b.member AND c.tabschema = b.tabschema
   AND c.tabname = b.tabname AND c.data_partition_id IS NOT DISTINCT FROM b.data_partition_id

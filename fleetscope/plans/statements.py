@@ -136,7 +136,7 @@ e AS (
   FROM s),
 u AS (
   SELECT hostname, executable_id, sum(c1::HUGEINT) u1, sum(c2::HUGEINT) u2, sum(c3::HUGEINT) u3,
-         sum(c4::HUGEINT) u4, sum(c5::HUGEINT) u5, arg_max(stmt_text, ts) AS stmt_text
+         sum(c4::HUGEINT) u4, sum(c5::HUGEINT) u5, arg_max_null(stmt_text, ts) AS stmt_text
   FROM e GROUP BY hostname, executable_id),
 t AS (
   SELECT *, sum(u1) OVER h t1, sum(u2) OVER h t2, sum(u3) OVER h t3, sum(u4) OVER h t4, sum(u5) OVER h t5
@@ -320,7 +320,7 @@ WHERE insert_timestamp > ts - INTERVAL 60 MINUTE AND insert_timestamp <= ts
 
 THRESHOLD_SWEEP_SQL = """
 WITH l AS (
-  SELECT hostname, member, executable_id, arg_max(stmt_exec_time, ts) AS x, arg_max(num_executions, ts) AS n
+  SELECT hostname, member, executable_id, arg_max_null(stmt_exec_time, ts) AS x, arg_max_null(num_executions, ts) AS n
   FROM stmt_snapshots GROUP BY ALL),
 th AS (SELECT unnest([10, 100, 1000, 10000])::BIGINT AS threshold)
 SELECT hostname, threshold,
