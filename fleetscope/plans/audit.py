@@ -259,7 +259,7 @@ QUARANTINE = "QUARANTINE"
 RUN_PARTITION = "p_run"
 
 
-def _run_partition() -> F.Column:
+def run_partition() -> F.Column:
     return F.concat_ws("~", "server_name", "instance_name", _run_id()).alias(RUN_PARTITION)
 
 
@@ -268,7 +268,7 @@ def _write_runs(df: DataFrame, path: str):
 
     Rows are clustered by run first, so each run partition is written as one file.
     """
-    out = df.select("*", _run_partition())
+    out = df.select("*", run_partition())
     (out.repartition(RUN_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_PARTITION).parquet(path))
     return out.schema
@@ -281,7 +281,7 @@ def _read_runs(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def _run_folders(runs: DataFrame) -> list[str]:
     """Partition folders ``p_run=...`` of the runs in ``runs`` (a small list of run keys)."""
-    return [f"{RUN_PARTITION}={r[0]}" for r in runs.select(_run_partition()).distinct().collect()]
+    return [f"{RUN_PARTITION}={r[0]}" for r in runs.select(run_partition()).distinct().collect()]
 
 
 def remove_runs(spark: SparkSession, root: str, runs: DataFrame) -> None:
