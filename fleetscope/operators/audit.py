@@ -360,3 +360,37 @@ def file_ledger(lines: DataFrame, parsed: DataFrame, book: RuleBook) -> DataFram
                      ["lines_read", "lines_pruned", "rule_hits", *counts]],
         (F.col("records_parsed") == F.col("records_quarantined") + F.col("records_filtered")
          + F.col("records_promoted")).alias("balanced"))
+
+
+#: The stored staging query of a category: SQL expressions over a filtered landing
+#: record that give the staging row. Every category and table version uses it unless
+#: a mapping for ``(category, version)`` replaces it.
+DEFAULT_STAGING_QUERY = (
+    "server_name", "instance_name", "version", "audit_runtime", "file_name", "record_start",
+    *RECORD_FIELDS,
+)
+
+
+def stage_records(filtered: DataFrame, book: RuleBook, mappings: dict | None = None) -> DataFrame:
+    """Staging rows of filtered landing records, each category through its stored query.
+
+    ``mappings`` maps ``(rubrieknaam, version)`` to a list of SQL expressions; records
+    of that category and version are staged with it, all others with
+    ``DEFAULT_STAGING_QUERY``. Every query keeps ``staging_table`` and ``category``.
+    Categories without records produce no rows and no work beyond the scan.
+    """
+    mappings = mappings or {}
+    rows = filtered.withColumn("version", version_of())
+    rows = rows.withColumns({"staging_table": book.category_of("dso_tabnaam"),
+                             "category": F.col("rubrieknaam")})
+    parts = []
+    claimed = None
+    for (cat, ver), exprs in sorted(mappings.items()):
+        cond = (F.col("rubrieknaam") == cat) & (F.col("version") == ver)
+        parts.append(rows.filter(cond).selectExpr("staging_table", "category", *exprs))
+        claimed = cond if claimed is None else claimed | cond
+    rest = rows if claimed is None else rows.filter(~F.coalesce(claimed, F.lit(False)))
+    out = rest.selectExpr("staging_table", "category", *DEFAULT_STAGING_QUERY)
+    for p in parts:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

@@ -98,6 +98,28 @@ def audit_row_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select(*RUN_KEY, "r.rubriekid", "r.filtersubid", F.col("removed").cast("bigint").alias("removed"))
 
 
+def audit_stage_records(spark: SparkSession, data_dir: str, mappings: dict | None = None) -> DataFrame:
+    """Move each run's filtered landing records to staging; staged rows per run, category and version.
+
+    Landing records that pass the active row rules are projected by their category's
+    stored staging query (``mappings`` overrides it per category and table version)
+    and written to the staging table, partitioned by run; the staged runs' landing
+    partitions are then cleared, as the move deletes what it moved.
+    """
+    _, book, parsed = _parsed(spark, data_dir)
+    root = run_folder(spark, "audit-stage")
+    landing_schema = _write_runs(parsed.drop("fields"), f"{root}/landing")
+    landing = _read_runs(spark, f"{root}/landing", landing_schema)
+    judged = ops.apply_row_rules(landing.filter(~F.col("quarantined")), book)
+    staged = ops.stage_records(judged.filter(F.col("rule_index").isNull()), book, mappings)
+    staging_schema = _write_runs(staged, f"{root}/staging")
+    for folder in _run_folders(landing.select(*RUN_KEY).distinct()):
+        storage.remove_owned(spark, f"{root}/landing/{folder}", root)
+    staging = _read_runs(spark, f"{root}/staging", staging_schema)
+    return (staging.groupBy(*RUN_KEY, "category", "staging_table", "version")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+
+
 def audit_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row accounting per run and file with a balance check."""
     lines, book, parsed = _parsed(spark, data_dir)
