@@ -60,11 +60,13 @@ def key_resource_consumers(stmts: DataFrame, threshold: float = 10.0, k: int = 2
     share exceeds it. The kept statements of a host are ranked by rows read.
     """
     usage = statement_usage(stmts)
-    totals = usage.groupBy("hostname").agg(*[F.sum(c).alias(f"tot_{c}") for c in KEY_RESOURCES])
+    # Host totals as a window: the ranking below partitions by host too, so the
+    # statements of a host are shuffled once and never joined back to their totals.
+    host = Window.partitionBy("hostname")
     names = {"rows_read": "pct_rows_read", "total_cpu_time": "pct_cpu_time",
              "stmt_exec_time": "pct_exec_time", "total_section_sort_time": "pct_sort_time",
              "num_executions": "pct_tot_exec"}
-    joined = usage.join(totals, "hostname")
+    joined = usage.withColumns({f"tot_{c}": F.sum(c).over(host) for c in KEY_RESOURCES})
     shares = joined.select(
         "hostname", "executable_id", "stmt_text", *KEY_RESOURCES,
         *[trunc_div(F.col(c) * 100, F.col(f"tot_{c}"), 2, 5).alias(names[c]) for c in KEY_RESOURCES])
@@ -376,8 +378,8 @@ def time_breakdown(stmts: DataFrame, metrics=TIME_METRICS) -> DataFrame:
     """
     cols = sorted({m for m, _, _ in metrics} | {c for _, _, c in metrics if c})
     base = _snapshot_statements(stmts, cols)
-    latest_ts = base.groupBy("hostname").agg(F.max("ts").alias("ts"))
-    at_latest = base.join(latest_ts, ["hostname", "ts"])
+    latest = F.max("ts").over(Window.partitionBy("hostname"))
+    at_latest = base.withColumn("_latest", latest).filter(F.col("ts") == F.col("_latest")).drop("_latest")
     top = top_k(at_latest, ["hostname"], [F.col("stmt_exec_time").desc_nulls_last(), *_ties()], 1, "pick")
     rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(p).cast("string").alias("parent_metric"),
                               F.col(m).cast("bigint").alias("time_value"),
