@@ -315,10 +315,27 @@ def landed_records(lines: DataFrame, book: RuleBook, prune: bool = True) -> Data
     """Parsed records of every categorised file, line rules applied, with a quarantine flag."""
     files = with_category(unique_lines(lines), book)
     kept = prune_lines(files, book) if prune else files
-    recs = assemble_records(kept, keep=("instance_version", "rubriekid", "rubrieknaam"))
+    return records_of(kept)
+
+
+def records_of(kept_lines: DataFrame) -> DataFrame:
+    """Parsed records of categorised lines that survived pruning."""
+    recs = assemble_records(kept_lines, keep=("instance_version", "rubriekid", "rubrieknaam"))
     return parsed_records(recs)
 
 
+def categorised_lines(lines: DataFrame, book: RuleBook) -> DataFrame:
+    """Each file's lines once, with category, ``pruned`` (any line rule matches) and ``rule_hits``.
+
+    One pass evaluates every line rule; parsing reads the lines not pruned and the
+    ledger sums the flags, so neither scans or de-duplicates the raw lines again.
+    """
+    files = with_category(unique_lines(lines), book)
+    hits = [F.coalesce(book.line_rule_match(r), F.lit(False)).cast("int") for r in book.line_rules]
+    rule_hits = sum(hits[1:], hits[0]) if hits else F.lit(0)
+    return files.withColumns({"pruned": book.any_line_rule(), "rule_hits": rule_hits})
+
+
 def warehouse_records(parsed: DataFrame, book: RuleBook) -> DataFrame:
     """Records that pass quarantine and every active row rule, numbered where the category wants it.
 
@@ -338,15 +355,15 @@ def warehouse_records(parsed: DataFrame, book: RuleBook) -> DataFrame:
 def file_ledger(lines: DataFrame, parsed: DataFrame, book: RuleBook) -> DataFrame:
     """Row accounting per file: lines read and pruned, rule hits, records by outcome.
 
+    ``lines`` are raw lines, or the output of ``categorised_lines``.
+
     ``balanced`` checks parsed = quarantined + filtered + promoted.
     """
-    files = with_category(unique_lines(lines), book)
-    hits = [F.coalesce(book.line_rule_match(r), F.lit(False)).cast("int") for r in book.line_rules]
-    rule_hits = sum(hits[1:], hits[0]) if hits else F.lit(0)
+    files = lines if "pruned" in lines.columns else categorised_lines(lines, book)
     line_stats = files.groupBy(*FILE_KEY).agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(book.any_line_rule()).alias("lines_pruned"),
-        F.sum(rule_hits).alias("rule_hits"))
+        F.count_if("pruned").alias("lines_pruned"),
+        F.sum("rule_hits").alias("rule_hits"))
     judged = apply_row_rules(parsed, book)
     rec_stats = judged.groupBy(*FILE_KEY).agg(
         F.count(F.lit(1)).alias("records_parsed"),

@@ -113,8 +113,8 @@ def audit_stage_records(spark: SparkSession, data_dir: str, mappings: dict | Non
     judged = ops.apply_row_rules(landing.filter(~F.col("quarantined")), book)
     staged = ops.stage_records(judged.filter(F.col("rule_index").isNull()), book, mappings)
     staging_schema = _write_runs(staged, f"{root}/staging")
-    for folder in _run_folders(landing.select(*RUN_KEY).distinct()):
-        storage.remove_owned(spark, f"{root}/landing/{folder}", root)
+    storage.remove_owned_many(spark, [f"{root}/landing/{folder}"
+                                      for folder in _run_folders(landing.select(*RUN_KEY).distinct())], root)
     staging = _read_runs(spark, f"{root}/staging", staging_schema)
     return (staging.groupBy(*RUN_KEY, "category", "staging_table", "version")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
@@ -296,9 +296,19 @@ def _write_runs(df: DataFrame, path: str):
     return out.schema
 
 
-def _read_runs(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a run-partitioned job table with its known schema (empty tables read as empty)."""
-    return spark.read.schema(schema).parquet(path).drop(RUN_PARTITION)
+def _read_runs(spark: SparkSession, path: str, schema, folders: list[str] | None = None) -> DataFrame:
+    """Read a run-partitioned job table with its known schema (empty tables read as empty).
+
+    With ``folders`` (partition folders ``p_run=...``) only those runs are listed and
+    read, so processing a few runs never lists the table's whole history.
+    """
+    if folders is None:
+        return spark.read.schema(schema).parquet(path).drop(RUN_PARTITION)
+    present = set(storage.child_folders(spark, path))
+    paths = [f"{path}/{f}" for f in folders if f in present]
+    if not paths:
+        return spark.createDataFrame([], schema).drop(RUN_PARTITION)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).drop(RUN_PARTITION)
 
 
 def _run_folders(runs: DataFrame) -> list[str]:
@@ -308,15 +318,17 @@ def _run_folders(runs: DataFrame) -> list[str]:
 
 def remove_runs(spark: SparkSession, root: str, runs: DataFrame) -> None:
     """Remove the landing, staging and warehouse rows of ``runs`` (folders this job wrote)."""
-    for folder in _run_folders(runs):
-        for table in ("landing", "staging", "warehouse"):
-            storage.remove_owned(spark, f"{root}/{table}/{folder}", root)
+    folders = _run_folders(runs)
+    storage.remove_owned_many(spark, [f"{root}/{table}/{folder}" for folder in folders
+                                      for table in ("lines", "landing", "staging", "warehouse")], root)
 
 
 def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, root: str,
                   runs: DataFrame | None = None) -> DataFrame:
     """Process audit runs end to end under ``root``; returns the warehouse table.
 
+    0. keep each file's lines once, categorised and flagged by the line rules, in a
+       run-partitioned lines table that parsing and the ledger both read;
     1. land: parse pruned lines once; records go to their category's landing table
        (column ``table``), unparsable ones to the quarantine table;
     2. stage: apply the active row rules to the runs' landed records;
@@ -331,17 +343,19 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
         lines = lines.join(runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
     run_keys = lines.select(*RUN_KEY).distinct()
     run_folders = _run_folders(run_keys)
-    parsed = ops.landed_records(lines, book).drop("fields")
+    lines_schema = _write_runs(ops.categorised_lines(lines, book), f"{root}/lines")
+    files = _read_runs(spark, f"{root}/lines", lines_schema, run_folders)
+    parsed = ops.records_of(files.filter(~F.col("pruned"))).drop("fields")
     table = F.when(F.col("quarantined"), F.lit(QUARANTINE)).otherwise(_category_attr(book, "dsi_tabnaam"))
     landing_schema = _write_runs(parsed.withColumn("table", table), f"{root}/landing")
 
-    landing = _read_runs(spark, f"{root}/landing", landing_schema).join(run_keys, RUN_KEY, "left_semi")
+    landing = _read_runs(spark, f"{root}/landing", landing_schema, run_folders)
     judged = ops.apply_row_rules(landing.filter(~F.col("quarantined")), book)
     staged = (judged.filter(F.col("rule_index").isNull()).drop("rule_index")
               .withColumn("table", _category_attr(book, "dso_tabnaam")))
     staging_schema = _write_runs(staged, f"{root}/staging")
 
-    staging = _read_runs(spark, f"{root}/staging", staging_schema).join(run_keys, RUN_KEY, "left_semi")
+    staging = _read_runs(spark, f"{root}/staging", staging_schema, run_folders)
     numbered = ops.number_within(staging, FILE_KEY, "record_start", "_no")
     no = F.when(F.col("rubrieknaam").isin(list(ops.NUMBERED_CATEGORIES)), F.col("_no"))
     promoted = numbered.select(
@@ -349,10 +363,9 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
         F.col("rubrieknaam").alias("category"), no.cast("bigint").alias("record_no"),
         *ops.RECORD_FIELDS, _category_attr(book, "dwh_tabnaam").alias("table"))
     warehouse_schema = _write_runs(promoted, f"{root}/warehouse")
-    for folder in run_folders:
-        storage.remove_owned(spark, f"{root}/staging/{folder}", root)
+    storage.remove_owned_many(spark, [f"{root}/staging/{folder}" for folder in run_folders], root)
 
-    ledger = ops.file_ledger(lines, landing.withColumn("fields", F.lit(None)), book)
+    ledger = ops.file_ledger(files, landing.withColumn("fields", F.lit(None)), book)
     ledger.write.mode("append").parquet(f"{root}/ledger")
     phase_rows = run_keys.select(
         F.col("server_name").alias("host"), F.col("instance_name").alias("instance"),
