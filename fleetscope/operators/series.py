@@ -93,8 +93,10 @@ def with_interval_deltas(df: DataFrame, series: Sequence[str], counters: Sequenc
     A fall of the counter counts as a restart (delta = current value). The first row
     of a series has no delta (null) unless ``first_full``, in which case it
     contributes its full value. ``prev_col`` receives the previous ``order`` value.
+    Rows of a series that share an ``order`` value are ordered by their counters
+    (nulls first), so the result never depends on the order rows arrived in.
     """
-    w = Window.partitionBy(*series).orderBy(F.col(order).asc())
+    w = Window.partitionBy(*series).orderBy(F.col(order).asc(), *[F.col(c).asc_nulls_first() for c in counters])
     prev_order = F.lag(order).over(w)
     has_prev = prev_order.isNotNull()
     cols = []

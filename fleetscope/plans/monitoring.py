@@ -378,7 +378,9 @@ s AS (
     rows_read, lag(rows_read) OVER w AS p1, rows_inserted, lag(rows_inserted) OVER w AS p2,
     rows_updated, lag(rows_updated) OVER w AS p3, rows_deleted, lag(rows_deleted) OVER w AS p4,
     table_scans, lag(table_scans) OVER w AS p5
-  FROM t WINDOW w AS (PARTITION BY hostname, member, tabschema, tabname, data_partition_id ORDER BY ts)),
+  FROM t WINDOW w AS (PARTITION BY hostname, member, tabschema, tabname, data_partition_id
+                      ORDER BY ts, rows_read NULLS FIRST, rows_inserted NULLS FIRST, rows_updated NULLS FIRST,
+                               rows_deleted NULLS FIRST, table_scans NULLS FIRST)),
 d AS (
   SELECT hostname, member, tabschema, tabname, data_partition_id, prev_ts, ts,
     ((epoch_us(ts) - epoch_us(prev_ts)) // 1000000)::BIGINT AS interval_seconds,
