@@ -138,7 +138,9 @@ def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily audited activity per category field and authorization id, with failures."""
-    recs = audit_records(spark, data_dir)
+    _, book, parsed = _parsed(spark, data_dir)
+    # Only counts are needed, so the records are not numbered within their files.
+    recs = ops.apply_row_rules(parsed.filter(~F.col("quarantined")), book).filter(F.col("rule_index").isNull())
     day = F.to_date(F.substring("event_time", 1, 10))
     return (recs.groupBy(day.alias("day"), F.col("category_field").alias("category"), "authid")
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("status") != 0).alias("failures"),

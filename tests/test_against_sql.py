@@ -1,4 +1,4 @@
-"""Every job that carries a reference SQL statement returns the rows DuckDB returns.
+"""Every job that carries a SQL statement of its result returns the rows DuckDB returns.
 
 A job ``f`` in a ``fleetscope.plans`` module is paired with the module constant
 ``F_SQL`` that states its result as plain SQL over the same tables.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators.audit import RECORD_FIELDS, RUN_KEY
 from fleetscope.plans import audit
-from tests.audit_reference import split_records
+from tests.sequential_parser import split_records
 
 
 def _per_run(df, col=None):
@@ -47,3 +47,13 @@ def test_record_parse_matches_sequential_parser(spark, odd_dir):
     got = {(r.file_name, r.record_start, r.field_count, r.corrupt)
            for r in audit.audit_record_parse(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_activity_by_user_counts_warehouse_records(spark, odd_dir):
+    recs = audit.audit_records(spark, odd_dir)
+    day = F.to_date(F.substring("event_time", 1, 10))
+    want = (recs.groupBy(day.alias("day"), F.col("category_field").alias("category"), "authid")
+            .agg(F.count(F.lit(1)).cast("bigint"), F.count_if(F.col("status") != 0).cast("bigint"),
+                 F.count_distinct("server_name").cast("bigint")))
+    got = audit.audit_activity_by_user(spark, odd_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
