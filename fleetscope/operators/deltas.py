@@ -163,3 +163,47 @@ def fleet_top_tables(tab: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k(daily, ["day"], [F.col("rows_read").desc_nulls_last(), F.col("hostname").asc(),
                                     F.col("tabschema").asc(), F.col("tabname").asc()], k)
     return ranked.select("day", "rnk", "hostname", "tabschema", "tabname", "rows_read")
+
+
+def _interval_rows(df: DataFrame, family: str, counters) -> DataFrame:
+    """Interval deltas of ``counters`` for every consecutive pair of a family's snapshots."""
+    series_key = SERIES_KEYS[family]
+    cols = [*series_key, "ts", *counters]
+    series = clustered_distinct(df, family, columns=cols)
+    out = with_interval_deltas(series, series_key, counters).filter(F.col("prev_ts").isNotNull())
+    return out.withColumn("interval_seconds", timestamp_seconds("prev_ts", "ts"))
+
+
+def transaction_rate(db: DataFrame) -> DataFrame:
+    """Commits and rollbacks per member and interval, per second and as a rollback share.
+
+    Rates are integer divisions by the whole seconds of the interval (null for a zero
+    interval); ``rollback_pct`` is rollbacks * 100 div all transactions, null when none.
+    """
+    out = _interval_rows(db, "db_snapshots", ["total_app_commits", "total_app_rollbacks"])
+    both = wide("total_app_commits") + wide("total_app_rollbacks")
+    return out.select(
+        "hostname", "member", "prev_ts", "ts", "interval_seconds",
+        F.col("total_app_commits").alias("commits"), F.col("total_app_rollbacks").alias("rollbacks"),
+        idiv("total_app_commits", "interval_seconds").alias("commits_per_sec"),
+        idiv("total_app_rollbacks", "interval_seconds").alias("rollbacks_per_sec"),
+        idiv(wide("total_app_rollbacks") * 100, both).alias("rollback_pct"))
+
+
+PAGE_CLEANER_COUNTERS = ["pool_lsn_gap_clns", "pool_drty_pg_steal_clns", "pool_drty_pg_thrsh_clns"]
+
+
+def page_cleaner_triggers(bp: DataFrame) -> DataFrame:
+    """Per buffer pool and interval, what triggered the page cleaners, and the share of dirty-page steals.
+
+    Steals (an agent needing a clean page and finding none) mean the cleaners fall
+    behind; ``steal_pct`` is steals * 100 div all triggers, null when there were none.
+    """
+    out = _interval_rows(bp, "bufferpool_snapshots", PAGE_CLEANER_COUNTERS)
+    total = wide("pool_lsn_gap_clns") + wide("pool_drty_pg_steal_clns") + wide("pool_drty_pg_thrsh_clns")
+    return out.select(
+        "hostname", "member", "bp_name", "prev_ts", "ts", "interval_seconds",
+        F.col("pool_lsn_gap_clns").alias("lsn_gap_triggers"),
+        F.col("pool_drty_pg_steal_clns").alias("steal_triggers"),
+        F.col("pool_drty_pg_thrsh_clns").alias("threshold_triggers"),
+        idiv(wide("pool_drty_pg_steal_clns") * 100, total).alias("steal_pct"))

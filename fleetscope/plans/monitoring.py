@@ -24,6 +24,16 @@ def _tab(spark, data_dir):
     return read_table(spark, data_dir, "table_snapshots")
 
 
+def transaction_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits and rollbacks per database member and interval, per second and as a rollback share."""
+    return deltas.transaction_rate(_db(spark, data_dir))
+
+
+def page_cleaner_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buffer pool and interval, the page-cleaner triggers and the share of dirty-page steals."""
+    return deltas.page_cleaner_triggers(read_table(spark, data_dir, "bufferpool_snapshots"))
+
+
 def bufferpool_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buffer-pool history shape per snapshot: reads, hit ratio, block efficiency, sync reads."""
     bp = monitoring.bufferpool_metrics(read_table(spark, data_dir, "bufferpool_snapshots"))
@@ -456,3 +466,47 @@ r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rows_read DESC NULL
                                    tabname) AS rnk FROM g)
 SELECT day, rnk::INTEGER AS rnk, hostname, tabschema, tabname, rows_read FROM r WHERE rnk <= 10
 """
+
+TRANSACTION_RATE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM db_snapshots),
+s AS (
+  SELECT hostname, member, ts, lag(ts) OVER w AS prev_ts,
+    total_app_commits AS c, lag(total_app_commits) OVER w AS pc,
+    total_app_rollbacks AS r, lag(total_app_rollbacks) OVER w AS pr
+  FROM t WINDOW w AS (PARTITION BY hostname, member
+                      ORDER BY ts, total_app_commits NULLS FIRST, total_app_rollbacks NULLS FIRST)),
+d AS (
+  SELECT hostname, member, prev_ts, ts, ((epoch_us(ts) - epoch_us(prev_ts)) // 1000000)::BIGINT AS interval_seconds,
+    CASE WHEN c < pc THEN c ELSE c - pc END AS commits,
+    CASE WHEN r < pr THEN r ELSE r - pr END AS rollbacks
+  FROM s WHERE prev_ts IS NOT NULL)
+SELECT *, CASE WHEN interval_seconds <> 0 THEN commits // interval_seconds END AS commits_per_sec,
+  CASE WHEN interval_seconds <> 0 THEN rollbacks // interval_seconds END AS rollbacks_per_sec,
+  CASE WHEN commits::HUGEINT + rollbacks <> 0 THEN (rollbacks::HUGEINT * 100 // (commits::HUGEINT + rollbacks))::BIGINT
+  END AS rollback_pct
+FROM d
+"""
+
+PAGE_CLEANER_TRIGGERS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bufferpool_snapshots),
+s AS (
+  SELECT hostname, member, bp_name, ts, lag(ts) OVER w AS prev_ts,
+    pool_lsn_gap_clns AS a, lag(pool_lsn_gap_clns) OVER w AS pa,
+    pool_drty_pg_steal_clns AS b, lag(pool_drty_pg_steal_clns) OVER w AS pb,
+    pool_drty_pg_thrsh_clns AS c, lag(pool_drty_pg_thrsh_clns) OVER w AS pc
+  FROM t WINDOW w AS (PARTITION BY hostname, member, bp_name
+                      ORDER BY ts, pool_lsn_gap_clns NULLS FIRST, pool_drty_pg_steal_clns NULLS FIRST,
+                               pool_drty_pg_thrsh_clns NULLS FIRST)),
+d AS (
+  SELECT hostname, member, bp_name, prev_ts, ts,
+    ((epoch_us(ts) - epoch_us(prev_ts)) // 1000000)::BIGINT AS interval_seconds,
+    CASE WHEN a < pa THEN a ELSE a - pa END AS lsn_gap_triggers,
+    CASE WHEN b < pb THEN b ELSE b - pb END AS steal_triggers,
+    CASE WHEN c < pc THEN c ELSE c - pc END AS threshold_triggers
+  FROM s WHERE prev_ts IS NOT NULL)
+SELECT *,
+  CASE WHEN lsn_gap_triggers::HUGEINT + steal_triggers + threshold_triggers <> 0
+       THEN (steal_triggers::HUGEINT * 100 // (lsn_gap_triggers::HUGEINT + steal_triggers + threshold_triggers))::BIGINT
+  END AS steal_pct
+FROM d
+"""
