@@ -8,6 +8,7 @@ again for a run replaces that run's rows instead of adding to them.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,10 +182,14 @@ def archive_lines(lines: DataFrame) -> DataFrame:
 
 def write_archive(spark: SparkSession, batch: DataFrame, path: str, as_of=None,
                   keep_days: int = ARCHIVE_DAYS) -> None:
-    """Write gzip text per run under its run time, then drop run days older than ``keep_days``."""
+    """Write gzip text per run under its run time, then drop run days older than ``keep_days``.
+
+    Lines are range-partitioned on run, file and line number, so a large run spreads
+    over several tasks while its part files, read in name order, keep the line order.
+    """
     (batch.withColumn("run_day", F.to_date("audit_runtime")).withColumn("run_id", _run_id())
-          .repartition("run_day", "server_name", "instance_name", "run_id")
-          .sortWithinPartitions("file_name", "line_no")
+          .repartitionByRange("run_day", "server_name", "instance_name", "run_id", "file_name", "line_no")
+          .sortWithinPartitions("run_day", "server_name", "instance_name", "run_id", "file_name", "line_no")
           .select("run_day", "server_name", "instance_name", "run_id", "text")
           .write.mode("overwrite").option("compression", "gzip")
           .partitionBy("run_day", "server_name", "instance_name", "run_id").text(path))
@@ -290,10 +295,11 @@ def run_partition() -> F.Column:
 def _write_runs(df: DataFrame, path: str):
     """Write ``df`` partitioned by run, replacing only the runs it holds; returns the schema.
 
-    Rows are clustered by run first, so each run partition is written as one file.
+    Rows are clustered by run with a rebalance: a small run is written as one file and
+    adaptive execution splits a run holding a large share of the rows over several tasks.
     """
     out = df.select("*", run_partition())
-    (out.repartition(RUN_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.hint("rebalance", RUN_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_PARTITION).parquet(path))
     return out.schema
 
@@ -319,10 +325,10 @@ def _run_folders(runs: DataFrame) -> list[str]:
 
 
 def remove_runs(spark: SparkSession, root: str, runs: DataFrame) -> None:
-    """Remove the landing, staging and warehouse rows of ``runs`` (folders this job wrote)."""
+    """Remove the lines, landing and warehouse rows of ``runs`` (folders this job wrote)."""
     folders = _run_folders(runs)
     storage.remove_owned_many(spark, [f"{root}/{table}/{folder}" for folder in folders
-                                      for table in ("lines", "landing", "staging", "warehouse")], root)
+                                      for table in ("lines", "landing", "warehouse")], root)
 
 
 def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, root: str,
@@ -335,7 +341,7 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
        (column ``table``), unparsable ones to the quarantine table;
     2. stage: apply the active row rules to the runs' landed records;
     3. promote: number the staged records, write them to the warehouse and clear the
-       runs' staging partitions;
+       call's staging folder;
     4. account: append the per-file ledger and the finished phases.
 
     Every table is partitioned by run and written with dynamic partition overwrite,
@@ -355,9 +361,11 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
     judged = ops.apply_row_rules(landing.filter(~F.col("quarantined")), book)
     staged = (judged.filter(F.col("rule_index").isNull()).drop("rule_index")
               .withColumn("table", _category_attr(book, "dso_tabnaam")))
-    staging_schema = _write_runs(staged, f"{root}/staging")
+    # Staging lives for one call: its own folder, removed as a whole after promotion.
+    stage_root = f"{root}/staging/{uuid.uuid4().hex[:12]}"
+    staging_schema = _write_runs(staged, stage_root)
 
-    staging = _read_runs(spark, f"{root}/staging", staging_schema, run_folders)
+    staging = _read_runs(spark, stage_root, staging_schema)
     numbered = ops.number_within(staging, FILE_KEY, "record_start", "_no")
     no = F.when(F.col("rubrieknaam").isin(list(ops.NUMBERED_CATEGORIES)), F.col("_no"))
     promoted = numbered.select(
@@ -365,7 +373,7 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
         F.col("rubrieknaam").alias("category"), no.cast("bigint").alias("record_no"),
         *ops.RECORD_FIELDS, _category_attr(book, "dwh_tabnaam").alias("table"))
     warehouse_schema = _write_runs(promoted, f"{root}/warehouse")
-    storage.remove_owned_many(spark, [f"{root}/staging/{folder}" for folder in run_folders], root)
+    storage.remove_owned(spark, stage_root, root)
 
     ledger = ops.file_ledger(files, landing.withColumn("fields", F.lit(None)), book)
     ledger.write.mode("append").parquet(f"{root}/ledger")
@@ -392,7 +400,7 @@ def redelivered_runs(lines: DataFrame) -> DataFrame:
 
 def replay_runs(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, root: str,
                 runs: DataFrame) -> DataFrame:
-    """Restart ``runs``: remove their landing, staging and warehouse rows, then reload them."""
+    """Restart ``runs``: remove their lines, landing and warehouse rows, then reload them."""
     remove_runs(spark, root, runs)
     return run_audit_etl(spark, lines, book, root, runs=runs)
 
