@@ -115,7 +115,7 @@ def audit_stage_records(spark: SparkSession, data_dir: str, mappings: dict | Non
     staged = ops.stage_records(judged.filter(F.col("rule_index").isNull()), book, mappings)
     staging_schema = _write_runs(staged, f"{root}/staging")
     storage.remove_owned_many(spark, [f"{root}/landing/{folder}"
-                                      for folder in _run_folders(landing.select(*RUN_KEY).distinct())], root)
+                                      for folder in run_partition_folders(landing.select(*RUN_KEY).distinct())], root)
     staging = _read_runs(spark, f"{root}/staging", staging_schema)
     return (staging.groupBy(*RUN_KEY, "category", "staging_table", "version")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
@@ -319,14 +319,14 @@ def _read_runs(spark: SparkSession, path: str, schema, folders: list[str] | None
     return spark.read.schema(schema).option("basePath", path).parquet(*paths).drop(RUN_PARTITION)
 
 
-def _run_folders(runs: DataFrame) -> list[str]:
+def run_partition_folders(runs: DataFrame) -> list[str]:
     """Partition folders ``p_run=...`` of the runs in ``runs`` (a small list of run keys)."""
     return [f"{RUN_PARTITION}={r[0]}" for r in runs.select(run_partition()).distinct().collect()]
 
 
 def remove_runs(spark: SparkSession, root: str, runs: DataFrame) -> None:
     """Remove the lines, landing and warehouse rows of ``runs`` (folders this job wrote)."""
-    folders = _run_folders(runs)
+    folders = run_partition_folders(runs)
     storage.remove_owned_many(spark, [f"{root}/{table}/{folder}" for folder in folders
                                       for table in ("lines", "landing", "warehouse")], root)
 
@@ -350,7 +350,7 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
     if runs is not None:
         lines = lines.join(runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
     run_keys = lines.select(*RUN_KEY).distinct()
-    run_folders = _run_folders(run_keys)
+    run_folders = run_partition_folders(run_keys)
     lines_schema = _write_runs(ops.categorised_lines(lines, book), f"{root}/lines")
     files = _read_runs(spark, f"{root}/lines", lines_schema, run_folders)
     parsed = ops.records_of(files.filter(~F.col("pruned"))).drop("fields")

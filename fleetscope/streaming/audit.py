@@ -1,7 +1,7 @@
 """Continuous audit ingest: process audit files as they land, once each, resuming after failure.
 
 Each micro-batch of newly landed audit lines is first kept in a raw store under
-``raw/batch=<id>``, partitioned by run, and then every run the batch touched is
+``raw/p_run=<run>/batch=<id>``, and then every run the batch touched is
 processed again from all of its stored lines with the batch ETL. A run whose files
 arrive over several batches is therefore complete after its last file, a second
 delivery of a file changes nothing (lines are taken once per file and line number),
@@ -25,14 +25,17 @@ def _process_batch(book: ops.RuleBook, root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         raw_root = f"{root}/raw"
-        (batch.select("*", etl.run_partition()).write.mode("overwrite")
-         .partitionBy(etl.RUN_PARTITION).parquet(f"{raw_root}/batch={batch_id}"))
-        touched = (spark.read.parquet(f"{raw_root}/batch={batch_id}")
-                   .select(etl.RUN_PARTITION).distinct())
-        raw = spark.read.option("basePath", raw_root).parquet(raw_root)
-        lines = raw.join(F.broadcast(touched), etl.RUN_PARTITION, "left_semi").drop("batch", etl.RUN_PARTITION)
-        if lines.isEmpty():
+        # Raw lines by run, then batch: a retried batch replaces only its own partitions.
+        (batch.select("*", etl.run_partition(), F.lit(batch_id).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(etl.RUN_PARTITION, "batch").parquet(raw_root))
+        touched = etl.run_partition_folders(batch)
+        if not touched:
             return
+        # Only the touched runs' folders are listed and read, never the whole store.
+        paths = [f"{raw_root}/{folder}" for folder in touched]
+        lines = (spark.read.schema(batch.schema).option("basePath", raw_root).parquet(*paths)
+                 .drop("batch", etl.RUN_PARTITION))
         etl.run_audit_etl(spark, lines, book, root)
     return run
 
