@@ -86,3 +86,33 @@ def test_replay_gives_the_records_of_a_single_load(spark, sf_dir):
     once = sorted(map(tuple, audit.audit_records(spark, sf_dir).groupBy(*RUN_KEY)
                       .agg(F.count(F.lit(1)).cast("bigint")).collect()))
     assert replay == once
+
+
+def test_argument_shredding_matches_python_xml_parser(spark, odd_dir):
+    import xml.etree.ElementTree as ET
+
+    stmts = _table(odd_dir, "stmt_snapshots").dropna(subset=["max_coord_stmt_exec_time_args"])
+    want = set()
+    for r in stmts.drop_duplicates(["hostname", "member", "ts", "executable_id"]).itertuples(index=False):
+        root = ET.fromstring(r.max_coord_stmt_exec_time_args)
+        for arg in root:
+            fields = {child.tag.split("}")[-1]: child.text for child in arg}
+            want.add((r.hostname, r.member, r.ts.to_pydatetime(), r.executable_id,
+                      int(fields["stmt_value_index"]), fields.get("stmt_value_type"),
+                      fields.get("stmt_value_data") or ""))
+    got = {(r.hostname, r.member, r.ts, r.executable_id, r.stmt_value_index, r.stmt_value_type,
+            r.stmt_value_data or "")
+           for r in statements.slowest_execution_args(spark, odd_dir).collect()}
+    assert want and got == want
+
+
+def test_landed_minus_removed_equals_promoted(spark, odd_dir):
+    landed = {tuple(r[:3]): r[3] for r in audit.audit_category_load(spark, odd_dir)
+              .groupBy(*RUN_KEY).agg(F.sum("records")).collect()}
+    removed = {tuple(r[:3]): r[3] for r in audit.audit_row_filter_counts(spark, odd_dir)
+               .groupBy(*RUN_KEY).agg(F.sum("removed")).collect()}
+    promoted = {tuple(r[:3]): r[3] for r in audit.audit_records(spark, odd_dir)
+                .groupBy(*RUN_KEY).agg(F.count(F.lit(1))).collect()}
+    assert landed
+    for run, n in landed.items():
+        assert n - removed.get(run, 0) == promoted.get(run, 0), run
