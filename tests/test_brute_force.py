@@ -116,3 +116,21 @@ def test_landed_minus_removed_equals_promoted(spark, odd_dir):
     assert landed
     for run, n in landed.items():
         assert n - removed.get(run, 0) == promoted.get(run, 0), run
+
+
+def test_every_drift_action_renders_one_ordered_statement(spark, odd_dir):
+    from fleetscope.plans import policies
+
+    actions = sorted(tuple(r) for r in policies.policy_reconciliation(spark, odd_dir).collect())
+    rendered = policies.remediation_statements(spark, odd_dir).collect()
+    keys = ["databasename", "action", "policy", "objecttype", "subobjecttype", "objectschema", "objectname"]
+    assert sorted(tuple(r[k] for k in keys) for r in rendered) == actions
+    order = {"create": 0, "alter": 1, "attach": 2, "detach": 3}
+    for r in rendered:
+        assert r.seq == order[r.action]
+        assert (r.statement is None) != (r.error is None)
+        if r.statement is not None and r.action == "detach":
+            # Removing a binding names the object, not the policy.
+            assert r.statement.endswith("REMOVE POLICY")
+        elif r.statement is not None:
+            assert r.policy in r.statement
