@@ -134,3 +134,22 @@ def test_every_drift_action_renders_one_ordered_statement(spark, odd_dir):
             assert r.statement.endswith("REMOVE POLICY")
         elif r.statement is not None:
             assert r.policy in r.statement
+
+
+def test_join_profile_weights_dimension_values_by_fact_rows(spark, sf_dir):
+    from fleetscope.operators.profiling import join_profile
+    from fleetscope.sources.tables import read_table
+
+    keys = ["databasename", "tabschema", "tabname"]
+    fact = read_table(spark, sf_dir, "catalog_indexes")
+    dim = read_table(spark, sf_dir, "catalog_columns")
+    got = {(r.column_name, r.value): (r.fact_rows, r.keys)
+           for r in join_profile(fact, dim, keys, ["tab_type", "compression"]).collect()}
+    f = _table(sf_dir, "catalog_indexes")[keys]
+    d = _table(sf_dir, "catalog_columns").groupby(keys, as_index=False)[["tab_type", "compression"]].min()
+    joined = f.merge(d, on=keys, how="left")
+    want = {}
+    for c in ["tab_type", "compression"]:
+        for value, grp in joined.groupby(joined[c].astype(object).where(joined[c].notna(), None), dropna=False):
+            want[(c, value)] = (len(grp), len(grp[keys].drop_duplicates()))
+    assert got == want
