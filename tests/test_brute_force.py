@@ -153,3 +153,22 @@ def test_join_profile_weights_dimension_values_by_fact_rows(spark, sf_dir):
         for value, grp in joined.groupby(joined[c].astype(object).where(joined[c].notna(), None), dropna=False):
             want[(c, value)] = (len(grp), len(grp[keys].drop_duplicates()))
     assert got == want
+
+
+def test_tree_report_has_a_header_and_one_line_per_reached_operator(spark, odd_dir):
+    from fleetscope.plans import trees
+
+    key = ["databasename", "explain_requester", "explain_time"]
+    flat = trees.flatten_tree(spark, odd_dir).toPandas()
+    nodes = flat.groupby(key).size()
+    report = trees.tree_report(spark, odd_dir).toPandas()
+    lines = report.groupby(key)
+    assert len(lines) == len(nodes)
+    for plan, grp in lines:
+        assert len(grp) == nodes[plan] + 1
+        assert sorted(grp["line_no"]) == list(range(len(grp)))  # the header is line 0
+        assert grp["line"].str.len().max() <= 100
+        body = grp.sort_values("line_no")["line"].iloc[1:]
+        ops = flat[(flat[key] == pd.Series(plan, index=key)).all(axis=1)].sort_values("path")
+        for text, (_, op) in zip(body, ops.iterrows()):
+            assert f"({op.operator_id})" in text
