@@ -172,3 +172,28 @@ def test_tree_report_has_a_header_and_one_line_per_reached_operator(spark, odd_d
         ops = flat[(flat[key] == pd.Series(plan, index=key)).all(axis=1)].sort_values("path")
         for text, (_, op) in zip(body, ops.iterrows()):
             assert f"({op.operator_id})" in text
+
+
+def test_archive_round_trips_every_run_in_line_order(spark, odd_dir):
+    import glob
+    import gzip
+
+    from fleetscope.session import run_folder
+    from fleetscope.sources.tables import read_table
+
+    batch = audit.archive_lines(read_table(spark, odd_dir, "audit_lines"))
+    path = f"{run_folder(spark, 'archive-test')}/archive"
+    audit.write_archive(spark, batch, path)
+    want = {}
+    for r in batch.orderBy("file_name", "line_no").collect():
+        want.setdefault((r.server_name, r.instance_name, r.audit_runtime), []).append(r.text)
+    folders = sorted(glob.glob(f"{path}/run_day=*/server_name=*/instance_name=*/run_id=*"))
+    assert len(folders) == len(want)
+    got = []
+    for folder in folders:
+        text = ""
+        for part in sorted(glob.glob(f"{folder}/part-*")):
+            with gzip.open(part, "rt", encoding="utf-8", newline="") as fh:
+                text += fh.read()
+        got.append(text.split("\n")[:-1])
+    assert sorted(got) == sorted(want.values())
