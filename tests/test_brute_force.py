@@ -197,3 +197,21 @@ def test_archive_round_trips_every_run_in_line_order(spark, odd_dir):
                 text += fh.read()
         got.append(text.split("\n")[:-1])
     assert sorted(got) == sorted(want.values())
+
+
+def test_slow_statement_arguments_joined_in_index_order(spark, odd_dir):
+    import xml.etree.ElementTree as ET
+
+    stmts = _table(odd_dir, "stmt_snapshots").dropna(subset=["max_coord_stmt_exec_time_args"])
+    slow = stmts[stmts["max_coord_stmt_exec_time"] >= 100_000]
+    want = set()
+    for r in slow.drop_duplicates(["hostname", "member", "ts", "executable_id"]).itertuples(index=False):
+        args = []
+        for arg in ET.fromstring(r.max_coord_stmt_exec_time_args):
+            fields = {child.tag.split("}")[-1]: child.text or "" for child in arg}
+            args.append((int(fields["stmt_value_index"]), fields.get("stmt_value_data", "")))
+        want.add((r.hostname, r.executable_id, r.ts.to_pydatetime(), int(r.max_coord_stmt_exec_time),
+                  ", ".join(d for _, d in sorted(args))))
+    got = {(r.hostname, r.executable_id, r.ts, r.max_time, r.args or "")
+           for r in statements.slow_statement_args(spark, odd_dir).collect()}
+    assert want and got == want
