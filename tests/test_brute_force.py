@@ -215,3 +215,13 @@ def test_slow_statement_arguments_joined_in_index_order(spark, odd_dir):
     got = {(r.hostname, r.executable_id, r.ts, r.max_time, r.args or "")
            for r in statements.slow_statement_args(spark, odd_dir).collect()}
     assert want and got == want
+
+
+def test_category_load_routes_by_catalog(spark, odd_dir):
+    cats = _table(odd_dir, "audit_categories").set_index("dsi_tabnaam")
+    rows = audit.audit_category_load(spark, odd_dir).collect()
+    assert rows
+    for r in rows:
+        lobs = int(cats.loc[r.landing_table, "contains_lobs"]) == 1
+        assert r.mode == ("upsert" if lobs else "append")
+        assert r.records > 0
