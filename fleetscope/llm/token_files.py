@@ -73,8 +73,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     ids = files.mapInArrow(documents, "doc_id long, part int, in_part long, ids binary")
-    # One row per partition of the writing job; its number bounds this window.
+    # One row per partition of the writing job; their number bounds this window and the broadcast.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (files.groupBy("part").agg(F.sum(F.aggregate("doc_lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
              .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start")))
-    return ids.join(parts, "part").select("doc_id", (F.col("part_start") + F.col("in_part")).alias("start"), "ids")
+    return ids.join(F.broadcast(parts), "part").select("doc_id", (F.col("part_start") + F.col("in_part")).alias("start"), "ids")
