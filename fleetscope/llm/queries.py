@@ -6,10 +6,12 @@ per document, page, piece or conversation, so that two runs or two releases can
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import chat, packing, sharding, simhash, token_files, tokens, warc
+from fleetscope.llm import chat, decontamination, packing, quality, sharding, simhash, token_files, tokens, unigram, warc
 from fleetscope.session import run_folder
 from fleetscope.sources.tables import read_table
 
@@ -17,6 +19,16 @@ from fleetscope.sources.tables import read_table
 SHARDS = 8
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words that benchmark items hold, and of which items."""
+    found = decontamination.contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), run_folder(spark, "benchmark"))
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document of its near-duplicate group."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), run_folder(spark, "simhash"))
@@ -44,6 +56,18 @@ def token_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return quality.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), run_folder(spark, "quality")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    pieces = unigram.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return unigram.token_counts(read_table(spark, data_dir, "documents"), pieces)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format ``conversations`` (conv_id, turn, role, text), read the result back and digest its turns and loss texts."""
     messages = conversations.withColumn("parts", chat.text_parts(F.col("text")))
