@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import chat, decontamination, packing, quality, sharding, simhash, token_files, tokens, unigram, warc
+from fleetscope.llm import chat, decontamination, packing, quality, repeats, sharding, simhash, token_files, tokens, unigram, warc
 from fleetscope.session import run_folder
 from fleetscope.sources.tables import read_table
 
@@ -56,6 +56,13 @@ def token_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 13 words that an earlier one has."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return quality.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), run_folder(spark, "quality")).select(

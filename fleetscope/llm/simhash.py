@@ -32,20 +32,13 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """
     data, offsets = spans.text_bytes(texts)
     words = spans.split(spans.ASCII_LOWER[data], offsets, spans.NOT_WHITE)
-    counts, text_ends = words.counts, offsets[1:][words.owner]
-    # Keep the words and one blank behind each; a shingle is then a slice.
-    keep, lower = spans.NOT_WHITE[data], words.data
-    blanks = words.ends[words.ends < text_ends]
-    keep[blanks], lower[blanks] = True, 0x20
-    place = np.concatenate([[0], np.cumsum(keep)])
-    joined, starts, ends = lower[keep].tobytes(), place[words.starts], place[words.ends]
-
+    counts, (text, starts, ends) = words.counts, spans.joined(words)
     shingles = np.where(counts > 0, np.maximum(counts - shingle_words + 1, 1), 0)
     first = np.cumsum(shingles) - shingles
     opening = np.arange(shingles.sum()) + np.repeat(words.first[:-1] - first, shingles)
     closing = np.minimum(opening + shingle_words, np.repeat(words.first[1:], shingles)) - 1
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts[opening].tolist(), ends[closing].tolist())], ">u8")
+    hashes = np.array([digest(text[a:b], SEED) for a, b in zip(starts[opening].tolist(), ends[closing].tolist())], ">u8")
 
     out = np.zeros(len(counts), np.uint64)
     some = np.flatnonzero(shingles)

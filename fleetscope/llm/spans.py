@@ -125,6 +125,24 @@ def split(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Spans:
     return Spans(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
+def joined(words: Spans) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The words with one blank behind each that another follows, and their starts and ends there.
+
+    Runs of words are slices of the result, whatever white space stood between them.
+    """
+    counts = words.counts
+    last = np.zeros(len(words.starts), bool)
+    last[words.first[1:][counts > 0] - 1] = True
+    keep = np.zeros(len(words.data) + 1, np.int8)
+    keep[words.starts], keep[-1] = 1, 0
+    keep[words.ends] -= 1  # a word never starts where another ends, except at the border of two texts
+    inside = np.cumsum(keep[:-1]).astype(bool)
+    data, blanks = words.data.copy(), words.ends[~last]
+    inside[blanks], data[blanks] = True, 0x20
+    place = np.concatenate([[0], np.cumsum(inside)])
+    return data[inside].tobytes(), place[words.starts], place[words.ends]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans ``[start, end)``; equal spans have equal hashes.
 
