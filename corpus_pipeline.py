@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = repeats.remove_repeats(docs, carried=others).where("n_removed < n_words OR n_removed = 0")
+    left = repeats.remove_repeats(docs, run_folder(spark, "repeats"), carried=others).where("n_removed < n_words OR n_removed = 0")
     columns = {c: F.col("carried")[c].alias(c) for c in others}
     columns |= {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long").alias("n_chars")}
     return left.select(*[columns[c] for c in docs.columns])

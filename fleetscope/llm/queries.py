@@ -58,7 +58,7 @@ def token_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 13 words that an earlier one has."""
-    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"), run_folder(spark, "repeats"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 

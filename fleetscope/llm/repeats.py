@@ -4,7 +4,8 @@ Suffix automata find the passages: an automaton of reference passages reads a te
 word, how long a passage ending there the references hold. One automaton for all earlier documents
 would grow with the corpus, so the references are sharded by content. Every passage of the least length
 has an anchor, the shingle in it with the smallest hash; equal passages have equal anchors, so only texts
-around the same anchor have to meet. Anchors of a single document, most of them, drop out first.
+around the same anchor have to meet. Anchors of a single document, most of them, drop out first. Where all
+texts around an anchor are the same, their hashes settle which is first; the others go to the automata.
 
 An anchor that very many documents have could bring an unbounded number of different texts together.
 Its passages are keyed by their own hash instead, so that only equal ones meet.
@@ -20,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from fleetscope.llm import spans
 from fleetscope.llm.automaton import SuffixAutomaton
@@ -31,6 +31,10 @@ SHINGLE_WORDS = 5
 COMMON = 1000
 #: Sizes of the filters of anchors that several and very many documents have: 16 MB and 0.5 MB.
 SHARED_BITS, COMMON_BITS = 27, 22
+#: Size of the filter of documents that lose words: 2 MB.
+TOUCHED_BITS = 24
+CLEANED = ["doc_id", "text", "n_words", "n_removed", "carried"]
+PLACES = "key long, piece long, owner long, version long, first long, passages long"
 
 
 def anchors(words: spans.Spans, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +80,7 @@ def _known(batches, length: int) -> Iterator[pa.RecordBatch]:
                 automaton.add(*waiting)
             words = text.split(" ")
             owners = automaton.first_owners(words, length) if waiting else ()
-            out.append((key, piece, owner, sum(1 << k for k, x in enumerate(owners) if x is not None and x < owner)))
+            out.append((key, piece, sum(1 << k for k, x in enumerate(owners) if x is not None and x < owner)))
             waiting = words, owner
             if len(out) >= 50_000:
                 yield _batch(out)
@@ -86,7 +90,7 @@ def _known(batches, length: int) -> Iterator[pa.RecordBatch]:
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], ["key", "piece", "owner", "known"])
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], ["key", "piece", "known"])
 
 
 def _without(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -107,21 +111,22 @@ def _without(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     text = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[keep]))
     return pa.RecordBatch.from_arrays(
         [batch["doc_id"], text.cast(pa.string()), pa.array(words.counts), pa.array(spans.per_text(words, gone)), batch["carried"]],
-        ["doc_id", "text", "n_words", "n_removed", "carried"])
+        CLEANED)
 
 
-def remove_repeats(docs: DataFrame, length: int = 13, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Remove from ``docs`` (doc_id, text) the words of passages that a document with a smaller doc_id has.
+def _untouched(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = spans.split(*spans.text_bytes(batch["text"]), spans.NOT_WHITE)
+    return pa.RecordBatch.from_arrays(
+        [batch["doc_id"], batch["text"].fill_null(""), pa.array(words.counts), pa.array(np.zeros(batch.num_rows, np.int64)), batch["carried"]],
+        CLEANED)
 
-    A passage is ``length`` consecutive words, split at ASCII white space and compared as they are; all are judged
-    on the texts as given. Returns per row doc_id, the text that is left, n_words and n_removed, and as struct
-    ``carried`` the given columns of docs. Null and empty texts give an empty text. A null doc_id is smaller than
-    any other; rows with one doc_id don't affect each other.
+
+def find_repeats(owned: DataFrame, folder: str, length: int) -> DataFrame:
+    """Where rows of ``owned`` (owner, version, text) hold passages that one with a smaller owner has.
+
+    Returns per (owner, version) the list ``found`` of (first passage, bits of the repeated ones from there).
     """
-    if not SHINGLE_WORDS < length < SHINGLE_WORDS + 63:
-        raise ValueError(f"passages of {length} words are not supported")
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"), F.struct(*carried).alias("carried"))
-    owned = texts.select(F.coalesce("doc_id", F.lit(-2**63)).alias("owner"), "version", "text")
+    spark = owned.sparkSession
 
     def anchored(batches) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches, "text"):
@@ -131,48 +136,85 @@ def remove_repeats(docs: DataFrame, length: int = 13, carried: Sequence[str] = (
                 [pa.array(key.view(np.int64)), batch["owner"].take(pa.array(words.owner[first]))], ["key", "owner"])
 
     met = (owned.select("owner", "text").mapInArrow(anchored, "key long, owner long").groupBy("key")
-           .agg(F.min("owner").alias("low"), F.max("owner").alias("high"), F.count(F.lit(1)).alias("n"))
-           .where("low < high").select("key", "n"))
-    met = met.persist(StorageLevel.DISK_ONLY)
+           .agg(F.min("owner").alias("low"), F.max("owner").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high"))
+    met.select("key", "n").write.parquet(f"{folder}/anchors")
+    met = spark.read.schema("key long, n long").parquet(f"{folder}/anchors")
     shared = hash_filter(met, "key", SHARED_BITS)
     common = hash_filter(met.where(F.col("n") >= COMMON), "key", COMMON_BITS)
-    met.unpersist()
 
-    def cut(with_text: bool):
-        def pieces(batches) -> Iterator[pa.RecordBatch]:
-            for batch in spans.slices(batches, "text"):
-                words = spans.split(*spans.text_bytes(batch["text"]), spans.NOT_WHITE)
-                first, count, key, piece = _pieces(words, length, shared, common)
-                owner = words.owner[first]
-                columns = {"key": pa.array(key.view(np.int64)), "piece": pa.array(piece.view(np.int64)),
-                           "owner": batch["owner"].take(pa.array(owner))}
-                if with_text:
-                    text, starts, ends = spans.joined(words)
-                    columns["text"] = pa.array([text[a:b].decode() for a, b in zip(
-                        starts[first].tolist(), ends[first + count + length - 2].tolist())], pa.string())
-                else:
-                    columns |= {"version": batch["version"].take(pa.array(owner)), "first": pa.array(first - words.first[owner]),
-                                "passages": pa.array(count)}
-                yield pa.RecordBatch.from_pydict(columns)
-        return pieces
-
-    distinct = (owned.mapInArrow(cut(True), "key long, piece long, owner long, text string")
-                .groupBy("key", "piece", "text").agg(F.min("owner").alias("owner")))
-    known = (distinct.repartition("key").sortWithinPartitions("key", "owner", "piece")
-             .mapInArrow(lambda batches: _known(batches, length), "key long, piece long, owner long, known long")
-             .withColumnRenamed("owner", "least"))
-    places = owned.mapInArrow(cut(False), "key long, piece long, owner long, version long, first long, passages long")
+    def place(batches) -> Iterator[pa.RecordBatch]:
+        for batch in spans.slices(batches, "text"):
+            words = spans.split(*spans.text_bytes(batch["text"]), spans.NOT_WHITE)
+            first, count, key, piece = _pieces(words, length, shared, common)
+            owner = words.owner[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(piece.view(np.int64)), batch["owner"].take(pa.array(owner)),
+                 batch["version"].take(pa.array(owner)), pa.array(first - words.first[owner]), pa.array(count)],
+                ["key", "piece", "owner", "version", "first", "passages"])
+
+    places = owned.mapInArrow(place, PLACES)
+    places.groupBy("key", "piece").agg(F.min("owner").alias("least")).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.schema("key long, piece long, least long").parquet(f"{folder}/pieces")
+    several = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    unlike = hash_filter(several, "key", SHARED_BITS)
+
+    def tell(batches) -> Iterator[pa.RecordBatch]:
+        for batch in spans.slices(batches, "text"):
+            words = spans.split(*spans.text_bytes(batch["text"]), spans.NOT_WHITE)
+            first, count, key, piece = (x[held(unlike, y[2])] for y in [_pieces(words, length, shared, common)] for x in y)
+            text, starts, ends = spans.joined(words)
+            said = [text[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first + count + length - 2].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(piece.view(np.int64)), batch["owner"].take(pa.array(words.owner[first])),
+                 pa.array(said, pa.string())], ["key", "piece", "owner", "text"])
+
+    told = (owned.mapInArrow(tell, "key long, piece long, owner long, text string")
+            .groupBy("key", "piece", "text").agg(F.min("owner").alias("owner")))
+    known = (told.repartition("key").sortWithinPartitions("key", "owner", "piece")
+             .mapInArrow(lambda batches: _known(batches, length), "key long, piece long, known long").where("known != 0"))
     every = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("passages").cast("int")) - 1
-    found = (places.join(known, ["key", "piece"])
-             .withColumn("known", F.when(F.col("owner") > F.col("least"), every).otherwise(F.col("known"))).where("known != 0")
-             .groupBy("owner", "version").agg(F.collect_list(F.struct("first", "known")).alias("found")))
+    repeated = F.when(F.col("owner") > F.col("least"), every).otherwise(F.coalesce("known", F.lit(0)))
+    return (places.join(pieces.join(known, ["key", "piece"], "left"), ["key", "piece"])
+            .select("owner", "version", "first", repeated.alias("known")).where("known != 0")
+            .groupBy("owner", "version").agg(F.collect_list(F.struct("first", "known")).alias("found")))
+
+
+def remove_repeats(docs: DataFrame, folder: str, length: int = 13, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Remove from ``docs`` (doc_id, text) the words of passages that a document with a smaller doc_id has.
+
+    A passage is ``length`` consecutive words, split at ASCII white space and compared as they are; all are judged
+    on the texts as given. Returns per row doc_id, the text that is left, n_words and n_removed, and as struct
+    ``carried`` the given columns of docs. Null and empty texts give an empty text. A null doc_id is smaller than
+    any other; rows with one doc_id don't affect each other. ``folder`` gets intermediate tables and must be new
+    and shared by all executors.
+    """
+    if not SHINGLE_WORDS < length < SHINGLE_WORDS + 63:
+        raise ValueError(f"passages of {length} words are not supported")
+    texts = docs.select(
+        F.col("doc_id").cast("long"), "text", F.struct(*carried).alias("carried"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("owner"), F.xxhash64("text").alias("version"))
+    find_repeats(texts.select("owner", "version", "text"), folder, length).write.parquet(f"{folder}/found")
+    found = texts.sparkSession.read.schema(
+        "owner long, version long, found array<struct<first: long, known: long>>").parquet(f"{folder}/found")
+    # Only documents that may lose words are shuffled to the list of these words.
+    texts = texts.withColumn("row", F.xxhash64("owner", "version"))
+    touched = hash_filter(found.select(F.xxhash64("owner", "version").alias("row")), "row", TOUCHED_BITS)
+
+    def part(losing: bool):
+        def choose(batches) -> Iterator[pa.RecordBatch]:
+            for batch in spans.slices(batches, "text"):
+                rows = batch["row"].to_numpy().view(np.uint64)
+                chosen = batch.filter(pa.array(held(touched, rows) == losing))
+                if chosen.num_rows:
+                    yield chosen if losing else _untouched(chosen)
+        return choose
 
     def clean(batches) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches, "text"):
             yield _without(batch, length)
 
-    own = F.coalesce(texts["doc_id"], F.lit(-2**63))
     cleaned = (T.StructType().add("doc_id", "long").add("text", "string").add("n_words", "long").add("n_removed", "long")
                .add(texts.schema["carried"]))
-    return (texts.join(found, (own == found["owner"]) & (texts["version"] == found["version"]), "left")
-            .select("doc_id", "text", "found", "carried").mapInArrow(clean, cleaned))
+    losing = (texts.mapInArrow(part(True), texts.schema).join(found, ["owner", "version"], "left")
+              .select("doc_id", "text", "found", "carried").mapInArrow(clean, cleaned))
+    return texts.mapInArrow(part(False), cleaned).union(losing)

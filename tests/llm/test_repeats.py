@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from fleetscope.llm import queries, repeats
 from fleetscope.llm.automaton import SuffixAutomaton
+from fleetscope.session import run_folder
 from fleetscope.sources.tables import read_table
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -68,8 +69,8 @@ def test_odd_rows(spark, monkeypatch):
     want = Counter(plain(docs))
     for common in (repeats.COMMON, 5):  # with few and with many anchors taken as common
         monkeypatch.setattr(repeats, "COMMON", common)
-        got = repeats.remove_repeats(frame).collect()
+        got = repeats.remove_repeats(frame, run_folder(spark, "test")).collect()
         assert Counter((r.doc_id, r.n_words, r.n_removed, " ".join(WORDS.findall(r.text))) for r in got) == want
     same = {r.text for r in got if r.n_removed == 0}
     assert same <= {text or "" for _, text in docs}
-    assert repeats.remove_repeats(frame.limit(0)).count() == 0
+    assert repeats.remove_repeats(frame.limit(0), run_folder(spark, "test")).count() == 0
