@@ -34,12 +34,6 @@ def idiv(num, den) -> Column:
     return F.when(d != 0, F.call_function("div", n, d))
 
 
-def idiv_raw(num, den) -> Column:
-    """Integer division of already-integral operands, null on a zero divisor."""
-    n, d = col(num), col(den)
-    return F.when(d != 0, F.call_function("div", n, d))
-
-
 def trunc_div(num, den, scale: int, precision: int = 38) -> Column:
     """``num / den`` truncated toward zero to ``scale`` decimals, as ``decimal(precision, scale)``.
 
@@ -56,22 +50,6 @@ def trunc_div(num, den, scale: int, precision: int = 38) -> Column:
     return F.when(d != 0, value.cast(target))
 
 
-def trunc_decimal(value, scale: int, precision: int = 38) -> Column:
-    """Truncate a decimal or integer column toward zero to ``scale`` decimals."""
-    v = col(value).cast(f"decimal(38,{max(scale, 0) + 6})")
-    factor = F.lit(10 ** scale).cast(WIDE)
-    whole = F.call_function("div", v * factor, F.lit(1).cast(WIDE))
-    return (whole.cast(WIDE) / factor).cast(f"decimal({precision},{scale})")
-
-
-def add_all(*cols) -> Column:
-    """Sum of several columns; null if any is null (as SQL ``+``)."""
-    total = col(cols[0])
-    for c in cols[1:]:
-        total = total + col(c)
-    return total
-
-
 def wide_sum(*cols) -> Column:
     """Sum of several integer columns, widened so that it cannot overflow."""
     total = wide(cols[0])

@@ -169,3 +169,11 @@ def sort_overflow_percent(raw_db: DataFrame) -> DataFrame:
         .otherwise(idiv("sort_overflows", sorts) * 100).cast("bigint").alias("overflow_pct"),
         F.when(sorts == 0, F.lit(0).cast("decimal(7,2)"))
         .otherwise(trunc_div(wide("sort_overflows") * 100, sorts, 2, 7)).alias("overflow_pct_exact"))
+
+
+def compile_share(raw_db: DataFrame) -> DataFrame:
+    """Percentage of each member's processing time (request time without waits) that went into compiling."""
+    db = _db(raw_db, ["total_rqst_time", "total_wait_time", "total_compile_proc_time"])
+    busy = db.withColumn("processing_time", F.col("total_rqst_time") - F.col("total_wait_time"))
+    share = F.when(F.col("processing_time") > 0, idiv(wide("total_compile_proc_time") * 100, "processing_time"))
+    return busy.select(*DB_KEY, "processing_time", "total_compile_proc_time", share.cast("bigint").alias("compile_pct"))

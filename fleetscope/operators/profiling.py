@@ -8,7 +8,7 @@ column in one task; distinct counts are exact aggregates unless an estimate is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.operators.series import top_k
@@ -115,19 +115,27 @@ def distinct_estimate(df: DataFrame, by, column: str, rsd: float = 0.01) -> Data
     return df.groupBy(*by).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("estimate"))
 
 
-def join_profile(fact: DataFrame, dim: DataFrame, keys, columns) -> DataFrame:
-    """Profile dimension columns as weighted by a star join with a fact table.
+def join_profile(fact: DataFrame, dims, groups=()) -> DataFrame:
+    """Profile all dimension columns over the rows of a star join, and some groups of columns.
 
-    Per dimension column and value: the fact rows that reach it and the distinct
-    dimension keys. Fact rows without a dimension row count under a null value.
-    The dimension side is one row per key (de-duplicated first), so the join never
-    multiplies fact rows.
+    ``dims`` holds (dimension, fact key, dimension key). Fact rows without a partner in every dimension drop out.
+    Returns per column or group (written with commas) the joined rows, nulls, different non-null values and the count
+    of the most frequent one. Values are counted per column in one aggregation, so a frequent value is no hot key.
     """
-    keyed = dim.groupBy(*keys).agg(*[F.min(c).alias(c) for c in columns])
-    joined = fact.select(*keys).join(keyed, list(keys), "left")
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in columns])
-    long = joined.select(*keys, F.explode(pairs).alias("p")).select(*keys, "p.column_name", "p.value")
-    return long.groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-        F.count_distinct(F.struct(*keys)).cast("bigint").alias("keys"))
+    columns = [c for dim, _, _ in dims for c in dim.columns]
+    joined = fact.select(*[key for _, key, _ in dims])
+    for dim, key, dim_key in dims:
+        joined = joined.join(dim, joined[key] == dim[dim_key])
+
+    def value(group) -> Column:
+        """A text that stands for the values of a group, or null where all of them are null."""
+        texts = [(F.col(c) + 0.0 if dict(joined.dtypes)[c] in ("double", "float") else F.col(c)).cast("string").alias(c) for c in group]
+        return F.when(F.coalesce(*texts).isNotNull(), F.to_json(F.struct(*texts)))
+
+    values = F.array(*[F.struct(F.lit(",".join(g)).alias("column_name"), value(g).alias("value"))
+                       for g in [*[[c] for c in columns], *groups]])
+    counts = joined.select(F.explode(values).alias("p")).groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    return counts.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("row_count"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count_if(known).cast("bigint").alias("distinct_values"), F.max(F.when(known, F.col("n"))).cast("bigint").alias("top_count"))

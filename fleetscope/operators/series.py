@@ -40,7 +40,8 @@ def _projected(df: DataFrame, family: str | None, columns):
         return df.select(*columns), list(key), False
     if set(columns) == set(df.columns):
         return df.select(*columns), None, False
-    everything = [F.col(c) for c in df.columns]
+    # The hashes skip nulls, so where nulls stand is hashed too.
+    everything = [*df.columns, F.array(*[F.col(c).isNull() for c in df.columns])]
     fp = F.struct(F.xxhash64(*everything).alias("a"), F.hash(*everything).alias("b"))
     return df.select(*columns, fp.alias("_row_fp")), None, True
 

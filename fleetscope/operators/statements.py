@@ -219,6 +219,13 @@ def tuning_candidates(stmts: DataFrame, k: int = 10, prefix: str = "DML, Select"
                          "num_executions")
 
 
+def slowest_select_statements(stmts: DataFrame, k: int = 2, prefix: str = "DML, Select") -> DataFrame:
+    """Select statements with the slowest single execution, per host snapshot."""
+    base = _snapshot_statements(stmts.filter(F.col("stmt_type_id").startswith(prefix)), ["max_coord_stmt_exec_time", "stmt_text"])
+    ranked = top_k(base, SNAPSHOT_GROUP, [F.col("max_coord_stmt_exec_time").desc_nulls_last(), *_ties()], k)
+    return ranked.select("hostname", "ts", "rnk", "member", "executable_id", F.col("max_coord_stmt_exec_time").alias("max_time"), "stmt_text")
+
+
 def sort_consumers(stmts: DataFrame) -> DataFrame:
     """Sort and hash operations and their overflows for every statement snapshot."""
     base = _snapshot_statements(stmts, ["total_sorts", "total_hash_joins", "total_hash_grpbys",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import audit as ops
+from fleetscope.operators.history import upsert
 from fleetscope.session import run_folder
 from fleetscope.sources import storage
 from fleetscope.sources.tables import read_table
@@ -142,7 +143,7 @@ def audit_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     _, book, parsed = _parsed(spark, data_dir)
     # Only counts are needed, so the records are not numbered within their files.
     recs = ops.apply_row_rules(parsed.filter(~F.col("quarantined")), book).filter(F.col("rule_index").isNull())
-    day = F.to_date(F.substring("event_time", 1, 10))
+    day = F.substring("event_time", 1, 10).try_cast("date")
     return (recs.groupBy(day.alias("day"), F.col("category_field").alias("category"), "authid")
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("status") != 0).alias("failures"),
                  F.count_distinct("server_name").alias("servers"))
@@ -342,7 +343,9 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
     2. stage: apply the active row rules to the runs' landed records;
     3. promote: number the staged records, write them to the warehouse and clear the
        call's staging folder;
-    4. account: append the per-file ledger and the finished phases.
+    4. account: keep one ledger entry per file in ``ledger``.
+
+    Each phase is logged in ``phases`` as it finishes, once per run. Both logs are versioned tables.
 
     Every table is partitioned by run and written with dynamic partition overwrite,
     so processing a run again replaces its rows; other runs are untouched.
@@ -351,13 +354,23 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
         lines = lines.join(runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
     run_keys = lines.select(*RUN_KEY).distinct()
     run_folders = run_partition_folders(run_keys)
+
+    def finished(phase: str) -> None:
+        """Log a phase of the runs; a run processed again has its newest time."""
+        rows = run_keys.select(
+            F.col("server_name").alias("host"), F.col("instance_name").alias("instance"),
+            F.col("audit_runtime").alias("auditrun_ts"), F.lit(phase).alias("phase"), F.current_timestamp().alias("logged_at"))
+        upsert(spark, f"{root}/phases", rows, ["host", "instance", "auditrun_ts", "phase"], ["logged_at"])
+
     lines_schema = _write_runs(ops.categorised_lines(lines, book), f"{root}/lines")
     files = _read_runs(spark, f"{root}/lines", lines_schema, run_folders)
+    finished("process_audit_data")
     parsed = ops.records_of(files.filter(~F.col("pruned"))).drop("fields")
     table = F.when(F.col("quarantined"), F.lit(QUARANTINE)).otherwise(_category_attr(book, "dsi_tabnaam"))
     landing_schema = _write_runs(parsed.withColumn("table", table), f"{root}/landing")
 
     landing = _read_runs(spark, f"{root}/landing", landing_schema, run_folders)
+    finished("load_extracted_data")
     judged = ops.apply_row_rules(landing.filter(~F.col("quarantined")), book)
     staged = (judged.filter(F.col("rule_index").isNull()).drop("rule_index")
               .withColumn("table", _category_attr(book, "dso_tabnaam")))
@@ -365,6 +378,7 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
     stage_root = f"{root}/staging/{uuid.uuid4().hex[:12]}"
     staging_schema = _write_runs(staged, stage_root)
 
+    finished("filter_staging_tabel")
     staging = _read_runs(spark, stage_root, staging_schema)
     numbered = ops.number_within(staging, FILE_KEY, "record_start", "_no")
     no = F.when(F.col("rubrieknaam").isin(list(ops.NUMBERED_CATEGORIES)), F.col("_no"))
@@ -373,15 +387,15 @@ def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, roo
         F.col("rubrieknaam").alias("category"), no.cast("bigint").alias("record_no"),
         *ops.RECORD_FIELDS, _category_attr(book, "dwh_tabnaam").alias("table"))
     warehouse_schema = _write_runs(promoted, f"{root}/warehouse")
+    # Runs of which nothing was promoted this time must not keep rows of an earlier call.
+    filled = set(storage.child_folders(spark, stage_root))
+    storage.remove_owned_many(spark, [f"{root}/warehouse/{run}" for run in run_folders if run not in filled], root)
     storage.remove_owned(spark, stage_root, root)
+    finished("stage_audit_data")
 
     ledger = ops.file_ledger(files, landing.withColumn("fields", F.lit(None)), book)
-    ledger.write.mode("append").parquet(f"{root}/ledger")
-    phase_rows = run_keys.select(
-        F.col("server_name").alias("host"), F.col("instance_name").alias("instance"),
-        F.col("audit_runtime").alias("auditrun_ts"),
-        F.explode(F.array(*[F.lit(p) for p in PHASES[1:]])).alias("phase"))
-    phase_rows.write.mode("append").parquet(f"{root}/phases")
+    upsert(spark, f"{root}/ledger", ledger.withColumn("logged_at", F.current_timestamp()), FILE_KEY, ["logged_at"])
+    finished("ready")
     return _read_runs(spark, f"{root}/warehouse", warehouse_schema)
 
 

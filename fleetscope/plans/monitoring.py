@@ -29,6 +29,11 @@ def transaction_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return deltas.transaction_rate(_db(spark, data_dir))
 
 
+def compile_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each member's processing time spent compiling statements, to see whether compilation holds up work."""
+    return kpis.compile_share(_db(spark, data_dir))
+
+
 def page_cleaner_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buffer pool and interval, the page-cleaner triggers and the share of dirty-page steals."""
     return deltas.page_cleaner_triggers(read_table(spark, data_dir, "bufferpool_snapshots"))
@@ -510,3 +515,10 @@ SELECT *,
   END AS steal_pct
 FROM d
 """
+
+COMPILE_SHARE_SQL = """
+SELECT hostname, ts, member, total_rqst_time - total_wait_time AS processing_time, total_compile_proc_time,
+  CASE WHEN total_rqst_time - total_wait_time > 0
+    THEN (total_compile_proc_time::HUGEINT * 100 // (total_rqst_time - total_wait_time))::BIGINT END AS compile_pct
+FROM (SELECT DISTINCT * FROM db_snapshots)
+"""

@@ -45,12 +45,10 @@ def distinct_statement_estimate(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def join_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table attributes from the catalog profiled as weighted by table-snapshot rows."""
-    tab = read_table(spark, data_dir, "table_snapshots").select(
-        F.rtrim("tabschema").alias("tabschema"), "tabname")
-    cols = read_table(spark, data_dir, "catalog_columns")
-    dim = cols.select("tabschema", "tabname", "tab_type", "compression")
-    return ops.join_profile(tab, dim, ["tabschema", "tabname"], ["tab_type", "compression"])
+    """Attributes of parts, suppliers and orders as weighted by the order lines that reach them."""
+    part, supplier, orders = (read_table(spark, data_dir, t) for t in ("part", "supplier", "orders"))
+    dims = [(part, "l_partkey", "p_partkey"), (supplier, "l_suppkey", "s_suppkey"), (orders, "l_orderkey", "o_orderkey")]
+    return ops.join_profile(read_table(spark, data_dir, "lineitem"), dims, [["s_nationkey", "p_type"]])
 
 
 # DuckDB SQL stating what each report returns, over the input tables as views.

@@ -57,6 +57,11 @@ def relative_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.relative_velocity(_stmts(spark, data_dir))
 
 
+def slowest_select_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host snapshot, the two select statements with the slowest single execution."""
+    return ops.slowest_select_statements(read_table(spark, data_dir, "stmt_snapshots"))
+
+
 def tuning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host snapshot, the ten select statements with the highest mean time."""
     return ops.tuning_candidates(_stmts(spark, data_dir))
@@ -327,3 +332,11 @@ SELECT hostname, threshold,
        count(*) FILTER (WHERE n <> 0 AND (CASE WHEN n <> 0 THEN x // n END) >= threshold)::BIGINT AS statements
 FROM l CROSS JOIN th GROUP BY hostname, threshold
 """
+
+SLOWEST_SELECT_STATEMENTS_SQL = """
+SELECT hostname, ts, row_number() OVER (PARTITION BY hostname, ts
+    ORDER BY max_coord_stmt_exec_time DESC NULLS LAST, member, executable_id)::INTEGER AS rnk,
+  member, executable_id, max_coord_stmt_exec_time AS max_time, stmt_text
+FROM (SELECT DISTINCT * FROM stmt_snapshots WHERE starts_with(stmt_type_id, 'DML, Select'))
+QUALIFY rnk <= 2
+"""

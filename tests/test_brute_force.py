@@ -124,7 +124,10 @@ def test_every_drift_action_renders_one_ordered_statement(spark, odd_dir):
     actions = sorted(tuple(r) for r in policies.policy_reconciliation(spark, odd_dir).collect())
     rendered = policies.remediation_statements(spark, odd_dir).collect()
     keys = ["databasename", "action", "policy", "objecttype", "subobjecttype", "objectschema", "objectname"]
-    assert sorted(tuple(r[k] for k in keys) for r in rendered) == actions
+    # An object that is attached to another policy isn't detached from the old one before.
+    attached = {(a[0], *a[3:]) for a in actions if a[1] == "attach"}
+    assert sorted(tuple(r[k] for k in keys) for r in rendered) == [
+        a for a in actions if a[1] != "detach" or (a[0], *a[3:]) not in attached]
     order = {"create": 0, "alter": 1, "attach": 2, "detach": 3}
     for r in rendered:
         assert r.seq == order[r.action]
@@ -136,23 +139,19 @@ def test_every_drift_action_renders_one_ordered_statement(spark, odd_dir):
             assert r.policy in r.statement
 
 
-def test_join_profile_weights_dimension_values_by_fact_rows(spark, sf_dir):
-    from fleetscope.operators.profiling import join_profile
-    from fleetscope.sources.tables import read_table
+def test_join_profile_counts_values_over_joined_rows(spark, small_dir):
+    from fleetscope.plans.profiling import join_profile
 
-    keys = ["databasename", "tabschema", "tabname"]
-    fact = read_table(spark, sf_dir, "catalog_indexes")
-    dim = read_table(spark, sf_dir, "catalog_columns")
-    got = {(r.column_name, r.value): (r.fact_rows, r.keys)
-           for r in join_profile(fact, dim, keys, ["tab_type", "compression"]).collect()}
-    f = _table(sf_dir, "catalog_indexes")[keys]
-    d = _table(sf_dir, "catalog_columns").groupby(keys, as_index=False)[["tab_type", "compression"]].min()
-    joined = f.merge(d, on=keys, how="left")
-    want = {}
-    for c in ["tab_type", "compression"]:
-        for value, grp in joined.groupby(joined[c].astype(object).where(joined[c].notna(), None), dropna=False):
-            want[(c, value)] = (len(grp), len(grp[keys].drop_duplicates()))
-    assert got == want
+    line, part, supplier, orders = (_table(small_dir, t) for t in ("lineitem", "part", "supplier", "orders"))
+    joined = (line.merge(part, left_on="l_partkey", right_on="p_partkey").merge(supplier, left_on="l_suppkey", right_on="s_suppkey")
+              .merge(orders, left_on="l_orderkey", right_on="o_orderkey"))
+    got = {r.column_name: tuple(r)[1:] for r in join_profile(spark, small_dir).collect()}
+    columns = [*part.columns, *supplier.columns, *orders.columns]
+    assert set(got) == {*columns, "s_nationkey,p_type"} and len(joined)
+    for c in columns:
+        counts = joined[c].value_counts()
+        assert got[c] == (len(joined), int(joined[c].isna().sum()), len(counts), int(counts.iloc[0])), c
+    assert got["s_nationkey,p_type"][2] == len(joined[["s_nationkey", "p_type"]].drop_duplicates())
 
 
 def test_tree_report_has_a_header_and_one_line_per_reached_operator(spark, odd_dir):
@@ -225,3 +224,66 @@ def test_category_load_routes_by_catalog(spark, odd_dir):
         lobs = int(cats.loc[r.landing_table, "contains_lobs"]) == 1
         assert r.mode == ("upsert" if lobs else "append")
         assert r.records > 0
+
+
+def test_moved_object_gets_one_replacing_statement(spark):
+    from fleetscope.operators import policies as ops
+
+    # Made-up bindings: a table moves from one policy to another.
+    state = {c: "N" for c in ops.STATUSES}
+    rows = [{"side": side, "databasename": "DB", "auditpolicyname": name, "objectschema": "S", "objectname": "T", "objecttype": "T",
+             "subobjecttype": "", "errortype": "N", "auditpolicyid": None, **state} for side, name in (("desired", "NEW"), ("current", "OLD"))]
+    schema = "side string, databasename string, auditpolicyname string, objectschema string, objectname string, objecttype string, " \
+             "subobjecttype string, errortype string, auditpolicyid long, " + ", ".join(f"{c} string" for c in ops.STATUSES)
+    bindings = spark.createDataFrame(rows, schema)
+    drift = spark.createDataFrame([("DB", a, p, "T", "", "S", "T") for a, p in (("attach", "NEW"), ("detach", "OLD"))],
+                                  "databasename string, action string, policy string, " + ", ".join(f"{c} string" for c in ops.BINDING))
+    assert [r.statement for r in ops.remediation_statements(bindings, drift).collect()] == ['AUDIT TABLE S.T REPLACE POLICY "NEW"']
+
+
+def test_field_count_of_a_record_cut_off_behind_a_comma(spark):
+    from fleetscope.operators import audit
+
+    # Made-up audit lines: open quotes that end in a comma, and closed ones.
+    texts = {'a,"x,': 2, 'a,"x': 2, 'a,"x,"': 2, 'a,"x",': 3, "a,b,": 3, ",": 2}
+    rows = [("s", "i", "v", f"f{k}", 1, t) for k, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "server_name string, instance_name string, instance_version string, file_name string, line_no long, line string")
+    got = audit.assemble_records(lines.selectExpr("*", "timestamp_ntz'2026-02-01' AS audit_runtime"))
+    assert {r.text: r.field_count for r in got.collect()} == texts
+
+
+def test_history_keeps_stored_rows_when_a_late_row_arrives(spark, small_dir):
+    from fleetscope.operators.history import append_history, stored_family
+    from fleetscope.session import run_folder
+    from fleetscope.sources.tables import read_table
+
+    rows = stored_family(read_table(spark, small_dir, "stmt_snapshots"), "pckcache")
+    earliest, path = rows.agg({"landed_at": "min"}).first()[0], f"{run_folder(spark, 'test')}/history"
+    late, first = rows.where(rows.landed_at == earliest), rows.where(rows.landed_at != earliest)
+    append_history(first, path)
+    append_history(late, path)
+    append_history(late, path)
+    assert spark.read.parquet(path).count() == rows.count() > first.count()
+
+
+def test_plans_deeper_than_the_recursion_limit(spark):
+    from fleetscope.operators.trees import flatten_tree
+
+    # A made-up chain of 105 operators whose last one feeds back into the first.
+    rows = [(i, "SORT", i - 1 or None, None) for i in range(1, 106)] + [(1, "SORT", 105, None)]
+    plan = spark.createDataFrame(rows, "operator_id int, operator_type string, target_id int, object_name string").selectExpr(
+        "'DB' AS databasename", "'me' AS explain_requester", "timestamp_ntz'2026-02-01' AS explain_time", "*")
+    flat = flatten_tree(spark, plan, max_depth=200).toPandas()
+    assert flat.level.max() == 106 and flat[flat.cycle].operator_id.tolist() == [1] * int(flat.cycle.sum())
+
+
+def test_redundant_indexes(spark):
+    from fleetscope.operators.catalog import redundant_indexes
+
+    # Made-up indexes of one table: A asc, D desc, I included.
+    indexes = {"a": ("D", "xA"), "b": ("D", "xA"), "c": ("U", "xA yA"), "d": ("D", "xD"), "e": ("D", "xA zI"), "f": ("P", "xA yA zI"), "g": ("D", "zI")}
+    rows = [("DB", "S", "T", "S", name, rule, [(c[0], i, c[1]) for i, c in enumerate(columns.split())]) for name, (rule, columns) in indexes.items()]
+    got = redundant_indexes(spark.createDataFrame(rows, "databasename string, tabschema string, tabname string, indschema string, indname string, "
+                                                  "uniquerule string, index_columns array<struct<colname:string,colseq:int,colorder:string>>"))
+    pairs = {"ac", "ae", "af", "ba", "bc", "be", "bf", "ef"}
+    assert {r.indname + r.covering_indname for r in got.collect()} == pairs

@@ -54,7 +54,8 @@ def test_snapshot_ingest_restart_and_copies(spark, sf_dir, landing, work):
     history, ck = f"{work}/history", f"{work}/checkpoint"
     snapshots.start_snapshot_ingest(stream_table(spark, landing, "stmt_snapshots", 1), history, ck).awaitTermination()
     # The rest lands, with a second delivery of the last rows already ingested.
-    _land(landing, "stmt_snapshots", [parts[2].slice(parts[2].num_rows - 40), *parts[3:]], start=3)
+    # The oldest of them lands last.
+    _land(landing, "stmt_snapshots", [parts[2].slice(parts[2].num_rows - 40), *reversed(parts[3:])], start=3)
     snapshots.start_snapshot_ingest(stream_table(spark, landing, "stmt_snapshots", 1), history, ck).awaitTermination()
     got = spark.read.parquet(history).groupBy("dt").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     assert_same_rows(got, duckdb_over(sf_dir), streams.STREAM_SNAPSHOT_INGEST_SQL)
@@ -81,8 +82,9 @@ def test_statement_deltas_late_and_restarted_counters(spark, landing, work):
         return {"ts": t0 + dt.timedelta(minutes=ts_min), "landed_at": t0 + dt.timedelta(minutes=landed_min),
                 "n": n}
 
-    # Made-up series for the test: a late row, a counter restart and a copy of an accepted row.
-    batches = [[row(0, 1, 10), row(10, 11, 25)], [row(5, 12, 99), row(20, 21, 3)], [row(20, 21, 3), row(30, 31, 8)]]
+    # Made-up series for the test: late rows, a batch of nothing else, a counter restart and copies of all kinds of rows.
+    batches = [[row(0, 1, 10), row(10, 11, 25)], [row(6, 12, 99)], [row(5, 12, 99), row(20, 21, 3)], [row(20, 21, 3), row(30, 31, 8)],
+               [row(0, 1, 10), row(5, 12, 99)]]
     template = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "stmt_snapshots.parquet"))
     tables = []
     for b in batches:
@@ -108,7 +110,7 @@ def test_statement_deltas_late_and_restarted_counters(spark, landing, work):
     snapshots.start_statement_deltas(stream_table(spark, landing, "stmt_snapshots", 1), out, ck).awaitTermination()
     got = sorted((r.ts.minute, r.late, r.num_executions)
                  for r in spark.read.schema(snapshots.DELTA_OUTPUT).parquet(out).collect())
-    assert got == [(0, False, None), (5, True, None), (10, False, 15), (20, False, 3), (30, False, 5)]
+    assert got == [(0, False, None), (5, True, None), (6, True, None), (10, False, 15), (20, False, 3), (30, False, 5)]
 
 
 def test_audit_ingest_split_runs_redelivery_and_restart(spark, sf_dir, landing, work):
