@@ -39,16 +39,27 @@ def statement_usage(stmts: DataFrame, counters=KEY_RESOURCES) -> DataFrame:
 
     Dynamic statements only. Each member's series is differenced (a fall is a
     restart; the first snapshot counts in full) and the deltas are summed over
-    members and snapshots. ``stmt_text`` is the text at the statement's latest snapshot.
+    members and snapshots.
     """
-    dyn = (stmts.filter(F.col("section_type") == "D")
-           .select("hostname", "member", "executable_id", "ts", "stmt_text", *counters))
+    dyn = stmts.filter(F.col("section_type") == "D").select("hostname", "member", "executable_id", "ts", *counters)
     series = clustered_distinct(dyn, "stmt_snapshots")
     deltas = with_interval_deltas(series, ["hostname", "member", "executable_id"], counters,
                                   first_full=True, prev_col=None)
-    return (deltas.groupBy("hostname", "executable_id")
-            .agg(*[F.sum(wide(c)).alias(c) for c in counters],
-                 F.max_by("stmt_text", "ts").alias("stmt_text")))
+    return deltas.groupBy("hostname", "executable_id").agg(*[F.sum(wide(c)).alias(c) for c in counters])
+
+
+def with_latest_text(ranked: DataFrame, stmts: DataFrame) -> DataFrame:
+    """Add ``stmt_text``, the text at each statement's latest snapshot as a dynamic statement.
+
+    Only the texts of the few statements in ``ranked`` are aggregated.
+    """
+    keys = ranked.select(F.col("hostname").alias("_host"), F.col("executable_id").alias("_id"))
+    same = F.col("hostname").eqNullSafe(F.col("_host")) & F.col("executable_id").eqNullSafe(F.col("_id"))
+    texts = (stmts.filter(F.col("section_type") == "D").select("hostname", "executable_id", "ts", "stmt_text")
+             .join(keys, same, "left_semi")
+             .groupBy(F.col("hostname").alias("_host"), F.col("executable_id").alias("_id"))
+             .agg(F.max_by("stmt_text", "ts").alias("stmt_text")))
+    return ranked.join(texts, same).drop("_host", "_id")
 
 
 def key_resource_consumers(stmts: DataFrame, threshold: float = 10.0, k: int = 20,
@@ -60,15 +71,14 @@ def key_resource_consumers(stmts: DataFrame, threshold: float = 10.0, k: int = 2
     share exceeds it. The kept statements of a host are ranked by rows read.
     """
     usage = statement_usage(stmts)
-    # Host totals as a window: the ranking below partitions by host too, so the
-    # statements of a host are shuffled once and never joined back to their totals.
-    host = Window.partitionBy("hostname")
+    # Totals are partial sums joined back: a window would gather all statements of a host in one task.
+    totals = usage.groupBy(F.col("hostname").alias("_host")).agg(*[F.sum(c).alias(f"tot_{c}") for c in KEY_RESOURCES])
     names = {"rows_read": "pct_rows_read", "total_cpu_time": "pct_cpu_time",
              "stmt_exec_time": "pct_exec_time", "total_section_sort_time": "pct_sort_time",
              "num_executions": "pct_tot_exec"}
-    joined = usage.withColumns({f"tot_{c}": F.sum(c).over(host) for c in KEY_RESOURCES})
+    joined = usage.join(totals, F.col("hostname").eqNullSafe(F.col("_host")))
     shares = joined.select(
-        "hostname", "executable_id", "stmt_text", *KEY_RESOURCES,
+        "hostname", "executable_id", *KEY_RESOURCES,
         *[trunc_div(F.col(c) * 100, F.col(f"tot_{c}"), 2, 5).alias(names[c]) for c in KEY_RESOURCES])
     keep = None
     for c in KEY_RESOURCES:
@@ -77,7 +87,7 @@ def key_resource_consumers(stmts: DataFrame, threshold: float = 10.0, k: int = 2
     kept = shares.filter(F.coalesce(keep, F.lit(False)))
     ranked = top_k(kept, ["hostname"],
                    [F.col("rows_read").desc(), F.col("executable_id").asc()], k)
-    return ranked.select(
+    return with_latest_text(ranked, stmts).select(
         "hostname", "executable_id",
         F.col("rows_read").cast("bigint").alias("rows_read"),
         *[names[c] for c in KEY_RESOURCES],
@@ -384,9 +394,9 @@ def time_breakdown(stmts: DataFrame, metrics=TIME_METRICS) -> DataFrame:
     one row per time metric with its parent, time, count and member, largest first.
     """
     cols = sorted({m for m, _, _ in metrics} | {c for _, _, c in metrics if c})
-    base = _snapshot_statements(stmts, cols)
-    latest = F.max("ts").over(Window.partitionBy("hostname"))
-    at_latest = base.withColumn("_latest", latest).filter(F.col("ts") == F.col("_latest")).drop("_latest")
+    latest = stmts.groupBy(F.col("hostname").alias("_host")).agg(F.max("ts").alias("_latest"))
+    newest = F.col("hostname").eqNullSafe(F.col("_host")) & (F.col("ts") == F.col("_latest"))
+    at_latest = _snapshot_statements(stmts.join(latest, newest, "left_semi"), cols)
     top = top_k(at_latest, ["hostname"], [F.col("stmt_exec_time").desc_nulls_last(), *_ties()], 1, "pick")
     rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(p).cast("string").alias("parent_metric"),
                               F.col(m).cast("bigint").alias("time_value"),

@@ -8,6 +8,7 @@ again for a run replaces that run's rows instead of adding to them.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import date, datetime, timedelta
 
@@ -20,6 +21,8 @@ from fleetscope.session import run_folder
 from fleetscope.sources import storage
 from fleetscope.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 RUN_KEY = ops.RUN_KEY
 FILE_KEY = ops.FILE_KEY
 #: Phases of an audit run, in order.
@@ -71,10 +74,27 @@ def _parsed(spark, data_dir):
     return lines, book, ops.landed_records(lines, book)
 
 
+def land_categories(landed: DataFrame, book: ops.RuleBook, root: str) -> DataFrame:
+    """Write ``landed`` records to the landing table of their category and refresh the tables' statistics.
+
+    The tables are the folders ``landing/landing_table=<name>`` of ``root``; ``statistics`` holds the rows, runs
+    and newest run of each. Returns the records as read back.
+    """
+    spark = landed.sparkSession
+    out = landed.withColumn("landing_table", _category_attr(book, "dsi_tabnaam"))
+    (out.hint("rebalance", "landing_table").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing_table").parquet(f"{root}/landing"))
+    tables = spark.read.schema(out.schema).parquet(f"{root}/landing")
+    (tables.groupBy("landing_table", *RUN_KEY).agg(F.count(F.lit(1)).alias("records")).groupBy("landing_table")
+     .agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("runs"), F.max("audit_runtime").alias("newest_run"))
+     .write.mode("overwrite").parquet(f"{root}/statistics"))
+    return tables
+
+
 def audit_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and category: the landing table, load mode and records landed."""
+    """Land the records of every run by category; per run and category: landing table, load mode and records."""
     _, book, parsed = _parsed(spark, data_dir)
-    landed = parsed.filter(~F.col("quarantined"))
+    landed = land_categories(parsed.filter(~F.col("quarantined")).drop("fields"), book, run_folder(spark, "audit-load"))
     counts = landed.groupBy(*RUN_KEY, "rubriekid").agg(F.count(F.lit(1)).alias("records"))
     return counts.select(*RUN_KEY, _category_attr(book, "dsi_tabnaam").alias("landing_table"),
                          F.when(_category_attr(book, "contains_lobs") == 1, "upsert").otherwise("append")
@@ -91,13 +111,23 @@ def _category_attr(book: ops.RuleBook, attr: str) -> F.Column:
 
 
 def audit_row_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and row rule, the landed records the rule removes (first matching rule only)."""
+    """Per run and row rule, the landed records the rule removes (first matching rule only).
+
+    Logs a message for each rule that removed any.
+    """
     _, book, parsed = _parsed(spark, data_dir)
     judged = ops.apply_row_rules(parsed.filter(~F.col("quarantined")), book)
     counts = (judged.filter(F.col("rule_index").isNotNull())
               .groupBy(*RUN_KEY, "rule_index").agg(F.count(F.lit(1)).alias("removed")))
     ids = counts.select(*RUN_KEY, ops.rule_ids(book).alias("r"), "removed")
-    return ids.select(*RUN_KEY, "r.rubriekid", "r.filtersubid", F.col("removed").cast("bigint").alias("removed"))
+    report = ids.select(*RUN_KEY, "r.rubriekid", "r.filtersubid", F.col("removed").cast("bigint").alias("removed"))
+    path = f"{run_folder(spark, 'audit-row-rules')}/removed"
+    report.write.parquet(path)
+    report = spark.read.schema(report.schema).parquet(path)
+    for rule in report.groupBy("rubriekid", "filtersubid").agg(F.sum("removed").alias("removed")).sort(
+            "rubriekid", "filtersubid").collect():  # one row per rule of the rule book
+        log.info("row rule %s of category %s removed %s records", rule["filtersubid"], rule["rubriekid"], rule["removed"])
+    return report
 
 
 def audit_stage_records(spark: SparkSession, data_dir: str, mappings: dict | None = None) -> DataFrame:
@@ -123,9 +153,17 @@ def audit_stage_records(spark: SparkSession, data_dir: str, mappings: dict | Non
 
 
 def audit_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row accounting per run and file with a balance check."""
+    """Row accounting per run and file with a balance check, appended to a run log."""
     lines, book, parsed = _parsed(spark, data_dir)
-    return ops.file_ledger(lines, parsed, book)
+    return append_to_run_log(ops.file_ledger(lines, parsed, book), f"{run_folder(spark, 'audit-ledger')}/run_log")
+
+
+def append_to_run_log(ledger: DataFrame, path: str) -> DataFrame:
+    """Append ``ledger`` to the run log at ``path`` as one entry; returns the entry's rows."""
+    entry = uuid.uuid4().hex
+    (ledger.withColumns({"entry": F.lit(entry), "logged_at": F.current_timestamp()})
+     .write.mode("append").partitionBy("entry").parquet(path))
+    return ledger.sparkSession.read.schema(ledger.schema).parquet(f"{path}/entry={entry}")
 
 
 WAREHOUSE_COLUMNS = ["server_name", "instance_name", "version", "audit_runtime", "category", "record_no",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 import pyarrow.parquet as pq
@@ -57,3 +58,35 @@ def test_activity_by_user_counts_warehouse_records(spark, odd_dir):
                  F.count_distinct("server_name").cast("bigint")))
     got = audit.audit_activity_by_user(spark, odd_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_records_land_in_the_table_of_their_category(spark, odd_dir, tmp_path):
+    _, book, parsed = audit._parsed(spark, odd_dir)
+    good = parsed.filter(~F.col("quarantined")).drop("fields")
+    audit.land_categories(good, book, str(tmp_path))
+    names = {c["rubriekid"]: c["dsi_tabnaam"] for c in book.categories}
+    want = {names[r[0]]: r[1] for r in good.groupBy("rubriekid").count().collect()}
+    assert want
+    for name, records in want.items():
+        assert spark.read.parquet(f"{tmp_path}/landing/landing_table={name}").count() == records
+    assert {r["landing_table"]: r["records"] for r in spark.read.parquet(f"{tmp_path}/statistics").collect()} == want
+
+
+def test_each_row_rule_with_hits_is_logged_once(spark, sf_dir, caplog):
+    with caplog.at_level(logging.INFO, logger=audit.log.name):
+        rows = audit.audit_row_filter_counts(spark, sf_dir).collect()
+    removed = {}
+    for r in rows:
+        removed[r.rubriekid, r.filtersubid] = removed.get((r.rubriekid, r.filtersubid), 0) + r.removed
+    assert removed
+    assert [r.getMessage() for r in caplog.records if r.name == audit.log.name] == [
+        f"row rule {rule} of category {category} removed {n} records" for (category, rule), n in sorted(removed.items())]
+
+
+def test_run_log_keeps_earlier_entries(spark, odd_dir, tmp_path):
+    lines, book, parsed = audit._parsed(spark, odd_dir)
+    ledger = audit.ops.file_ledger(lines, parsed, book)
+    first = audit.append_to_run_log(ledger, str(tmp_path / "log"))
+    audit.append_to_run_log(ledger.limit(1), str(tmp_path / "log"))
+    assert first.count() == ledger.count()
+    assert spark.read.parquet(str(tmp_path / "log")).count() == ledger.count() + 1
