@@ -21,6 +21,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether no node has two links down, or links both down and up."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1 AND down > 0").count() == 0
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """The smallest node (``component``) reachable from each ``node`` of ``links`` (a, b; longs).
 
@@ -30,14 +37,13 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     plans stay short. Links with a null end or from a node to itself are ignored.
     """
     spark = links.sparkSession
-    links = links.where("a != b").select(F.col("a").cast("long"), F.col("b").cast("long"))
-    state, step = None, 0
+    links = links.where("a != b").select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
+    step = 0
     while True:
         links.write.parquet(f"{folder}/links-{step}")
         links = spark.read.schema("a long, b long").parquet(f"{folder}/links-{step}")
-        reached = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if reached == state:
+        if _all_stars(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b").distinct())
-        state, step = reached, step + 1
+        step += 1
         links = _small_star(_large_star(links))
