@@ -68,10 +68,9 @@ def write_archive(pages: DataFrame, path: str, captured: str, min_payload: int =
     header = F.concat(F.concat_ws(CRLF, F.lit("WARC/1.1"), *lines), F.lit(CRLF * 2), http)
     shared.select(header.cast("binary").alias("header"), "sha256").write.parquet(f"{path}/records")
 
-    kept = firsts.withColumnRenamed("first", "page_id")
-    same = (page["sha256"] == kept["sha256"]) & page["page_id"].eqNullSafe(kept["page_id"])
-    (page.join(kept, same, "left_semi").dropDuplicates(["page_id", "sha256"])
-     .select("sha256", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads"))
+    # Copies are dropped before the shuffle already, so a payload that many pages share doesn't fill one task.
+    (page.select("sha256", "payload").dropDuplicates(["sha256"])
+     .write.option("compression", "zstd").parquet(f"{path}/payloads"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
