@@ -259,13 +259,18 @@ def assemble_records(lines: DataFrame, keep=("instance_version",)) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
     text = F.array_join(F.transform("_parts", lambda p: p.getField("text")), "\n")
     recs = grouped.select(*FILE_KEY, *extra, "record_start", "n_lines", text.alias("text"))
+    return with_fields(recs)
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the unquoted ``fields`` of each record's ``text``, and their ``field_count``."""
     tokens = F.regexp_extract_all(F.col("text"), F.lit(FIELD_TOKEN), 1)
     # The pattern finds one more, empty field behind a comma that ends a text inside an open quote.
     cut_off = F.endswith("text", F.lit(",")) & F.col("text").rlike(OUT_ENDS_IN)
     fields = F.transform(F.when(cut_off, F.slice(tokens, F.lit(1), F.size(tokens) - 1)).otherwise(tokens), _unquote)
-    return (recs.withColumn("fields", F.when(F.col("text") == "", F.array().cast("array<string>"))
-                            .otherwise(fields))
-                .withColumn("field_count", F.size("fields").cast("int")))
+    return (records.withColumn("fields", F.when(F.col("text") == "", F.array().cast("array<string>"))
+                               .otherwise(fields))
+                   .withColumn("field_count", F.size("fields").cast("int")))
 
 
 def _unquote(tok: Column) -> Column:

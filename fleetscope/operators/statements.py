@@ -406,3 +406,22 @@ def time_breakdown(stmts: DataFrame, metrics=TIME_METRICS) -> DataFrame:
         "hostname", "ts", "member", "executable_id", "r.*")
     w = Window.partitionBy("hostname").orderBy(F.col("time_value").desc_nulls_last(), F.col("metric").asc())
     return long.withColumn("rnk", F.row_number().over(w).cast("int"))
+
+
+def statement_regressions(stmts: DataFrame, factor: int = 2) -> DataFrame:
+    """Statements whose mean execution time is at least ``factor`` times that of the week before.
+
+    Executions and times come from the deltas between snapshots and count for the week of the later one. One shuffle
+    by host and statement serves de-duplication, deltas and weekly sums.
+    """
+    key, counters = ["hostname", "executable_id"], ["num_executions", "stmt_exec_time"]
+    series = clustered_distinct(stmts, "stmt_snapshots", key, [*key, "member", "ts", *counters])
+    deltas = with_interval_deltas(series, [*key, "member"], counters)
+    weeks = deltas.groupBy(*key, F.date_trunc("WEEK", "ts").cast("date").alias("week")).agg(
+        F.sum("num_executions").alias("executions"), F.sum("stmt_exec_time").alias("time")).where("executions > 0")
+    before = Window.partitionBy(*key).orderBy("week")
+    pairs = weeks.select("*", *[F.lag(c).over(before).alias(f"prev_{c}") for c in ("week", "executions", "time")])
+    slower = wide("time") * wide("prev_executions") >= wide("prev_time") * wide("executions") * factor
+    return pairs.where((F.date_add("prev_week", 7) == F.col("week")) & (F.col("prev_time") > 0) & slower).select(
+        *key, "week", "executions", (F.col("time") / F.col("executions")).alias("mean_ms"),
+        (F.col("prev_time") / F.col("prev_executions")).alias("prev_mean_ms"))

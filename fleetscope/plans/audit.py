@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import audit as ops
 from fleetscope.operators.history import upsert
+from fleetscope.operators.side_files import resolve_values
 from fleetscope.session import run_folder
 from fleetscope.sources import storage
 from fleetscope.sources.tables import read_table
@@ -284,6 +285,18 @@ def purge_old_audit_lines(spark: SparkSession, data_dir: str, as_of: str = PURGE
     return (remaining.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("lines")))
 
 
+def resolve_lobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit records whose statement texts lie in side files, with the texts put back.
+
+    ``value_state`` tells records whose side file is missing or too short from those without a text.
+    """
+    entries = read_table(spark, data_dir, "log_entries")
+    records = entries.where("kind = 'audit'").select(
+        "entry_id", "hostname", "instance_name", "audit_runtime", "file_name", "line_no", F.coalesce(ops.strip_cr("line"), F.lit("")).alias("text"))
+    parsed = ops.parsed_records(ops.with_fields(records)).drop("text", "fields", "field_count")
+    return resolve_values(parsed, "stmt_text", entries.where("kind = 'lob_file'"))
+
+
 # DuckDB SQL stating what each report returns, over the input tables as views.
 
 AUDIT_RUN_STATUS_SQL = """

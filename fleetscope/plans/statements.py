@@ -117,6 +117,11 @@ def time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.time_breakdown(_stmts(spark, data_dir))
 
 
+def statement_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements that take at least twice as long per execution as in the week before."""
+    return ops.statement_regressions(_stmts(spark, data_dir))
+
+
 # DuckDB SQL stating what each report returns, over the input tables as views.
 # ``(x * 10^s) // d`` then ``* 10^-s`` is exact truncation to ``s`` decimals.
 
@@ -340,3 +345,18 @@ SELECT hostname, ts, row_number() OVER (PARTITION BY hostname, ts
 FROM (SELECT DISTINCT * FROM stmt_snapshots WHERE starts_with(stmt_type_id, 'DML, Select'))
 QUALIFY rnk <= 2
 """
+
+STATEMENT_REGRESSIONS_SQL = """
+WITH s AS (
+  SELECT DISTINCT hostname, member, executable_id, ts, num_executions AS n, stmt_exec_time AS t FROM stmt_snapshots),
+p AS (
+  SELECT *, lag(ts) OVER w AS pts, lag(n) OVER w AS pn, lag(t) OVER w AS pt FROM s
+  WINDOW w AS (PARTITION BY hostname, member, executable_id ORDER BY ts)),
+k AS (
+  SELECT hostname, executable_id, date_trunc('week', ts)::DATE AS week, sum(CASE WHEN n < pn THEN n ELSE n - pn END) AS n,
+    sum(CASE WHEN t < pt THEN t ELSE t - pt END) AS t
+  FROM p WHERE pts IS NOT NULL GROUP BY ALL)
+SELECT k.hostname, k.executable_id, k.week, k.n::BIGINT AS executions, k.t / k.n AS mean_ms, b.t / b.n AS prev_mean_ms
+FROM k JOIN k b ON b.hostname = k.hostname AND b.executable_id = k.executable_id AND b.week + 7 = k.week
+WHERE k.n > 0 AND b.n > 0 AND b.t > 0 AND k.t * b.n >= 2 * b.t * k.n
+"""
