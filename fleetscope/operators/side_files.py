@@ -18,7 +18,8 @@ def resolve_values(records: DataFrame, column: str, files: DataFrame, key: str =
     """``records`` with the locators in ``column`` replaced by the texts they point to.
 
     ``value_state`` says what became of each: ``plain`` (no locator, kept as it is), ``null``, ``resolved`` or
-    ``missing`` (no such file, or past its end; the value is null). ``key`` names a record.
+    ``missing`` (no such file, or past its end; the value is null). Files and records of an unknown run don't match.
+    ``key`` names a record.
     """
     part = [F.regexp_extract(column, LOCATOR, i) for i in (1, 2, 3)]
     located = records.withColumns({"_file": part[0], "_start": part[1].try_cast("bigint"), "_length": part[2].try_cast("bigint")})

@@ -23,7 +23,7 @@ def _table(folder: str, name: str, kind: str) -> pd.DataFrame:
 def test_side_file_values_are_put_back(spark, data_root, folder):
     folder = os.path.join(data_root, folder)
     files = {(f.hostname, f.instance_name, f.audit_runtime, f.file_name): f.content
-             for f in _table(folder, "log_entries", "lob_file").itertuples()}
+             for f in _table(folder, "log_entries", "lob_file").dropna(subset=["instance_name", "audit_runtime"]).itertuples()}
     expected = {}
     for r in _table(folder, "log_entries", "audit").itertuples():
         fields = next(csv.reader([(r.line or "").rstrip("\r")]), [])
