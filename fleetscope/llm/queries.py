@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import chat, decontamination, packing, quality, repeats, sharding, simhash, token_files, tokens, unigram, warc
+from fleetscope.llm import (chat, decontamination, infill, language, merkle, packing, quality, repeats, sharding, simhash, token_files, tokens,
+                            unigram, warc)
 from fleetscope.session import run_folder
 from fleetscope.sources.tables import read_table
 
@@ -96,3 +97,32 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, "doc_id", [1.0] * SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         sharding.rendezvous(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example and back, with checksums of both."""
+    made = infill.restore(infill.infill_examples(read_table(spark, data_dir, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2("text", 256).alias("restored_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and which documents no longer prove true after a third had its capitals lowered."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = merkle.row_digest(*[F.col(c) for c in [*fields, "text"]])
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(changed, merkle.row_digest(*[F.col(c) for c in fields], lowered)).alias("changed"))
+    proved = merkle.build(leaves, run_folder(spark, "manifest"), group="lang", order="doc_id", digest="leaf").select(
+        "row.*", "subroot", "root", F.sha2(merkle.proof(F.col("path")), 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("row.changed", "row.leaf"), F.col("path")).alias("folded_root"))
+    return proved.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by filters that a quarter of the documents had no part in."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents")
+    return language.identify(docs, language.learn(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
