@@ -42,7 +42,10 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         later = np.full_like(widest, 255)
         later[:, :BLOCK_IDS - (count - reach)] = widest[:, count - reach:]
         widest, reach = np.maximum(widest, later), count
-        selector[widest <= PAYLOAD_BITS // count] = k
+        fits = widest <= PAYLOAD_BITS // count
+        if not fits.any():  # nor will longer runs in fewer bits
+            break
+        selector[fits] = k
     # Every block is walked from its start, one word of each block at a time.
     selector, steps = selector.reshape(-1), np.array(COUNTS)
     at = np.arange(blocks) * BLOCK_IDS

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
+import os
 import re
 import zlib
 from collections import Counter
@@ -121,7 +123,26 @@ def test_word_encoder_equals_library(parts):
     text = " ".join(parts)
     encoder = tokens.encoder(tokens.read_vocabulary())
     want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+    assert encoder.by_word and np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+
+
+def vocabularies():
+    """Every vocabulary file at hand, and one of them with another normaliser and with another split pattern."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = {name: tokens.read_vocabulary(name=name) for name in sorted(os.listdir(folder)) if name.endswith(".json")}
+    spec = json.loads(tokens.read_vocabulary())
+    found["case kept"] = json.dumps(spec | {"normalizer": None})
+    found["numbers whole"] = json.dumps(spec).replace("[\\\\p{N}]|", "[\\\\p{N}]+|")
+    return found
+
+
+@pytest.mark.parametrize("name, vocabulary", vocabularies().items(), ids=lambda x: x if len(x) < 50 else "")
+def test_ids_under_any_vocabulary(monkeypatch, name, vocabulary):
+    monkeypatch.setattr(tokens, "PART_CHARS", 7)
+    texts = [t for t in ODD_TEXTS if len(t or "") < 1000] + ["It's 1234 O'Clock\n\tnow,  we'll <|endoftext|>see  "]
+    for text in texts:
+        got = tokens.TextEncoder(vocabulary).encode(text)
+        assert np.frombuffer(got, "<u4").tolist() == encode_plainly(vocabulary, text, 0)[:-1], (name, text)
 
 
 def encode_plainly(vocabulary, text, end_id):
