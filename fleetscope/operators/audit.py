@@ -351,18 +351,22 @@ def warehouse_records(parsed: DataFrame, book: RuleBook) -> DataFrame:
     """
     landed = parsed.filter(~F.col("quarantined"))
     kept = apply_row_rules(landed, book).filter(F.col("rule_index").isNull())
-    numbered = number_within(kept, FILE_KEY, "record_start", "_no")
-    no = F.when(F.col("rubrieknaam").isin(list(NUMBERED_CATEGORIES)), F.col("_no"))
-    return numbered.select(
-        "server_name", "instance_name", version_of().alias("version"), "audit_runtime",
-        F.col("rubrieknaam").alias("category"), no.cast("bigint").alias("record_no"),
-        "file_name", "record_start", *RECORD_FIELDS)
+    return numbered_records(kept.withColumns({"version": version_of(), "category": F.col("rubrieknaam")}))
+
+
+def numbered_records(kept: DataFrame) -> DataFrame:
+    """Warehouse rows of records that passed all rules; only numbered categories are sorted."""
+    numbered = F.coalesce(F.col("category").isin(list(NUMBERED_CATEGORIES)), F.lit(False))
+    columns = ["server_name", "instance_name", "version", "audit_runtime", "category", "record_no",
+               "file_name", "record_start", *RECORD_FIELDS]
+    others = kept.filter(~numbered).withColumn("record_no", F.lit(None).cast("bigint"))
+    return number_within(kept.filter(numbered), FILE_KEY, "record_start", "record_no").select(*columns).union(others.select(*columns))
 
 
 def file_ledger(lines: DataFrame, parsed: DataFrame, book: RuleBook) -> DataFrame:
     """Row accounting per file: lines read and pruned, rule hits, records by outcome.
 
-    ``lines`` are raw lines, or the output of ``categorised_lines``.
+    ``lines`` are raw lines, or the output of ``categorised_lines``; ``parsed`` may have its ``rule_index`` already.
 
     ``balanced`` checks parsed = quarantined + filtered + promoted.
     """
@@ -371,7 +375,7 @@ def file_ledger(lines: DataFrame, parsed: DataFrame, book: RuleBook) -> DataFram
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if("pruned").alias("lines_pruned"),
         F.sum("rule_hits").alias("rule_hits"))
-    judged = apply_row_rules(parsed, book)
+    judged = parsed if "rule_index" in parsed.columns else apply_row_rules(parsed, book)
     rec_stats = judged.groupBy(*FILE_KEY).agg(
         F.count(F.lit(1)).alias("records_parsed"),
         F.count_if(F.col("quarantined")).alias("records_quarantined"),

@@ -1,9 +1,9 @@
 """Audit jobs: pruning counts, record parsing, loading, row rules, promotion and run accounting.
 
-Jobs take ``(spark, data_dir)``. Jobs that land, stage or promote records write their
-tables under a fresh run folder of the session's shared checkpoint folder, partitioned
-by run, and overwrite only the partitions of the runs they process, so running a job
-again for a run replaces that run's rows instead of adding to them.
+Jobs take ``(spark, data_dir)``. Jobs that land, stage or promote records keep their tables as
+batches (``sources.batches``) under a fresh run folder of the session's shared checkpoint folder. A file that
+is processed again has its rows of the newest batch only, so running a job again for a run replaces that
+run's rows instead of adding to them.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import audit as ops
-from fleetscope.operators.history import upsert
 from fleetscope.operators.side_files import resolve_values
 from fleetscope.session import run_folder
 from fleetscope.sources import storage
+from fleetscope.sources.batches import BatchStore, newest
 from fleetscope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -75,27 +75,48 @@ def _parsed(spark, data_dir):
     return lines, book, ops.landed_records(lines, book)
 
 
-def land_categories(landed: DataFrame, book: ops.RuleBook, root: str) -> DataFrame:
-    """Write ``landed`` records to the landing table of their category and refresh the tables' statistics.
+#: The landing table of records that can't be parsed.
+QUARANTINE = "QUARANTINE"
+#: What a record is merged by in the landing tables of categories with large objects.
+RECORD_KEY = [*FILE_KEY, "record_start"]
+
+
+def load_categories(store: BatchStore, landed: DataFrame, book: ops.RuleBook) -> DataFrame:
+    """Add ``landed`` records to the landing table of their category and refresh the tables' statistics.
+
+    Earlier loads stay. In categories with large objects a record replaces an earlier one with its key (file and first
+    line). The others append whole files; a file that is loaded again takes the place of its earlier rows. Returns the records of this
+    load as read back; ``landing_records`` returns those of all loads.
+    """
+    batch = store.begin()
+    loaded = store.write(batch, "landing", landed.withColumn("landing_table", _category_attr(book, "dsi_tabnaam")), by=["landing_table"])
+    tables = landing_records(store, book, loaded.schema, [*store.batches(), batch])
+    per_run = tables.groupBy("landing_table", *RUN_KEY).agg(F.count(F.lit(1)).alias("records"))
+    store.write(batch, "statistics", per_run.groupBy("landing_table").agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("runs"), F.max("audit_runtime").alias("newest_run")))
+    store.commit(batch)
+    return loaded
+
+
+def landing_records(store: BatchStore, book: ops.RuleBook, schema=None, batches: list[str] | None = None) -> DataFrame:
+    """The records in all landing tables (column ``landing_table``) after every load so far.
 
-    The tables are the folders ``landing/landing_table=<name>`` of ``root``; ``statistics`` holds the rows, runs
-    and newest run of each. Returns the records as read back.
+    Where ``run_audit_etl`` fills the same store, its calls replace whatever was landed of their files before.
     """
-    spark = landed.sparkSession
-    out = landed.withColumn("landing_table", _category_attr(book, "dsi_tabnaam"))
-    (out.hint("rebalance", "landing_table").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing_table").parquet(f"{root}/landing"))
-    tables = spark.read.schema(out.schema).parquet(f"{root}/landing")
-    (tables.groupBy("landing_table", *RUN_KEY).agg(F.count(F.lit(1)).alias("records")).groupBy("landing_table")
-     .agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("runs"), F.max("audit_runtime").alias("newest_run"))
-     .write.mode("overwrite").parquet(f"{root}/statistics"))
-    return tables
+    merged = [c["dsi_tabnaam"] for c in book.categories if c["contains_lobs"] == 1]
+    rows = store.read("landing", schema, batches).where(F.col("landing_table") != QUARANTINE)
+    if storage.child_folders(store.spark, f"{store.root}/files"):
+        replaced = store.read("files", batches=batches).groupBy(*FILE_KEY).agg(F.max("batch").alias("since"))
+        rows = rows.join(replaced, FILE_KEY, "left").where(F.coalesce(F.col("batch") >= F.col("since"), F.lit(True))).drop("since")
+    rows = rows.withColumn("entry", F.when(F.col("landing_table").isin(merged), F.col("record_start")))
+    return newest(rows, [*FILE_KEY, "entry"]).drop("entry", "batch")
 
 
 def audit_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records of every run by category; per run and category: landing table, load mode and records."""
     _, book, parsed = _parsed(spark, data_dir)
-    landed = land_categories(parsed.filter(~F.col("quarantined")).drop("fields"), book, run_folder(spark, "audit-load"))
+    store = BatchStore(spark, run_folder(spark, "audit-load"))
+    landed = load_categories(store, parsed.filter(~F.col("quarantined")).drop("fields"), book)
     counts = landed.groupBy(*RUN_KEY, "rubriekid").agg(F.count(F.lit(1)).alias("records"))
     return counts.select(*RUN_KEY, _category_attr(book, "dsi_tabnaam").alias("landing_table"),
                          F.when(_category_attr(book, "contains_lobs") == 1, "upsert").otherwise("append")
@@ -136,19 +157,16 @@ def audit_stage_records(spark: SparkSession, data_dir: str, mappings: dict | Non
 
     Landing records that pass the active row rules are projected by their category's
     stored staging query (``mappings`` overrides it per category and table version)
-    and written to the staging table, partitioned by run; the staged runs' landing
-    partitions are then cleared, as the move deletes what it moved.
+    and written to the staging table; the staged records are then cleared from landing, as the move deletes what it moved.
     """
     _, book, parsed = _parsed(spark, data_dir)
-    root = run_folder(spark, "audit-stage")
-    landing_schema = _write_runs(parsed.drop("fields"), f"{root}/landing")
-    landing = _read_runs(spark, f"{root}/landing", landing_schema)
+    store = BatchStore(spark, run_folder(spark, "audit-stage"))
+    batch = store.begin()
+    landing = store.write(batch, "landing", parsed.drop("fields"))
     judged = ops.apply_row_rules(landing.filter(~F.col("quarantined")), book)
-    staged = ops.stage_records(judged.filter(F.col("rule_index").isNull()), book, mappings)
-    staging_schema = _write_runs(staged, f"{root}/staging")
-    storage.remove_owned_many(spark, [f"{root}/landing/{folder}"
-                                      for folder in run_partition_folders(landing.select(*RUN_KEY).distinct())], root)
-    staging = _read_runs(spark, f"{root}/staging", staging_schema)
+    staging = store.write(batch, "staging", ops.stage_records(judged.filter(F.col("rule_index").isNull()), book, mappings))
+    store.remove(batch, "landing")
+    store.commit(batch)
     return (staging.groupBy(*RUN_KEY, "category", "staging_table", "version")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
@@ -335,126 +353,68 @@ FROM h JOIN t USING (server_name, instance_name, audit_runtime, file_name)
 """
 
 
-QUARANTINE = "QUARANTINE"
-#: The partition column of job tables: one folder per run, ``server~instance~runtime``.
-RUN_PARTITION = "p_run"
-
-
-def run_partition() -> F.Column:
-    return F.concat_ws("~", "server_name", "instance_name", _run_id()).alias(RUN_PARTITION)
-
-
-def _write_runs(df: DataFrame, path: str):
-    """Write ``df`` partitioned by run, replacing only the runs it holds; returns the schema.
-
-    Rows are clustered by run with a rebalance: a small run is written as one file and
-    adaptive execution splits a run holding a large share of the rows over several tasks.
-    """
-    out = df.select("*", run_partition())
-    (out.hint("rebalance", RUN_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_PARTITION).parquet(path))
-    return out.schema
-
-
-def _read_runs(spark: SparkSession, path: str, schema, folders: list[str] | None = None) -> DataFrame:
-    """Read a run-partitioned job table with its known schema (empty tables read as empty).
-
-    With ``folders`` (partition folders ``p_run=...``) only those runs are listed and
-    read, so processing a few runs never lists the table's whole history.
-    """
-    if folders is None:
-        return spark.read.schema(schema).parquet(path).drop(RUN_PARTITION)
-    present = set(storage.child_folders(spark, path))
-    paths = [f"{path}/{f}" for f in folders if f in present]
-    if not paths:
-        return spark.createDataFrame([], schema).drop(RUN_PARTITION)
-    return spark.read.schema(schema).option("basePath", path).parquet(*paths).drop(RUN_PARTITION)
-
-
-def run_partition_folders(runs: DataFrame) -> list[str]:
-    """Partition folders ``p_run=...`` of the runs in ``runs`` (a small list of run keys)."""
-    return [f"{RUN_PARTITION}={r[0]}" for r in runs.select(run_partition()).distinct().collect()]
+def current_rows(store: BatchStore, table: str) -> DataFrame:
+    """An ETL table with each file's rows from the last call that processed it."""
+    if len(store.batches()) == 1:
+        return store.read(table).drop("batch")
+    return newest(store.read(table), FILE_KEY, store.read("files")).drop("batch")
 
 
-def remove_runs(spark: SparkSession, root: str, runs: DataFrame) -> None:
-    """Remove the lines, landing and warehouse rows of ``runs`` (folders this job wrote)."""
-    folders = run_partition_folders(runs)
-    storage.remove_owned_many(spark, [f"{root}/{table}/{folder}" for folder in folders
-                                      for table in ("lines", "landing", "warehouse")], root)
+def phase_log(store: BatchStore) -> DataFrame:
+    """When each run last finished each phase: host, instance, auditrun_ts, phase, logged_at. Calls that failed count too."""
+    calls = [folder.removeprefix("batch=") for folder in storage.child_folders(store.spark, f"{store.root}/phases")]
+    runs = store.read("files", batches=calls).select(*RUN_KEY, "batch").distinct()
+    return (runs.join(store.read("phases", batches=calls), "batch")
+            .groupBy(F.col("server_name").alias("host"), F.col("instance_name").alias("instance"), F.col("audit_runtime").alias("auditrun_ts"), "phase")
+            .agg(F.max("logged_at").alias("logged_at")))
 
 
-def run_audit_etl(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, root: str,
-                  runs: DataFrame | None = None) -> DataFrame:
-    """Process audit runs end to end under ``root``; returns the warehouse table.
+def run_audit_etl(store: BatchStore, lines: DataFrame, book: ops.RuleBook, whole_runs: bool = True) -> DataFrame:
+    """Process the audit files of ``lines`` end to end; returns the warehouse table.
 
-    0. keep each file's lines once, categorised and flagged by the line rules, in a
-       run-partitioned lines table that parsing and the ledger both read;
-    1. land: parse pruned lines once; records go to their category's landing table
-       (column ``table``), unparsable ones to the quarantine table;
-    2. stage: apply the active row rules to the runs' landed records;
-    3. promote: number the staged records, write them to the warehouse and clear the
-       call's staging folder;
-    4. account: keep one ledger entry per file in ``ledger``.
+    0. keep each file's lines once, categorised and flagged by the line rules, for parsing and the ledger;
+    1. land: parse pruned lines once; records go to their category's landing table, unparsable ones to
+       ``QUARANTINE``, each with the first active row rule that it meets;
+    2. stage the records that meet none;
+    3. promote: number the staged records, write them to the warehouse and clear the staging table;
+    4. account: one row per file in ``ledger``.
 
-    Each phase is logged in ``phases`` as it finishes, once per run. Both logs are versioned tables.
-
-    Every table is partitioned by run and written with dynamic partition overwrite,
-    so processing a run again replaces its rows; other runs are untouched.
+    Each phase is logged as it finishes. The call's rows count from its end on, in place of earlier rows of the same files. With
+    ``whole_runs`` they replace the files' runs, so an earlier file that ``lines`` lacks has no rows any more.
     """
-    if runs is not None:
-        lines = lines.join(runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
-    run_keys = lines.select(*RUN_KEY).distinct()
-    run_folders = run_partition_folders(run_keys)
+    spark, batch = store.spark, store.begin()
 
     def finished(phase: str) -> None:
-        """Log a phase of the runs; a run processed again has its newest time."""
-        rows = run_keys.select(
-            F.col("server_name").alias("host"), F.col("instance_name").alias("instance"),
-            F.col("audit_runtime").alias("auditrun_ts"), F.lit(phase).alias("phase"), F.current_timestamp().alias("logged_at"))
-        upsert(spark, f"{root}/phases", rows, ["host", "instance", "auditrun_ts", "phase"], ["logged_at"])
-
-    lines_schema = _write_runs(ops.categorised_lines(lines, book), f"{root}/lines")
-    files = _read_runs(spark, f"{root}/lines", lines_schema, run_folders)
+        row = spark.range(1).select(F.lit(phase).alias("phase"), F.current_timestamp().alias("logged_at"))
+        row.coalesce(1).write.mode("append").parquet(store.folder("phases", batch))
+
+    kept = store.write(batch, "lines", ops.categorised_lines(lines, book))
+    files = kept.select(*FILE_KEY).distinct()
+    if whole_runs and store.batches():
+        earlier = store.read("files", files.schema).select(*FILE_KEY).join(files.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+        files = files.union(earlier).distinct()
+    store.write(batch, "files", files)
     finished("process_audit_data")
-    parsed = ops.records_of(files.filter(~F.col("pruned"))).drop("fields")
-    table = F.when(F.col("quarantined"), F.lit(QUARANTINE)).otherwise(_category_attr(book, "dsi_tabnaam"))
-    landing_schema = _write_runs(parsed.withColumn("table", table), f"{root}/landing")
 
-    landing = _read_runs(spark, f"{root}/landing", landing_schema, run_folders)
+    parsed = ops.records_of(kept.filter(~F.col("pruned"))).drop("fields")
+    table = F.when(F.col("quarantined"), F.lit(QUARANTINE)).otherwise(_category_attr(book, "dsi_tabnaam"))
+    landing = store.write(batch, "landing", ops.apply_row_rules(parsed, book).withColumn("landing_table", table), by=["landing_table"])
     finished("load_extracted_data")
-    judged = ops.apply_row_rules(landing.filter(~F.col("quarantined")), book)
-    staged = (judged.filter(F.col("rule_index").isNull()).drop("rule_index")
-              .withColumn("table", _category_attr(book, "dso_tabnaam")))
-    # Staging lives for one call: its own folder, removed as a whole after promotion.
-    stage_root = f"{root}/staging/{uuid.uuid4().hex[:12]}"
-    staging_schema = _write_runs(staged, stage_root)
-
+    staging = store.write(batch, "staging", ops.stage_records(landing.filter(~F.col("quarantined") & F.col("rule_index").isNull()), book))
     finished("filter_staging_tabel")
-    staging = _read_runs(spark, stage_root, staging_schema)
-    numbered = ops.number_within(staging, FILE_KEY, "record_start", "_no")
-    no = F.when(F.col("rubrieknaam").isin(list(ops.NUMBERED_CATEGORIES)), F.col("_no"))
-    promoted = numbered.select(
-        "server_name", "instance_name", ops.version_of().alias("version"), "audit_runtime",
-        F.col("rubrieknaam").alias("category"), no.cast("bigint").alias("record_no"),
-        *ops.RECORD_FIELDS, _category_attr(book, "dwh_tabnaam").alias("table"))
-    warehouse_schema = _write_runs(promoted, f"{root}/warehouse")
-    # Runs of which nothing was promoted this time must not keep rows of an earlier call.
-    filled = set(storage.child_folders(spark, stage_root))
-    storage.remove_owned_many(spark, [f"{root}/warehouse/{run}" for run in run_folders if run not in filled], root)
-    storage.remove_owned(spark, stage_root, root)
+    store.write(batch, "warehouse", ops.numbered_records(staging))
+    store.remove(batch, "staging")
     finished("stage_audit_data")
-
-    ledger = ops.file_ledger(files, landing.withColumn("fields", F.lit(None)), book)
-    upsert(spark, f"{root}/ledger", ledger.withColumn("logged_at", F.current_timestamp()), FILE_KEY, ["logged_at"])
+    store.write(batch, "ledger", ops.file_ledger(kept, landing, book).withColumn("logged_at", F.current_timestamp()))
+    store.commit(batch)
     finished("ready")
-    return _read_runs(spark, f"{root}/warehouse", warehouse_schema)
+    return current_rows(store, "warehouse")
 
 
 def audit_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the audit ETL for every run and return the warehouse records."""
     lines, book = _inputs(spark, data_dir)
-    root = run_folder(spark, "audit-etl")
-    return run_audit_etl(spark, lines, book, root).select(*WAREHOUSE_COLUMNS)
+    return run_audit_etl(BatchStore(spark, run_folder(spark, "audit-etl")), lines, book).select(*WAREHOUSE_COLUMNS)
 
 
 def redelivered_runs(lines: DataFrame) -> DataFrame:
@@ -463,17 +423,15 @@ def redelivered_runs(lines: DataFrame) -> DataFrame:
             .filter(F.col("n") > 1).select(*RUN_KEY).distinct())
 
 
-def replay_runs(spark: SparkSession, lines: DataFrame, book: ops.RuleBook, root: str,
-                runs: DataFrame) -> DataFrame:
-    """Restart ``runs``: remove their lines, landing and warehouse rows, then reload them."""
-    remove_runs(spark, root, runs)
-    return run_audit_etl(spark, lines, book, root, runs=runs)
+def replay_runs(store: BatchStore, lines: DataFrame, book: ops.RuleBook, runs: DataFrame) -> DataFrame:
+    """Restart ``runs``: their rows in all tables give way to those of a new load; other runs are untouched."""
+    return run_audit_etl(store, lines.join(runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi"), book)
 
 
 def audit_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every run, restart the runs whose files arrived twice; warehouse rows per run."""
     lines, book = _inputs(spark, data_dir)
-    root = run_folder(spark, "audit-replay")
-    run_audit_etl(spark, lines, book, root)
-    warehouse = replay_runs(spark, lines, book, root, redelivered_runs(lines))
+    store = BatchStore(spark, run_folder(spark, "audit-replay"))
+    run_audit_etl(store, lines, book)
+    warehouse = replay_runs(store, lines, book, redelivered_runs(lines))
     return warehouse.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("records"))

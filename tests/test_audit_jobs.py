@@ -6,10 +6,13 @@ import logging
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.operators.audit import RECORD_FIELDS, RUN_KEY
+from fleetscope.operators import audit as ops
+from fleetscope.operators.audit import FILE_KEY, RECORD_FIELDS, RUN_KEY
 from fleetscope.plans import audit
+from fleetscope.sources.batches import BatchStore
 from tests.sequential_parser import split_records
 
 
@@ -60,16 +63,80 @@ def test_activity_by_user_counts_warehouse_records(spark, odd_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_records_land_in_the_table_of_their_category(spark, odd_dir, tmp_path):
+def _landed(store, book):
+    rows = audit.landing_records(store, book).select("landing_table", *audit.RECORD_KEY, "event", "stmt_text")
+    return sorted(map(str, rows.collect()))
+
+
+def test_landing_tables_keep_earlier_loads(spark, odd_dir, tmp_path):
     _, book, parsed = audit._parsed(spark, odd_dir)
-    good = parsed.filter(~F.col("quarantined")).drop("fields")
-    audit.land_categories(good, book, str(tmp_path))
+    good = parsed.filter(~F.col("quarantined")).drop("fields").cache()
+    early = F.pmod(F.xxhash64("audit_runtime"), F.lit(2)) == 0
+    once, twice = (BatchStore(spark, f"{tmp_path}/{name}") for name in ("once", "twice"))
+    audit.load_categories(once, good, book)
+    assert audit.load_categories(twice, good.filter(early), book).count() == len(_landed(twice, book)) > 0
+    for part in (~early, early, good.file_name == "execute.del"):  # the last two bring nothing new
+        audit.load_categories(twice, good.filter(part), book)
+    assert _landed(twice, book) == _landed(once, book)
     names = {c["rubriekid"]: c["dsi_tabnaam"] for c in book.categories}
     want = {names[r[0]]: r[1] for r in good.groupBy("rubriekid").count().collect()}
-    assert want
-    for name, records in want.items():
-        assert spark.read.parquet(f"{tmp_path}/landing/landing_table={name}").count() == records
-    assert {r["landing_table"]: r["records"] for r in spark.read.parquet(f"{tmp_path}/statistics").collect()} == want
+    told = twice.read("statistics", batches=twice.batches()[-1:]).collect()
+    assert {r["landing_table"]: r["records"] for r in told} == want
+
+
+def test_large_object_categories_merge_by_record_and_others_take_whole_files(spark, odd_dir, tmp_path):
+    _, book, parsed = audit._parsed(spark, odd_dir)
+    good = parsed.filter(~F.col("quarantined")).drop("fields").cache()
+    store, merged = BatchStore(spark, str(tmp_path)), {c["dsi_tabnaam"] for c in book.categories if c["contains_lobs"] == 1}
+    audit.load_categories(store, good, book)
+    before = audit.landing_records(store, book).groupBy("landing_table").count().collect()
+    # A made-up second load: the first record of every file, with another event.
+    first = good.join(good.groupBy(*FILE_KEY).agg(F.min("record_start").alias("record_start")), audit.RECORD_KEY, "left_semi")
+    audit.load_categories(store, first.withColumn("event", F.lit("CHANGED")), book)
+    after = {r.landing_table: r for r in audit.landing_records(store, book).groupBy("landing_table").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("event") == "CHANGED").alias("changed"), F.count_distinct(*FILE_KEY).alias("files")).collect()}
+    for table, n in before:
+        assert after[table].changed == after[table].files
+        assert after[table].n == (n if table in merged else after[table].files)
+
+
+def test_the_etl_replaces_what_was_landed_of_its_files(spark, odd_dir, tmp_path):
+    lines, book = audit._inputs(spark, odd_dir)
+    good = audit.ops.landed_records(lines, book).filter(~F.col("quarantined")).drop("fields")
+    store, want = BatchStore(spark, str(tmp_path)), BatchStore(spark, f"{tmp_path}/want")
+    audit.load_categories(store, good.withColumn("record_start", F.col("record_start") + 1_000_000), book)
+    audit.run_audit_etl(store, lines, book)
+    audit.load_categories(want, good, book)
+    assert _landed(store, book) == _landed(want, book)
+
+
+def test_a_load_that_fails_leaves_the_tables_as_they_were(spark, odd_dir, tmp_path, monkeypatch):
+    lines, book = audit._inputs(spark, odd_dir)
+    store = BatchStore(spark, str(tmp_path))
+    runs = lines.select(*RUN_KEY).distinct().sort(*RUN_KEY).limit(2)
+    first = audit.run_audit_etl(store, lines.join(runs, RUN_KEY, "left_semi"), book)
+    before = _per_run(first)
+    with monkeypatch.context() as patch:
+        patch.setattr(ops, "file_ledger", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            audit.run_audit_etl(store, lines, book)
+    assert _per_run(audit.current_rows(store, "warehouse")) == before
+    # The phases that it finished are in the log nevertheless.
+    phases = {r.phase: r.n for r in audit.phase_log(store).groupBy("phase").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert phases["stage_audit_data"] == lines.select(*RUN_KEY).distinct().count() and phases["ready"] == runs.count()
+
+
+def test_a_run_processed_again_has_its_newest_files_only(spark, odd_dir, tmp_path):
+    lines, book = audit._inputs(spark, odd_dir)
+    store, whole = BatchStore(spark, str(tmp_path)), _per_run(audit.audit_records(spark, odd_dir))
+    assert _per_run(audit.run_audit_etl(store, lines, book)) == whole
+    some = lines.filter("file_name = 'execute.del'")
+    left = audit.run_audit_etl(store, some, book)
+    runs = some.select(*RUN_KEY).distinct()
+    assert {r[0] for r in left.join(runs, RUN_KEY, "left_semi").select("category").distinct().collect()} == {"EXECUTE"}
+    untouched = sorted(tuple(r) for r in left.join(runs, RUN_KEY, "left_anti").groupBy(*RUN_KEY).count().collect())
+    assert set(untouched) <= set(whole)
+    assert _per_run(audit.run_audit_etl(store, lines, book)) == whole
 
 
 def test_each_row_rule_with_hits_is_logged_once(spark, sf_dir, caplog):
