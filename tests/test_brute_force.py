@@ -252,20 +252,45 @@ def test_field_count_of_a_record_cut_off_behind_a_comma(spark):
     assert {r.text: r.field_count for r in got.collect()} == texts
 
 
-def test_history_keeps_stored_rows_when_a_late_row_arrives(spark, small_dir):
+def test_late_rows_are_added_without_touching_stored_files(spark, small_dir):
     from fleetscope.operators.history import append_history, stored_family
     from fleetscope.session import run_folder
     from fleetscope.sources.tables import read_table
 
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if f.startswith("part-")}
+
     rows = stored_family(read_table(spark, small_dir, "stmt_snapshots"), "pckcache")
     earliest, path = rows.agg({"landed_at": "min"}).first()[0], f"{run_folder(spark, 'test')}/history"
     late, first = rows.where(rows.landed_at == earliest), rows.where(rows.landed_at != earliest)
     append_history(first, path)
+    before = files()
     append_history(late, path)
-    append_history(late, path)
+    after = files()
+    assert before.items() < after.items() and len(after) - len(before) == late.select("dt").distinct().count()
+    append_history(rows, path)
+    assert files() == after
     assert spark.read.parquet(path).count() == rows.count() > first.count()
 
 
+def test_upserts_merge_batches_now_and_then(spark, tmp_path):
+    from fleetscope.operators.history import latest_state, upsert
+    from fleetscope.sources.batches import BatchStore
+
+    # Made-up updates: 40 batches of 50 of 300 keys, each with its own time; some come late and must not win.
+    want, table = {}, str(tmp_path / "state")
+    for n in range(40):
+        at = n - 5 if n % 7 == 0 else n
+        rows = [((n * 37 + k * 11) % 300 if k else None, at, f"{n}-{k}") for k in range(50)]
+        for key, t, value in rows:
+            if key not in want or (t, value) > want[key]:
+                want[key] = (t, value)
+        upsert(spark, table, spark.createDataFrame(rows, "k long, at long, value string"), ["k"], ["at", "value"])
+    state = latest_state(spark, table, ["k"], ["at", "value"]).collect()
+    assert len(state) == len(want) and {r.k: (r["at"], r.value) for r in state} == want
+    assert len(BatchStore(spark, table).batches()) <= 6
+
+
 def test_plans_deeper_than_the_recursion_limit(spark):
     from fleetscope.operators.trees import flatten_tree
 

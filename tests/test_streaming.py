@@ -7,9 +7,12 @@ a second delivery of already seen rows) and restarts it from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -73,44 +76,66 @@ def test_statement_deltas_across_batches(spark, sf_dir, landing, work):
     assert_same_rows(got, duckdb_over(sf_dir), streams.STREAM_STATEMENT_DELTAS_SQL)
 
 
-def test_statement_deltas_late_and_restarted_counters(spark, landing, work):
-    import datetime as dt
+def _series_rows(rows, host="host-a"):
+    """A table of made-up snapshots of one statement: (minutes of ts, minutes of landed_at, counters)."""
     t0 = dt.datetime(2026, 2, 1)
-    key = b"\x01" * 32
+    values = {"ts": [t0 + dt.timedelta(minutes=r[0]) for r in rows], "landed_at": [t0 + dt.timedelta(minutes=r[1]) for r in rows],
+              **{c: [r[2] for r in rows] for c in snapshots.DELTA_COUNTERS}, "hostname": [host] * len(rows),
+              "member": [0] * len(rows), "executable_id": [b"\x01" * 32] * len(rows)}
+    template = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "stmt_snapshots.parquet"))
+    return pa.table({f.name: pa.array(values[f.name], f.type) if f.name in values else pa.nulls(len(rows), f.type) for f in template})
 
-    def row(ts_min, landed_min, n):
-        return {"ts": t0 + dt.timedelta(minutes=ts_min), "landed_at": t0 + dt.timedelta(minutes=landed_min),
-                "n": n}
 
-    # Made-up series for the test: late rows, a batch of nothing else, a counter restart and copies of all kinds of rows.
-    batches = [[row(0, 1, 10), row(10, 11, 25)], [row(6, 12, 99)], [row(5, 12, 99), row(20, 21, 3)], [row(20, 21, 3), row(30, 31, 8)],
-               [row(0, 1, 10), row(5, 12, 99)]]
-    template = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "stmt_snapshots.parquet"))
-    tables = []
-    for b in batches:
-        cols = {}
-        for f in template:
-            if f.name == "ts":
-                cols[f.name] = pa.array([r["ts"] for r in b], f.type)
-            elif f.name == "landed_at":
-                cols[f.name] = pa.array([r["landed_at"] for r in b], f.type)
-            elif f.name in snapshots.DELTA_COUNTERS:
-                cols[f.name] = pa.array([r["n"] for r in b], f.type)
-            elif f.name == "hostname":
-                cols[f.name] = pa.array(["host-a"] * len(b), f.type)
-            elif f.name == "member":
-                cols[f.name] = pa.array([0] * len(b), f.type)
-            elif f.name == "executable_id":
-                cols[f.name] = pa.array([key] * len(b), f.type)
-            else:
-                cols[f.name] = pa.nulls(len(b), f.type)
-        tables.append(pa.table(cols))
-    _land(landing, "stmt_snapshots", tables)
+def _delta_rows(spark, out):
+    return sorted((r.hostname, r.ts.day, r.ts.hour * 60 + r.ts.minute, r.late, r.num_executions)
+                  for r in spark.read.schema(snapshots.DELTA_OUTPUT).parquet(out).collect())
+
+
+def test_statement_deltas_late_and_restarted_counters(spark, landing, work):
+    # Late rows, a batch of nothing else, a counter restart and copies of all kinds of rows.
+    batches = [[(0, 1, 10), (10, 11, 25)], [(6, 12, 99)], [(5, 12, 99), (20, 21, 3)], [(20, 21, 3), (30, 31, 8)],
+               [(0, 1, 10), (5, 12, 99)]]
+    _land(landing, "stmt_snapshots", [_series_rows(b) for b in batches])
     out, ck = f"{work}/deltas", f"{work}/checkpoint"
     snapshots.start_statement_deltas(stream_table(spark, landing, "stmt_snapshots", 1), out, ck).awaitTermination()
-    got = sorted((r.ts.minute, r.late, r.num_executions)
-                 for r in spark.read.schema(snapshots.DELTA_OUTPUT).parquet(out).collect())
-    assert got == [(0, False, None), (5, True, None), (6, True, None), (10, False, 15), (20, False, 3), (30, False, 5)]
+    assert [r[2:] for r in _delta_rows(spark, out)] == [
+        (0, False, None), (5, True, None), (6, True, None), (10, False, 15), (20, False, 3), (30, False, 5)]
+
+
+def test_idle_series_lose_their_state_and_busy_ones_keep_it(spark, landing, work, monkeypatch):
+    monkeypatch.setattr(snapshots, "CLOCK_SKEW", "1 millisecond")
+    out, ck = f"{work}/deltas", f"{work}/checkpoint"
+
+    def deliver(number, *tables):
+        _land(landing, "stmt_snapshots", [pa.concat_tables(tables)], start=number)
+        # A series that gets nothing for a second is idle here.
+        snapshots.start_statement_deltas(
+            stream_table(spark, landing, "stmt_snapshots"), out, ck, idle_timeout_ms=1000).awaitTermination()
+
+    deliver(0, _series_rows([(0, 1, 10)], "idle"), _series_rows([(0, 1, 10)], "busy"))
+    time.sleep(1.5)
+    deliver(1, _series_rows([(10, 11, 30)], "busy"))  # "idle" runs into its time limit
+    deliver(2, _series_rows([(20, 21, 70)], "idle"))
+    found = _delta_rows(spark, out)
+    assert [r for r in found if r[0] == "idle"] == [("idle", 1, 0, False, None), ("idle", 1, 20, False, None)]
+    assert [r for r in found if r[0] == "busy"] == [("busy", 1, 0, False, None), ("busy", 1, 10, False, 20)]
+
+
+def test_state_of_a_busy_series_is_bounded():
+    class State:
+        exists, hasTimedOut, get = False, False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, _):
+            pass
+
+    state, day = State(), 24 * 60
+    for at in range(0, 60 * day, day // 2):  # two made-up rows a day for two months
+        rows = _series_rows([(at, at + 1, at)]).to_pandas().assign(taken_at=pd.Timestamp("2026-02-01"))
+        list(snapshots._series_deltas(("host-a", 0, b""), iter([rows]), state, 1))
+    assert len(state.get[-1]) == (14 * 2 + 1) * snapshots.SEEN_ROW.itemsize
 
 
 def test_audit_ingest_split_runs_redelivery_and_restart(spark, sf_dir, landing, work):
