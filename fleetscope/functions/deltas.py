@@ -19,14 +19,14 @@ from fleetscope.functions.numeric import col
 MAX_COUNTER = 9223372036854775807
 
 
-def metric_delta(curr, base) -> Column:
-    """``curr`` without a baseline; ``curr - base`` when ``base <= curr``; else the wrap value.
+def metric_delta(curr, base, has_baseline) -> Column:
+    """``curr`` without a baseline row; ``curr - base`` when ``base <= curr``; else the wrap value.
 
-    A null ``curr`` gives null. The wrap branch keeps the brackets so that no
+    A null ``curr`` gives null, and so does a null ``base`` in a baseline row. The wrap branch keeps the brackets so that no
     intermediate value exceeds the 64-bit range.
     """
     c, b = col(curr), col(base)
-    return (F.when(b.isNull(), c)
+    return (F.when(~col(has_baseline), c)
             .when(b <= c, c - b)
             .otherwise(c + (F.lit(MAX_COUNTER) - b)))
 

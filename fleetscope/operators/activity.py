@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.numeric import idiv, real_div, trunc_div, wide
 from fleetscope.operators.closure import reachable
-from fleetscope.operators.series import timestamp_seconds
+from fleetscope.operators.series import distinct_rows, timestamp_seconds
 
 SNAPSHOT = ["hostname", "ts"]
 LOCK_WAIT = ["lock_wait_start_time", "lock_name", "lock_object_type", "lock_mode", "lock_current_mode", "lock_mode_requested",
@@ -46,6 +46,20 @@ def lock_wait_metrics(records: DataFrame) -> DataFrame:
     return _kind(records, "lock_wait", *handles, *LOCK_WAIT).drop("landed_at")
 
 
+def activity_history_without_text(records: DataFrame) -> DataFrame:
+    """History of running activities for readers who must not see statement texts, by day ``dt``.
+
+    Rows that differ only in their text all stay. Rows returned per row read are whole and exact to five decimals, and 0 unless rows
+    were read.
+    """
+    kept = ["hostname", "ts", *ACTIVITY_KEY, *ACTIVITY]
+    read, returned = F.col("rows_read"), F.col("rows_returned")
+    return distinct_rows(records.where("kind = 'activity'"), columns=kept).select(
+        *SNAPSHOT, F.to_date("ts").alias("dt"), *ACTIVITY_KEY, *ACTIVITY,
+        F.when(read > 0, idiv(returned, read)).otherwise(0).cast("bigint").alias("rows_returned_per_read"),
+        F.when(read > 0, trunc_div(returned, read, 5, 25)).otherwise(0).cast("decimal(25,5)").alias("rows_returned_per_read_exact"))
+
+
 def activity_metrics(records: DataFrame, text_chars: int = 60) -> DataFrame:
     """History of running activities, with rows returned per row read as the collector stores it (whole) and exact.
 

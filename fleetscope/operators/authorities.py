@@ -43,3 +43,40 @@ def authority_matrix(records: DataFrame, folder: str) -> DataFrame:
     routes = [F.bool_or((F.col("route") == route) & (F.col("role") == role)).alias(f"by_{route}{'_role' if role else ''}")
               for role in (False, True) for route in ("user", "group", "public")]
     return acts_as.join(rights, HOLDER).groupBy("databasename", "authid", *RIGHT).agg(*routes)
+
+
+def authority_holders(records: DataFrame, folder: str) -> DataFrame:
+    """Every user, group and role that holds rights in a database: its own authorities and privileges, and all with its memberships.
+
+    Memberships count over any number of steps. What everyone may do is told once, in the row of PUBLIC, and not with every
+    user. ``folder`` takes the steps of the walk along memberships.
+    """
+    def name(authid: str, kind: str):
+        return F.struct(F.col(authid).alias("name"), F.col(kind).alias("type"))
+
+    everyone = F.struct(F.lit("PUBLIC").alias("name"), F.lit("G").alias("type"))
+    grants = records.where("kind = 'grant'").select("databasename", name("grantee", "granteetype").alias("node"), "authority").dropna()
+    privileges = records.where("kind = 'privilege'").select(
+        "databasename", name("authid", "authidtype").alias("node"), "privilege", *RIGHT[1:]).dropna()
+    own = F.struct("privilege", *RIGHT[1:]).alias("privilege")
+    rights = grants.select("databasename", "node", "authority", F.lit(None).cast(privileges.select(own).schema[0].dataType).alias("privilege")).unionByName(
+        privileges.select("databasename", "node", F.lit(None).cast("string").alias("authority"), own)).where(
+        "node.name IS NOT NULL AND node.type IS NOT NULL").distinct()
+
+    members = records.where("kind = 'member'").select("databasename", "authid", "authidtype", "memberof", "memberoftype").dropna().select(
+        "databasename", name("authid", "authidtype").alias("src"), name("memberof", "memberoftype").alias("dst")).where(F.col("dst") != everyone)
+    through = reachable(members.select("databasename", F.col("src").alias("holder"), F.col("dst").alias("node")), members, ["databasename"], folder)
+    held = rights.select("databasename", F.col("node").alias("holder"), F.lit(True).alias("direct"), "authority", "privilege").unionByName(
+        through.where(F.col("holder") != F.col("node")).join(rights, ["databasename", "node"]).select(
+            "databasename", "holder", F.lit(False).alias("direct"), "authority", "privilege"))
+
+    # One row per holder and right, so that a right held by many routes is counted once.
+    each = held.groupBy("databasename", "holder", "authority", "privilege").agg(F.bool_or("direct").alias("direct"))
+    directly = F.col("direct")
+    return each.groupBy("databasename", "holder").agg(
+        F.array_join(F.array_sort(F.collect_list(F.when(directly, F.col("authority")))), ",").alias("direct_authorities"),
+        F.array_join(F.array_sort(F.collect_list("authority")), ",").alias("all_authorities"),
+        F.count_if(directly & F.col("privilege").isNotNull()).alias("direct_privileges"),
+        F.count("privilege").alias("all_privileges")).select(
+        "databasename", F.col("holder.name").alias("holder"), F.col("holder.type").alias("holder_type"),
+        "direct_authorities", "all_authorities", "direct_privileges", "all_privileges")

@@ -79,7 +79,7 @@ def table_delta(tab: DataFrame, baseline_time, current_time, keys=TABLE_ENTITY,
         cond = c if cond is None else cond & c
     joined = cur.join(base, cond, "left")
     return joined.select(*keys, "baseline_ts", F.col("ts").alias("current_ts"),
-                         *[metric_delta(F.col(c), F.col(f"b_{c}")).alias(c) for c in counters])
+                         *[metric_delta(c, f"b_{c}", F.col("baseline_ts").isNotNull()).alias(c) for c in counters])
 
 
 INTERVAL_COUNTERS = ["rows_read", "rows_inserted", "rows_updated", "rows_deleted", "table_scans"]

@@ -11,18 +11,24 @@ TIMES = ["act_exec_time", "system_cpu_time", "user_cpu_time"]
 READS = ["pool_data_l_reads", "pool_data_p_reads", "pool_index_l_reads", "pool_index_p_reads"]
 
 
-def traced_statements(records: DataFrame) -> DataFrame:
-    """Each finished activity once, with the statement it ran; those whose statement wasn't captured drop out."""
+def traced_statements(records: DataFrame, finished: bool = True) -> DataFrame:
+    """Each traced statement once, with the activity that ran it: only ``finished`` ones, or all, then with null costs for the others.
+
+    Activities whose statement wasn't captured drop out.
+    """
     done = records.where("kind = 'activity'").select(
         *ACTIVITY_KEY, "appl_name", "time_completed", *TIMES, *READS, "section_actuals").dropDuplicates(ACTIVITY_KEY)
     ran = records.where("kind = 'statement'").select(*ACTIVITY_KEY, "executable_id", "stmt_text").dropDuplicates(ACTIVITY_KEY)
-    return done.join(ran, ACTIVITY_KEY)
+    return ran.join(done, ACTIVITY_KEY, "inner" if finished else "left")
 
 
 def trace_rollup(records: DataFrame) -> DataFrame:
-    """Cost of all traced activities per executable id and host: count, times and buffer-pool reads, with one text."""
+    """Cost of all traced activities per executable id and host: count, times and buffer-pool reads, with one text.
+
+    Activities that haven't finished count, but have no cost yet; the sums of a statement with no other are null.
+    """
     sums = [F.sum(c).cast("bigint").alias(c) for c in [*TIMES, *READS]]
-    return traced_statements(records).groupBy("hostname", "executable_id").agg(
+    return traced_statements(records, finished=False).groupBy("hostname", "executable_id").agg(
         F.min("stmt_text").alias("stmt_text"), F.count(F.lit(1)).cast("bigint").alias("activities"), *sums)
 
 

@@ -28,6 +28,11 @@ def activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.activity_metrics(_records(spark, data_dir))
 
 
+def activity_history_without_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of running activities for readers who must not see statement texts."""
+    return ops.activity_history_without_text(_records(spark, data_dir))
+
+
 def concurrent_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements that run many times at once, per host snapshot."""
     return ops.concurrent_statements(_records(spark, data_dir))
@@ -118,3 +123,14 @@ SELECT *, (message_wait_seconds + queue_wait_seconds)::DOUBLE / nullif(total_sec
   (io_seconds + compression_seconds)::DOUBLE / nullif(sum(io_seconds + compression_seconds) OVER (PARTITION BY entry_id), 0)::DOUBLE AS work_share
 FROM w
 """
+
+ACTIVITY_HISTORY_WITHOUT_TEXT_SQL = """
+SELECT hostname, ts, CAST(ts AS DATE) AS dt, member, application_handle, uow_id, activity_id, total_sorts, sort_overflows,
+  sort_shrheap_top, sort_shrheap_allocated, sort_heap_top, sort_heap_allocated, sort_consumer_heap_top, sort_consumer_shrheap_top,
+  active_sorts, active_sorts_top, active_sort_consumers_top, active_sort_consumers, rows_read, rows_returned, total_act_time,
+  total_act_wait_time, pool_read_time, pool_write_time, direct_read_time, direct_write_time, lock_wait_time, total_section_sort_time,
+  total_section_sort_proc_time, total_section_sorts, rows_deleted, rows_inserted, rows_updated, total_hash_joins,
+  CASE WHEN rows_read > 0 THEN rows_returned // rows_read ELSE 0 END AS rows_returned_per_read,
+  CASE WHEN rows_read > 0 THEN (rows_returned::HUGEINT * 100000 // rows_read)::DECIMAL(38, 0) / 100000 ELSE 0 END AS rows_returned_per_read_exact
+FROM (SELECT DISTINCT * FROM monitor_records WHERE kind = 'activity')
+"""

@@ -21,12 +21,12 @@ def activity_lookup(spark: SparkSession, data_dir: str, pattern: str = "%select%
 # DuckDB SQL stating what each report returns, over the input tables as views.
 
 TRACED_SQL = """
-  SELECT * FROM (
+  SELECT * FROM (SELECT DISTINCT hostname, appl_id, uow_id, activity_id, executable_id, stmt_text
+    FROM trace_records WHERE kind = 'statement') s
+  LEFT JOIN (
     SELECT DISTINCT hostname, appl_id, uow_id, activity_id, appl_name, time_completed, act_exec_time, system_cpu_time, user_cpu_time,
       pool_data_l_reads, pool_data_p_reads, pool_index_l_reads, pool_index_p_reads, section_actuals
-    FROM trace_records WHERE kind = 'activity') a
-  JOIN (SELECT DISTINCT hostname, appl_id, uow_id, activity_id, executable_id, stmt_text
-    FROM trace_records WHERE kind = 'statement') s USING (hostname, appl_id, uow_id, activity_id)
+    FROM trace_records WHERE kind = 'activity') a USING (hostname, appl_id, uow_id, activity_id)
 """
 
 TRACE_ROLLUP_SQL = f"""
