@@ -8,6 +8,8 @@ column in one task; distinct counts are exact aggregates unless an estimate is a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,26 +117,51 @@ def distinct_estimate(df: DataFrame, by, column: str, rsd: float = 0.01) -> Data
     return df.groupBy(*by).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("estimate"))
 
 
-def join_profile(fact: DataFrame, dims, groups=()) -> DataFrame:
+def join_profile(fact: DataFrame, dims, folder: str, groups=()) -> DataFrame:
     """Profile all dimension columns over the rows of a star join, and some groups of columns.
 
     ``dims`` holds (dimension, fact key, dimension key). Fact rows without a partner in every dimension drop out.
     Returns per column or group (written with commas) the joined rows, nulls, different non-null values and the count
-    of the most frequent one. Values are counted per column in one aggregation, so a frequent value is no hot key.
+    of the most frequent one. The joined rows themselves are never made: the fact table is reduced to its keys, and to how many rows
+    of a dimension each key finds, below ``folder``. From these follows how often a row of a dimension is reached, and only rows of
+    dimensions are spread by column.
     """
-    columns = [c for dim, _, _ in dims for c in dim.columns]
-    joined = fact.select(*[key for _, key, _ in dims])
-    for dim, key, dim_key in dims:
-        joined = joined.join(dim, joined[key] == dim[dim_key])
-
-    def value(group) -> Column:
+    lines = fact.select(*[key for _, key, _ in dims])
+    for k, (dim, key, dim_key) in enumerate(dims):
+        found = dim.groupBy(F.col(dim_key).alias(key)).agg(F.count(F.lit(1)).alias(f"found{k}"))
+        lines = lines.join(found, key)
+    lines.write.parquet(f"{folder}/lines")
+    lines = fact.sparkSession.read.schema(lines.schema).parquet(f"{folder}/lines")
+
+    def times(dims_within) -> Column:
+        """Joined rows that a fact row stands for, apart from the choice of rows in the given dimensions."""
+        return F.reduce(F.array(F.lit(1).cast("bigint"), *[F.col(f"found{k}") for k in range(len(dims)) if k not in dims_within]),
+                        F.lit(1).cast("bigint"), lambda a, b: a * b)
+
+    def value(frame: DataFrame, group) -> Column:
         """A text that stands for the values of a group, or null where all of them are null."""
-        texts = [(F.col(c) + 0.0 if dict(joined.dtypes)[c] in ("double", "float") else F.col(c)).cast("string").alias(c) for c in group]
+        kinds = dict(frame.dtypes)
+        texts = [(F.col(c) + 0.0 if kinds[c] in ("double", "float") else F.col(c)).cast("string").alias(c) for c in group]
         return F.when(F.coalesce(*texts).isNotNull(), F.to_json(F.struct(*texts)))
 
-    values = F.array(*[F.struct(F.lit(",".join(g)).alias("column_name"), value(g).alias("value"))
-                       for g in [*[[c] for c in columns], *groups]])
-    counts = joined.select(F.explode(values).alias("p")).groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    def named(frame: DataFrame, group) -> Column:
+        return F.struct(F.lit(",".join(group)).alias("column_name"), value(frame, group).alias("value"))
+
+    parts = []
+    for k, (dim, key, dim_key) in enumerate(dims):
+        reached = lines.groupBy(F.col(key).alias("reached_key")).agg(F.sum(times([k])).alias("n"))
+        rows = dim.join(reached, F.col(dim_key) == F.col("reached_key"))
+        parts.append(rows.select("n", F.explode(F.array(*[named(dim, [c]) for c in dim.columns])).alias("p")))
+    for group in groups:
+        within = [k for k, (dim, _, _) in enumerate(dims) if set(group) & set(dim.columns)]
+        rows = lines
+        for dim, key, dim_key in (dims[k] for k in within):
+            own = dim.select(F.col(dim_key).alias("reached_key"), *[c for c in group if c in dim.columns])
+            rows = rows.join(own, F.col(key) == F.col("reached_key")).drop("reached_key")
+        combined = rows.groupBy(*group).agg(F.sum(times(within)).alias("n"))
+        parts.append(combined.select("n", named(combined, group).alias("p")))
+
+    counts = reduce(DataFrame.union, parts).groupBy("p.column_name", "p.value").agg(F.sum("n").alias("n"))
     known = F.col("value").isNotNull()
     return counts.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import profiling as ops
+from fleetscope.session import run_folder
 from fleetscope.sources.tables import read_table
 
 
@@ -48,7 +49,7 @@ def join_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributes of parts, suppliers and orders as weighted by the order lines that reach them."""
     part, supplier, orders = (read_table(spark, data_dir, t) for t in ("part", "supplier", "orders"))
     dims = [(part, "l_partkey", "p_partkey"), (supplier, "l_suppkey", "s_suppkey"), (orders, "l_orderkey", "o_orderkey")]
-    return ops.join_profile(read_table(spark, data_dir, "lineitem"), dims, [["s_nationkey", "p_type"]])
+    return ops.join_profile(read_table(spark, data_dir, "lineitem"), dims, run_folder(spark, "join-profile"), [["s_nationkey", "p_type"]])
 
 
 # DuckDB SQL stating what each report returns, over the input tables as views.

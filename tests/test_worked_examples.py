@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fleetscope.operators.deltas import table_delta
+from fleetscope.operators.profiling import join_profile
 from fleetscope.operators.traces import READS, TIMES, trace_rollup
 from fleetscope.operators.trees import node_arguments
 
@@ -43,3 +44,13 @@ def test_arguments_of_plan_operators(spark):
     records = spark.createDataFrame(rows, "kind string, operator_id int, argument_type string, argument_value string").selectExpr(
         "'DB' AS databasename", "'me' AS explain_requester", "timestamp_ntz'2026-02-01' AS explain_time", "*")
     assert {r.operator_id: r.arguments for r in node_arguments(records).collect()} == {n: shown for n, (_, shown) in operators.items()}
+
+
+def test_join_profile_of_dimensions_with_repeated_and_missing_keys(spark, tmp_path):
+    colours = spark.createDataFrame([(1, "red"), (1, None), (2, "red"), (3, "blue")], "c int, colour string")
+    sizes = spark.createDataFrame([(1, 0.0), (2, -0.0), (2, None)], "s int, size double")
+    fact = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 9), (None, 1)], "fc int, fs int")
+    # Joined: red 0, null 0, red -0, red null, null -0, null null, red -0, red null.
+    got = {r[0]: tuple(r)[1:] for r in join_profile(
+        fact, [(colours, "fc", "c"), (sizes, "fs", "s")], str(tmp_path), [["size", "colour"]]).collect()}
+    assert got == {"c": (8, 0, 2, 6), "colour": (8, 3, 1, 5), "s": (8, 0, 2, 6), "size": (8, 3, 1, 5), "size,colour": (8, 1, 3, 3)}
