@@ -46,7 +46,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC records, then list the records with the digests of their payloads."""
     folder = run_folder(spark, "warc")
     warc.write_archive(read_table(spark, data_dir, "pages"), folder, captured="2026-01-01T00:00:00Z")
-    return warc.read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", F.octet_length("record").cast("long").alias("record_bytes"))
 
 
 def token_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,25 +74,32 @@ def write_archive(pages: DataFrame, path: str, captured: str, min_payload: int =
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of an archive, each with its full payload.
+    """The records of an archive, rebuilt, each with its full payload.
 
     Returns page_id, record_type, refers_to, payload, payload_bytes, payload_digest (SHA-1, base 32)
-    and ``record``, the bytes of the WARC record. A stored payload that doesn't match its
-    SHA-256, or the digest in a record's header, is an error.
+    and ``record``, the bytes of the WARC record, from which the payload of a response is taken. It is an error if a stored
+    payload doesn't match its SHA-256, a record the length in its header, or a payload the digest there. A payload
+    of any length is held as one value, up to Spark's 2 GB; an archive of no pages has no records.
     """
     stored = spark.read.schema("sha256 string, payload binary").parquet(f"{path}/payloads")
     verified = F.when(F.sha2("payload", 256) == F.col("sha256"), F.col("sha256")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "sha256")))
-    payloads = stored.select(verified.alias("sha256"), "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                             sha1_base32(F.col("payload")).alias("sha1"))
     records = spark.read.schema("header binary, sha256 string").parquet(f"{path}/records")
     text = F.col("header").cast("string")
-    record_type = F.regexp_extract(text, "\r\nWARC-Type: ([a-z]+)", 1)
+    revisit = F.col("record_type") == "revisit"
+    rebuilt = records.join(stored.select(verified.alias("sha256"), "payload"), "sha256").withColumn(
+        "record_type", F.regexp_extract(text, "\r\nWARC-Type: ([a-z]+)", 1)).withColumn(
+        "record", F.concat("header", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")), F.lit((CRLF * 2).encode())))
+
+    # A record is its WARC header, a blank line, as many bytes as the header says, and two line ends.
+    named = F.octet_length(F.substring_index(text, CRLF * 2, 1)) + 4
+    said = F.regexp_extract(text, "\r\nContent-Length: ([0-9]+)", 1).cast("long")
+    whole = F.when(F.octet_length("record") == named + said + 4, F.col("record")).otherwise(
+        F.raise_error(F.concat(F.lit("unexpected length of "), text)))
+    body = F.substring(F.col("record"), F.octet_length("header") + 1, F.octet_length("record") - F.octet_length("header") - 4)
     told = F.regexp_extract(text, "\r\nWARC-Payload-Digest: sha1:([A-Z2-7]+)", 1)
-    body = F.when(record_type == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return records.join(payloads, "sha256").select(
-        _page_of(text, "WARC-Record-ID").alias("page_id"), record_type.alias("record_type"),
-        _page_of(text, "WARC-Refers-To").alias("refers_to"), "payload", "payload_bytes",
-        F.when(told == F.col("sha1"), told).otherwise(
-            F.raise_error(F.concat(F.lit("digest mismatch in "), text))).alias("payload_digest"),
-        F.concat("header", body, F.lit((CRLF * 2).encode())).alias("record"))
+    return rebuilt.withColumn("record", whole).withColumn("payload", F.when(revisit, F.col("payload")).otherwise(body)).select(
+        _page_of(text, "WARC-Record-ID").alias("page_id"), "record_type", _page_of(text, "WARC-Refers-To").alias("refers_to"), "payload",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(told == sha1_base32(F.col("payload")), told).otherwise(
+            F.raise_error(F.concat(F.lit("digest mismatch in "), text))).alias("payload_digest"), "record")

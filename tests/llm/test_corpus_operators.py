@@ -208,7 +208,25 @@ def test_archived_pages(spark, odd_dir):
         first.setdefault(payload, page_id)
     want = [(p, len(x), base64.b32encode(hashlib.sha1(x).digest()).decode(), *(("response", None) if first[x] == p else ("revisit", first[x])))
             for p, x in pages]
-    assert Counter(map(tuple, queries.archived_pages(spark, odd_dir).collect())) == Counter(want)
+    assert Counter(tuple(r)[:5] for r in queries.archived_pages(spark, odd_dir).collect()) == Counter(want)
+
+
+@pytest.mark.parametrize("found, put", [("Content-Length: ", "Content-Length: 1"), ("sha1:", "sha1:A"), ("Content-Type: text", "Content-Type:  text")])
+def test_records_that_do_not_fit_are_an_error(spark, found, put):
+    # A made-up page whose header is damaged after writing.
+    folder = run_folder(spark, "test")
+    warc.write_archive(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string"), f"{folder}/a", "2026-01-01T00:00:00Z")
+    records = spark.read.parquet(f"{folder}/a/records")
+    records.withColumn("header", F.replace(F.col("header").cast("string"), F.lit(found), F.lit(put)).cast("binary")).write.parquet(f"{folder}/b/records")
+    spark.read.parquet(f"{folder}/a/payloads").write.parquet(f"{folder}/b/payloads")
+    with pytest.raises(Exception, match="unexpected length|digest mismatch"):
+        warc.read_archive(spark, f"{folder}/b").select("payload_digest").collect()
+
+
+def test_archive_of_no_pages(spark):
+    folder = run_folder(spark, "test")
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), folder, "2026-01-01T00:00:00Z")
+    assert warc.read_archive(spark, folder).count() == 0
 
 
 def test_chat_round_trip(spark):
