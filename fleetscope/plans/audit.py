@@ -208,6 +208,22 @@ def audit_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     for c in ["records", "failures", "servers"]]))
 
 
+#: How an audited object was used, by category.
+OBJECT_USES = {"CHECKING": "checks", "OBJMAINT": "changes", "SECMAINT": "grants"}
+
+
+def audit_object_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who used, changed or granted rights on which database object: how often, how often in vain, and when first and last."""
+    lines, book = _inputs(spark, data_dir)
+    files = [c["delfilenaam"] for c in book.categories if c["rubrieknaam"] in OBJECT_USES]
+    parsed = ops.landed_records(lines.filter(F.col("file_name").isin(files)), book).filter(~F.col("quarantined"))
+    # The category's statement field holds the object's name.
+    used = ops.apply_row_rules(parsed, book).filter(F.col("rule_index").isNull() & (F.col("stmt_text") != ""))
+    return used.groupBy("server_name", "instance_name", "database", F.col("stmt_text").alias("object_name"), "authid").agg(
+        *[F.count_if(F.col("rubrieknaam") == category).alias(use) for category, use in OBJECT_USES.items()],
+        F.count_if(F.col("status") != 0).alias("failures"), F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
+
+
 def audit_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host and instance: latest run, its furthest phase, last finished run, unfinished runs."""
     phases = read_table(spark, data_dir, "audit_phases")

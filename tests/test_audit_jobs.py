@@ -68,6 +68,18 @@ def _landed(store, book):
     return sorted(map(str, rows.collect()))
 
 
+def test_object_access_counts_warehouse_records(spark, odd_dir):
+    names, want = {"CHECKING": 0, "OBJMAINT": 1, "SECMAINT": 2}, {}
+    for r in audit.audit_records(spark, odd_dir).filter("stmt_text != ''").collect():
+        if r.category in names:
+            row = want.setdefault((r.server_name, r.instance_name, r.database, r.stmt_text, r.authid), [0, 0, 0, 0, []])
+            row[names[r.category]] += 1
+            row[3] += r.status is not None and r.status != 0
+            row[4].append(r.event_time)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in audit.audit_object_access(spark, odd_dir).collect()}
+    assert got and got == {key: (*row[:4], min(row[4]), max(row[4])) for key, row in want.items()}
+
+
 def test_landing_tables_keep_earlier_loads(spark, odd_dir, tmp_path):
     _, book, parsed = audit._parsed(spark, odd_dir)
     good = parsed.filter(~F.col("quarantined")).drop("fields").cache()
