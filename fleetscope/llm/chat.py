@@ -75,7 +75,8 @@ def format_conversations(messages: DataFrame, learn_from: str = "assistant") ->
     Returns conv_id, ``formatted``, ``loss_spans`` (start from 0 and length in code points of each
     content of role ``learn_from``) and ``attachments`` in order. Messages are ordered by turn, nulls
     first, then by role and content; repeated rows are messages of their own. A null role is
-    empty; rows with a null conv_id are one conversation. Other columns are ignored.
+    empty; rows with a null conv_id are one conversation. A formatted conversation is one value, up to Spark's 2 GB; an empty
+    table gives an empty one. Other columns are ignored.
     """
     content, attachments = flatten_parts(F.col("parts"))
     head = F.concat(F.lit(START), _escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"))

@@ -76,7 +76,8 @@ def contamination(docs: DataFrame, items: DataFrame, folder: str, window_words:
     of a window) and ``items`` (ids of the items with such windows, in order). Null and empty texts have no
     words and no hits; so do all documents where there are no items. Repeated items count once, and an item
     without id leaves hits but no item. ``folder`` gets intermediate tables and must be new and shared
-    by all executors. Other columns are ignored.
+    by all executors. A text of any length is read as a whole, and an empty table gives an empty one. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     item_windows(items, window_words).write.parquet(f"{folder}/windows")

@@ -34,7 +34,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, longest: int = 4096) ->
     ``longest`` is a power of two. Returns per piece its document, first id (``start``), length,
     document's number of ids, little-endian 32-bit ``ids``, sequence and ``offset`` there (0).
     Sequence ids sort by length. A null or empty text gives one sequence of one id; repeated rows
-    are packed each; other columns are ignored.
+    are packed each; a text of any length is packed as a whole; an empty table gives no sequences; other columns are ignored.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"longest must be a power of two, not {longest}")

@@ -186,7 +186,7 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = 13, carried: Sequ
     on the texts as given. Returns per row doc_id, the text that is left, n_words and n_removed, and as struct
     ``carried`` the given columns of docs. Null and empty texts give an empty text. A null doc_id is smaller than
     any other; rows with one doc_id don't affect each other. ``folder`` gets intermediate tables and must be new
-    and shared by all executors.
+    and shared by all executors. A text of any length is read as a whole, and an empty table gives an empty one.
     """
     if not SHINGLE_WORDS < length < SHINGLE_WORDS + 63:
         raise ValueError(f"passages of {length} words are not supported")

@@ -38,9 +38,10 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float], shard:
 
     Slots come from counts per (shard, hash bucket) and a numbering within each bucket, so no task
     sorts a whole shard. Rows with equal keys follow each other in any order. Columns of the
-    input named like the two added ones are replaced.
+    input named like the two added ones are replaced; all others stay, whatever their length. An empty table gives an empty one.
     """
-    order, bucket, before = "__order", "__bucket", "__before"
+    free = max(map(len, records.columns)) * "_"  # longer than any column's name
+    order, bucket, before = f"{free}_order", f"{free}_bucket", f"{free}_before"
     placed = records.withColumns({shard: rendezvous(F.col(key), weights), order: F.xxhash64(F.lit("slot"), key)})
     placed = placed.withColumn(bucket, F.pmod(F.shiftrightunsigned(order, 48), F.lit(SLOT_BUCKETS)))
     counts = placed.groupBy(shard, bucket).agg(F.count(F.lit(1)).alias("n"))

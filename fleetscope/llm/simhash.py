@@ -84,7 +84,8 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 3, distan
     Returns per row doc_id, ``fingerprint`` (as a signed long) and ``component_id``, the smallest doc_id
     of its group. Null and empty texts have fingerprint 0 and are linked like others. Repeated rows stay;
     a null doc_id is never a group's smallest unless it has no other. ``folder`` gets intermediate
-    tables and must be new and shared by all executors. Other columns are ignored.
+    tables and must be new and shared by all executors. A text of any length is read as a whole, which takes about 100 bytes per
+    shingle; an empty table gives an empty one. Other columns are ignored.
     """
     def sign(batches) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches, "text"):

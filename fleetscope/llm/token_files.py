@@ -30,8 +30,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     """Tokenize ``docs`` (doc_id, text) and write all ids in ascending doc_id order.
 
     Every document ends with ``end_id``. A null or empty text has only that id; a null
-    doc_id comes first; rows that share a doc_id are all written, ordered by text. Other
-    columns are ignored.
+    doc_id comes first; rows that share a doc_id are all written, ordered by text. A text of any length is
+    one document in a row of its own; an empty table gives files without rows. Other columns are ignored.
     """
 
     def code(batches) -> Iterator[pa.RecordBatch]:

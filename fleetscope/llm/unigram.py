@@ -73,7 +73,8 @@ def count_tokens(words: Iterable[str], pieces: dict[str, float]) -> Iterator[tup
 def token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     """Words (split at ASCII white space) and unigram tokens of each row of ``docs`` (doc_id, text).
 
-    Null and empty texts have none. Repeated rows are counted each; other columns are ignored.
+    Null and empty texts have none. Repeated rows are counted each; a text of any length is counted as a whole; an empty table
+    gives an empty one; other columns are ignored.
     """
     def count(batches) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}

@@ -274,3 +274,28 @@ def test_sharding_weights_and_odd_keys(spark):
     assert abs((got.shard == 1).mean() - 0.75) < 0.03 and got[got.k.isna()].shard.nunique() == 1
     assert all(sorted(own.slot) == list(range(len(own))) for _, own in got.groupby("shard"))
     assert sharding.assign_shards(frame.limit(0), "k", [1.0]).count() == 0
+
+
+def test_sharding_keeps_all_columns(spark):
+    frame = spark.range(50).select("id", F.lit("a").alias("__order"), F.lit("b").alias("__bucket"), F.lit("c").alias("_" * 20))
+    got = sharding.assign_shards(frame, "id", [1, 1])
+    assert set(got.columns) == {*frame.columns, "shard", "slot"}
+    assert {tuple(r) for r in got.select(*frame.columns[1:]).collect()} == {("a", "b", "c")}
+
+
+def test_token_operators_without_rows_and_with_repeated_ones(spark, odd_docs, vocabulary):
+    folder = run_folder(spark, "test")
+    token_files.write_token_files(odd_docs.limit(0), folder, vocabulary, 1)
+    assert token_files.read_token_files(spark, folder).count() == 0
+    assert packing.pack(odd_docs.limit(0), vocabulary, 2).count() == 0
+    once = packing.pack(odd_docs, vocabulary, 2)
+    assert packing.pack(odd_docs.union(odd_docs), vocabulary, 2).count() == 2 * once.count()
+
+
+def test_packed_table_equals_the_library(spark, small_dir, vocabulary):
+    pieces = queries.packed_sequences(spark, small_dir).toPandas()
+    for doc_id, text in documents(spark, small_dir)[::7]:
+        ids = np.array(encode_plainly(vocabulary, text, 2), "<u4")
+        for row in pieces[pieces.doc_id == doc_id].itertuples():
+            assert (row.doc_tokens, row.ids_crc32) == (len(ids), zlib.crc32(ids[row.start:row.start + row.length].tobytes()))
+    assert pieces.groupby("doc_id").length.sum().equals(pieces.groupby("doc_id").doc_tokens.first().rename("length"))
