@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from fleetscope.functions.sql import register
 from fleetscope.operators.deltas import table_delta
 from fleetscope.operators.profiling import join_profile
 from fleetscope.operators.traces import READS, TIMES, trace_rollup
 from fleetscope.operators.trees import node_arguments
+from fleetscope.sources.tables import read_table
 
 
 def test_rollup_counts_activities_that_have_not_finished(spark):
@@ -54,3 +56,13 @@ def test_join_profile_of_dimensions_with_repeated_and_missing_keys(spark, tmp_pa
     got = {r[0]: tuple(r)[1:] for r in join_profile(
         fact, [(colours, "fc", "c"), (sizes, "fs", "s")], str(tmp_path), [["size", "colour"]]).collect()}
     assert got == {"c": (8, 0, 2, 6), "colour": (8, 3, 1, 5), "s": (8, 0, 2, 6), "size": (8, 3, 1, 5), "size,colour": (8, 1, 3, 3)}
+
+
+def test_delta_rules_in_sql(spark, odd_dir):
+    snapshots = read_table(spark, odd_dir, "table_snapshots")
+    register(spark, snapshots)
+    times = ("2026-02-15 00:00:00", "2026-03-01 00:00:00")
+    got = spark.sql("SELECT * FROM table_delta(TIMESTAMP_NTZ '{}', TIMESTAMP_NTZ '{}')".format(*times))
+    assert sorted(map(str, got.distinct().collect())) == sorted(map(str, table_delta(snapshots, *times).distinct().collect()))
+    values = spark.sql("SELECT metric_delta(5, 9, false), metric_delta(5, 9223372036854775800, true), metric_delta(5, null, true), restart_delta(5, 9), restart_delta(9, 5)")
+    assert tuple(values.first()) == (5, 12, None, 5, 4)
