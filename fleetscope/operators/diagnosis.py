@@ -79,3 +79,36 @@ def estimate_error_origins(plans: DataFrame, factor: float = 10) -> DataFrame:
     feeds = rows.where("target_id != operator_id").select(*PLAN_KEY, "operator_id", "target_id").distinct()
     explained = feeds.join(off.select(*PLAN_KEY, "operator_id"), [*PLAN_KEY, "operator_id"], "left_semi").select(*PLAN_KEY, F.col("target_id").alias("operator_id"))
     return off.join(explained, [*PLAN_KEY, "operator_id"], "left_anti")
+
+
+#: Characters of a word, as a regular expression's character class has them.
+WORD = r"\p{L}\p{Nd}_"
+
+
+def table_statements(tables: DataFrame, statements: DataFrame) -> DataFrame:
+    """For every monitored table, the statements of its host that name it, with their rows read and share of those of all that do.
+
+    A name is schema.table in any case, with no letter, digit or underscore next to it. Its words then are whole words of the text, so
+    texts and names meet on the longest word of a name, and only these pairs are compared in full.
+    """
+    known = tables.select("hostname", F.rtrim("tabschema").alias("tabschema"), "tabname").where("tabschema != '' AND tabname != ''").distinct()
+    name = F.lower(F.concat_ws(".", "tabschema", "tabname"))
+    words = F.array_sort(F.split(name, f"[^{WORD}]+"), lambda a, b: F.when(F.length(a) != F.length(b), F.length(b) - F.length(a)).when(a < b, -1).when(a > b, 1).otherwise(0))
+    known = known.select("*", name.alias("name"), words[0].alias("word"))
+
+    texts = statements.where("stmt_text IS NOT NULL").groupBy("hostname", "executable_id", F.xxhash64("stmt_text").alias("version")).agg(
+        F.lower(F.first("stmt_text")).alias("text"))
+    # The empty word stands for names without any.
+    found = F.array_distinct(F.concat(F.split("text", f"[^{WORD}]+"), F.array(F.lit(""))))
+    spelled = F.concat(F.lit(f"(?<![{WORD}])\\Q"), F.replace("name", F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit(f"\\E(?![{WORD}])"))
+    named = (texts.select("*", F.explode(found).alias("word")).join(known, ["hostname", "word"]).where(F.regexp_like("text", spelled))
+             .select("hostname", "tabschema", "tabname", "executable_id").distinct())
+
+    series = ["hostname", "member", "executable_id"]
+    rows = clustered_distinct(statements.where("rows_read IS NOT NULL"), "stmt_snapshots", columns=[*series, "ts", "rows_read"])
+    read = with_interval_deltas(rows, series, ["rows_read"], first_full=True).groupBy("hostname", "executable_id").agg(F.sum("rows_read").alias("rows_read"))
+    each = named.join(read, ["hostname", "executable_id"], "left").withColumn("rows_read", F.coalesce("rows_read", F.lit(0)))
+    table = ["hostname", "tabschema", "tabname"]
+    totals = each.groupBy(*table).agg(F.sum(wide("rows_read")).cast("double").alias("total"))
+    share = F.when(F.col("total") != 0, F.col("rows_read").cast("double") * 100 / F.col("total"))
+    return each.join(totals, table).select(*table, "executable_id", "rows_read", share.alias("share_pct"))

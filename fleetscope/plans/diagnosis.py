@@ -24,6 +24,11 @@ def estimate_error_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.estimate_error_origins(read_table(spark, data_dir, "plan_streams"))
 
 
+def table_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that name each monitored table and their share of the rows read, to find what loads a busy table."""
+    return ops.table_statements(read_table(spark, data_dir, "table_snapshots"), read_table(spark, data_dir, "stmt_snapshots"))
+
+
 # DuckDB SQL stating what each report returns, over the input tables as views.
 
 _FAMILY = """
@@ -74,3 +79,19 @@ FROM x WHERE NOT EXISTS (
   SELECT 1 FROM plan_streams p JOIN x a ON a.d = p.databasename AND a.r = p.explain_requester AND a.t = p.explain_time AND a.id = p.operator_id
   WHERE p.databasename = x.d AND p.explain_requester = x.r AND p.explain_time = x.t AND p.target_id = x.id AND p.operator_id <> x.id)
 """
+
+TABLE_STATEMENTS_SQL = r"""
+WITH t AS (SELECT DISTINCT hostname, rtrim(tabschema, ' ') AS tabschema, tabname FROM table_snapshots WHERE rtrim(tabschema, ' ') <> '' AND tabname <> ''),
+x AS (SELECT DISTINCT hostname, executable_id, lower(stmt_text) AS txt FROM stmt_snapshots),
+n AS (
+  SELECT DISTINCT hostname, tabschema, tabname, executable_id FROM t JOIN x USING (hostname)
+  WHERE contains(txt, lower(tabschema || '.' || tabname))
+    AND regexp_matches(txt, '(^|[^\p{L}\p{Nd}_])' || regexp_escape(lower(tabschema || '.' || tabname)) || '($|[^\p{L}\p{Nd}_])')),
+d AS (SELECT DISTINCT hostname, member, executable_id, ts, rows_read FROM stmt_snapshots WHERE rows_read IS NOT NULL),
+g AS (
+  SELECT hostname, executable_id, CASE WHEN rows_read < lag(rows_read) OVER w THEN rows_read ELSE rows_read - coalesce(lag(rows_read) OVER w, 0) END AS r
+  FROM d WINDOW w AS (PARTITION BY hostname, member, executable_id ORDER BY ts)),
+s AS (SELECT hostname, executable_id, sum(r)::BIGINT AS rows_read FROM g GROUP BY ALL),
+a AS (SELECT n.*, coalesce(s.rows_read, 0) AS rows_read FROM n LEFT JOIN s USING (hostname, executable_id))
+SELECT *, 100.0::DOUBLE * rows_read / nullif(sum(rows_read) OVER (PARTITION BY hostname, tabschema, tabname), 0) AS share_pct FROM a
+"""

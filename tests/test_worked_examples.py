@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.sql import register
 from fleetscope.operators.deltas import table_delta
+from fleetscope.operators.diagnosis import table_statements
 from fleetscope.operators.profiling import join_profile
 from fleetscope.operators.traces import READS, TIMES, trace_rollup
 from fleetscope.operators.trees import node_arguments
@@ -66,3 +67,18 @@ def test_delta_rules_in_sql(spark, odd_dir):
     assert sorted(map(str, got.distinct().collect())) == sorted(map(str, table_delta(snapshots, *times).distinct().collect()))
     values = spark.sql("SELECT metric_delta(5, 9, false), metric_delta(5, 9223372036854775800, true), metric_delta(5, null, true), restart_delta(5, 9), restart_delta(9, 5)")
     assert tuple(values.first()) == (5, 12, None, 5, 4)
+
+
+def test_statements_name_tables_as_whole_words(spark):
+    # name of a made-up table: texts that name it, and texts that don't
+    cases = {("APP", "Orders"): (["select * from app.orders", "(APP.ORDERS)", "'app.orders'", "x.app.orders"], ["app.orders_2", "myapp.orders", "app . orders", "orders"]),
+             ("A B", "$x\\\\E"): (["from a b.$X\\\\e,"], ["a b.$xe"]), ("$", "#"): (["select $.# "], ["$#"])}
+    tables = spark.createDataFrame([("host", f"{schema}  ", name) for schema, name in cases], "hostname string, tabschema string, tabname string")
+    texts = [text for hits, misses in cases.values() for text in [*hits, *misses]]
+    rows = [("host", 0, text.encode(), text, 5) for text in texts]
+    statements = spark.createDataFrame(rows, "hostname string, member int, executable_id binary, stmt_text string, rows_read long").selectExpr(
+        "*", "timestamp_ntz'2026-02-01' AS ts")
+    got = table_statements(tables, statements).collect()
+    assert {(r.tabschema, r.tabname, bytes(r.executable_id).decode()) for r in got} == {
+        (*table, text) for table, (hits, _) in cases.items() for text in hits}
+    assert {r.share_pct for r in got} == {25.0, 100.0}
