@@ -14,8 +14,9 @@ HOLDER = ["databasename", "holder", "holdertype"]
 def authority_matrix(records: DataFrame, folder: str) -> DataFrame:
     """Per user and authority or object privilege, whether the user holds it directly, by a group, by PUBLIC, or by a role of these.
 
-    Roles may hold roles; ``folder`` takes the steps of the walk along them. Object columns are null for authorities
-    over the whole database.
+    What everyone may do has one row, that of PUBLIC (type G), and not one for each user; ``by_public`` of a user's row says that
+    PUBLIC has that right too. Roles (type R) have rows for what was granted to them. Roles may hold roles; ``folder`` takes
+    the steps of the walk along them. Object columns are null for authorities over the whole database.
     """
     members = records.where("kind = 'member'").select("databasename", "authid", "authidtype", "memberof", "memberoftype")
     granted = records.where("kind = 'grant'").select(
@@ -38,11 +39,25 @@ def authority_matrix(records: DataFrame, folder: str) -> DataFrame:
     users = granted.where("holdertype = 'U'").select("databasename", F.col("holder").alias("authid")).union(
         members.where("authidtype = 'U'").select("databasename", "authid")).distinct()
     acts_as = users.select("*", F.col("authid").alias("holder"), F.lit("U").alias("holdertype"), F.lit("user").alias("route")).union(
-        users.select("*", F.lit("PUBLIC"), F.lit("G"), F.lit("public"))).union(
         members.where("authidtype = 'U' AND memberoftype = 'G'").select("databasename", "authid", "memberof", F.lit("G"), F.lit("group")))
-    routes = [F.bool_or((F.col("route") == route) & (F.col("role") == role)).alias(f"by_{route}{'_role' if role else ''}")
-              for role in (False, True) for route in ("user", "group", "public")]
-    return acts_as.join(rights, HOLDER).groupBy("databasename", "authid", *RIGHT).agg(*routes)
+
+    def held(route: str, role: bool):
+        return F.coalesce(F.bool_or((F.col("route") == route) & (F.col("role") == role)), F.lit(False)).alias(f"by_{route}{'_role' if role else ''}")
+
+    key = ["databasename", "authid", "authidtype", *RIGHT]
+    of_public = (F.col("holder") == "PUBLIC") & (F.col("holdertype") == "G")
+    everyone = rights.where(of_public).withColumn("route", F.lit("public")).groupBy("databasename", *RIGHT).agg(held("public", False), held("public", True))
+    by_users = acts_as.join(rights.where(~of_public), HOLDER).groupBy("databasename", "authid", *RIGHT).agg(
+        *[held(route, role) for role in (False, True) for route in ("user", "group")]).withColumn("authidtype", F.lit("U"))
+    same = [by_users[c].eqNullSafe(everyone[c]) for c in ("databasename", *RIGHT)]
+    public = ["by_public", "by_public_role"]
+    by_users = by_users.join(everyone, same, "left").select(
+        *[by_users[c] for c in by_users.columns], *[F.coalesce(everyone[c], F.lit(False)).alias(c) for c in public], F.lit(False).alias("by_role"))
+    others = everyone.select("*", F.lit("PUBLIC").alias("authid"), F.lit("G").alias("authidtype"), F.lit(False).alias("by_role")).unionByName(
+        granted.where("holdertype = 'R' AND holder IS NOT NULL").select("databasename", F.col("holder").alias("authid"), F.lit("R").alias("authidtype"), *RIGHT,
+                                                 F.lit(True).alias("by_role")), allowMissingColumns=True)
+    routes = ["by_user", "by_group", "by_public", "by_user_role", "by_group_role", "by_public_role", "by_role"]
+    return by_users.unionByName(others, allowMissingColumns=True).select(*key, *[F.coalesce(c, F.lit(False)).alias(c) for c in routes])
 
 
 def authority_holders(records: DataFrame, folder: str) -> DataFrame:
