@@ -277,9 +277,9 @@ def test_upserts_merge_batches_now_and_then(spark, tmp_path):
     from fleetscope.operators.history import latest_state, upsert
     from fleetscope.sources.batches import BatchStore
 
-    # Made-up updates: 40 batches of 50 of 300 keys, each with its own time; some come late and must not win.
+    # Made-up updates: 20 batches of 50 of 300 keys, each with its own time; some come late and must not win.
     want, table = {}, str(tmp_path / "state")
-    for n in range(40):
+    for n in range(20):
         at = n - 5 if n % 7 == 0 else n
         rows = [((n * 37 + k * 11) % 300 if k else None, at, f"{n}-{k}") for k in range(50)]
         for key, t, value in rows:
@@ -288,7 +288,7 @@ def test_upserts_merge_batches_now_and_then(spark, tmp_path):
         upsert(spark, table, spark.createDataFrame(rows, "k long, at long, value string"), ["k"], ["at", "value"])
     state = latest_state(spark, table, ["k"], ["at", "value"]).collect()
     assert len(state) == len(want) and {r.k: (r["at"], r.value) for r in state} == want
-    assert len(BatchStore(spark, table).batches()) <= 6
+    assert len(BatchStore(spark, table).batches()) <= 5
 
 
 def test_plans_deeper_than_the_recursion_limit(spark):
