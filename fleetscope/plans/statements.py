@@ -7,7 +7,6 @@ schema and returns the report DataFrame. Only the columns a report uses are read
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetscope.operators import statements as ops
 from fleetscope.sources.tables import read_table

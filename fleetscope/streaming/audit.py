@@ -25,7 +25,8 @@ def _with_earlier_lines(store: BatchStore, batch: DataFrame) -> DataFrame:
     if first is None or not store.batches():
         return batch
     # The range of run times reaches the scan, which skips files and row groups of other times.
-    stored = etl.current_rows(store, "lines").where(F.col("audit_runtime").between(F.lit(first), F.lit(last)))
+    first, last = (F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz") for time in (first, last))
+    stored = etl.current_rows(store, "lines").where(F.col("audit_runtime").between(first, last))
     return batch.unionByName(stored.join(batch.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi").select(*batch.columns))
 
 
