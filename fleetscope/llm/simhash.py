@@ -1,11 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint has a bit set where more than half of the document's shingle hashes have it,
-so similar documents differ in few bits. Fingerprints are cut into blocks: two that differ in at
-most d bits have two of d + 2 blocks in common (pigeonhole), so only fingerprints that meet
-another one on a pair of blocks go on. Copies by the thousand can meet there, so no pairs are
-listed: fingerprints within 2 bits of each other share a variant with one bit changed, and each
-is linked to the smallest fingerprint of its variants, after a check of the distance.
+so similar documents differ in few bits. Fingerprints are cut into d + 4 blocks: two that differ in at
+most d bits have at least four blocks in common (pigeonhole). They are joined on every choice of four blocks,
+and the distance of those that meet is checked. Where very many meet, the bits left open are cut into blocks in the
+same way. With d = 2 at most 8 bits then stay open, so that a fingerprint meets at most 255 others at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +22,10 @@ from fleetscope.llm import spans
 from fleetscope.llm.components import connected_components
 
 SEED = 42
+#: Blocks that two close fingerprints have in common.
+SHARED_BLOCKS = 4
+#: Fingerprints with four blocks in common from which on the other blocks are cut again.
+CROWDED = 256
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -49,33 +52,37 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return out
 
 
-def _block_keys(bits: int, distance: int) -> list:
-    """Pairs of the ``distance`` + 2 blocks that ``bits`` fall into, as masked fingerprints."""
-    edges = np.linspace(0, bits, distance + 3).astype(int)
-    masks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    signed = [int(np.uint64(x | y).astype(np.int64)) for x, y in combinations(masks, 2)]
-    return [F.struct(F.lit(k).alias("pair"), F.col("f").bitwiseAND(F.lit(mask)).alias("value")) for k, mask in enumerate(signed)]
+def _cuts(positions: list[int], distance: int) -> list[list[int]]:
+    """Choices of ``distance`` out of ``distance`` + 4 blocks of bit positions; any ``distance`` bits lie within one of them."""
+    blocks = [x.tolist() for x in np.array_split(np.array(positions, int), distance + SHARED_BLOCKS)]
+    return [sum(chosen, []) for chosen in combinations(blocks, distance)]
 
 
-def link_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect the fingerprints ``f`` differing in at most ``distance`` (up to 2) bits.
+def _rest(positions: list[int]) -> int:
+    """All other bits, as the mask of a signed long."""
+    return ~sum(1 << x if x < 63 else -1 << 63 for x in positions)
 
-    Not every close pair is listed, but its two fingerprints are connected.
-    """
-    if distance not in (0, 1, 2):
-        raise ValueError(f"a distance of 0 to 2 bits is supported, not {distance}")
-    blocks = distinct.select("f", F.explode(F.array(*_block_keys(64, distance))).alias("block"))
-    met = blocks.groupBy("block").agg(F.min("f").alias("low"), F.max("f").alias("high")).where("low < high")
-    close = blocks.join(met.select("block"), "block").select("f").distinct()
-    variants = close.select("f", F.explode(F.concat(F.array("f"), F.transform(
-        F.sequence(F.lit(0), F.lit(63)), lambda bit: F.col("f").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))))).alias("v"))
-    if distance == 2:
-        centres = variants.groupBy("v").agg(F.min("f").alias("b"))
-    else:
-        centres = close.select(F.col("f").alias("v"), F.col("f").alias("b"))
-    far = F.bit_count(F.col("f").bitwiseXOR(F.col("b")))
-    return (variants.join(centres, "v").where((F.col("f") != F.col("b")) & (far <= distance))
-            .select(F.col("f").alias("a"), "b").distinct())
+
+def link_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
+    """All pairs (a, b), a > b, of the distinct fingerprints ``f`` that differ in 1 to ``distance`` (up to 3) bits."""
+    if distance not in range(4):
+        raise ValueError(f"a distance of 0 to 3 bits is supported, not {distance}")
+    cuts = _cuts(list(range(64)), distance)
+    masks = F.array(*[F.lit(_rest(cut)).cast("long") for cut in cuts])
+    finer = F.array(*[F.array(*[F.lit(_rest(part)).cast("long") for part in _cuts(cut, distance)]) for cut in cuts])
+
+    def buckets(masks):
+        return F.posexplode(F.transform(masks, lambda mask: F.col("f").bitwiseAND(mask)))
+
+    blocks = distinct.select("f", buckets(masks).alias("cut", "shared"))
+    sizes = blocks.groupBy("cut", "shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = blocks.join(sizes, ["cut", "shared"])
+    crowded = (met.where(F.col("n") > CROWDED).select("f", "cut", buckets(F.get(finer, F.col("cut"))).alias("part", "shared"))
+               .select("f", (F.col("cut") * len(cuts) + F.col("part") + len(cuts)).alias("cut"), "shared"))
+    met = met.where(F.col("n") <= CROWDED).select("f", "cut", "shared").union(crowded)
+    pairs = met.withColumnRenamed("f", "a").join(met.withColumnRenamed("f", "b"), ["cut", "shared"])
+    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
+    return pairs.where((F.col("a") > F.col("b")) & close).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 3, distance: int = 2) -> DataFrame:

@@ -82,18 +82,18 @@ def test_simhash_matches_plain_version(spark, sf_dir):
     assert sorted((r.doc_id, r.component_id) for r in got) == sorted(plain_groups(want, 2))
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2])
-def test_close_fingerprints_are_connected(spark, distance):
+@pytest.mark.parametrize("distance", [0, 1, 2, 3])
+def test_all_close_fingerprints_are_linked(spark, distance):
     rng = np.random.default_rng(5)
     chain = [0]
-    for _ in range(40):  # a chain whose ends are far apart, and its neighbourhood
+    for _ in range(40):  # a chain whose ends are far apart, its neighbourhood, and a crowd that differs in ten bits
         chain.append(chain[-1] ^ int(np.bitwise_or.reduce(1 << rng.integers(0, 63, rng.integers(1, 4)))))
-    values = sorted({*chain, *(c ^ (1 << int(rng.integers(0, 63))) for c in chain), *map(int, rng.integers(0, 2**62, 50))})
-    links = simhash.link_fingerprints(spark.createDataFrame([(v,) for v in values], "f long"), distance)
-    from fleetscope.llm.components import connected_components
-    got = {r.node: r.component for r in connected_components(links, run_folder(spark, "test")).collect()}
-    want = dict(plain_groups([(v, v) for v in values], distance))
-    assert {v: got.get(v, v) for v in values} == want
+    crowd = (int(x) << 7 ^ 0x5A5A << 40 for x in rng.choice(1024, 600, replace=False))
+    values = np.array(sorted({*chain, *(c ^ (1 << int(rng.integers(0, 63))) for c in chain), *crowd, -1, -2, -2**63, *map(int, rng.integers(-2**63, 2**63, 50))}))
+    links = simhash.link_fingerprints(spark.createDataFrame([(int(v),) for v in values], "f long"), distance)
+    near = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= distance
+    want = {(int(values[a]), int(values[b])) for a, b in zip(*np.nonzero(near)) if a > b}
+    assert Counter((r.a, r.b) for r in links.collect()) == Counter(want)
 
 
 def test_simhash_odd_rows(spark, odd_docs):
