@@ -33,6 +33,8 @@ COMMON = 1000
 SHARED_BITS, COMMON_BITS = 27, 22
 #: Size of the filter of documents that lose words: 2 MB.
 TOUCHED_BITS = 24
+#: A piece with more than this share of all places is frequent (at most 1,000 are); its places are dealt over that many tasks.
+FREQUENT, DEALT = 0.001, 256
 CLEANED = ["doc_id", "text", "n_words", "n_removed", "carried"]
 PLACES = "key long, piece long, owner long, version long, first long, passages long"
 
@@ -153,8 +155,10 @@ def find_repeats(owned: DataFrame, folder: str, length: int) -> DataFrame:
                 ["key", "piece", "owner", "version", "first", "passages"])
 
     places = owned.mapInArrow(place, PLACES)
-    places.groupBy("key", "piece").agg(F.min("owner").alias("least")).write.parquet(f"{folder}/pieces")
-    pieces = spark.read.schema("key long, piece long, least long").parquet(f"{folder}/pieces")
+    places.groupBy("key", "piece").agg(F.min("owner").alias("least"), F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.schema("key long, piece long, least long, n long").parquet(f"{folder}/pieces")
+    total = pieces.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("piece").isin([r["piece"] for r in pieces.where(F.col("n") > FREQUENT * total).select("piece").collect()])
     several = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     unlike = hash_filter(several, "key", SHARED_BITS)
 
@@ -174,7 +178,11 @@ def find_repeats(owned: DataFrame, folder: str, length: int) -> DataFrame:
              .mapInArrow(lambda batches: _known(batches, length), "key long, piece long, known long").where("known != 0"))
     every = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("passages").cast("int")) - 1
     repeated = F.when(F.col("owner") > F.col("least"), every).otherwise(F.coalesce("known", F.lit(0)))
-    return (places.join(pieces.join(known, ["key", "piece"], "left"), ["key", "piece"])
+    places = places.withColumn("part", F.when(frequent, F.pmod(F.xxhash64("owner"), F.lit(DEALT)).cast("int")).otherwise(0))
+    parts = F.when(frequent, F.sequence(F.lit(0), F.lit(DEALT - 1))).otherwise(F.array(F.lit(0)))
+    # A piece that is at one place only and not known from other texts repeats nothing.
+    judged = pieces.join(known, ["key", "piece"], "left").where("n > 1 OR known IS NOT NULL").withColumn("part", F.explode(parts))
+    return (places.join(judged, ["key", "piece", "part"])
             .select("owner", "version", "first", repeated.alias("known")).where("known != 0")
             .groupBy("owner", "version").agg(F.collect_list(F.struct("first", "known")).alias("found")))
 
