@@ -11,8 +11,8 @@ characters, and a line's final CR is dropped. Whether a line starts inside a quo
 field depends on every earlier line of its file. Rather than sending a whole file to
 one task, each line's effect on the quote state is classified with a regular
 expression (JVM side), and the states are composed with a two-level prefix scan:
-windows within fixed-size blocks of line numbers, then a small window over the
-blocks of each file. Numbering lines or records within a file uses the same
+windows within fixed-size blocks of line numbers, then, for files of several blocks, a
+small window over the blocks of each file. Numbering lines or records within a file uses the same
 block-offset technique.
 
 Rule tables are small, fixed catalogs; they are read once and compiled into column
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 FILE_KEY = ["server_name", "instance_name", "audit_runtime", "file_name"]
 RUN_KEY = ["server_name", "instance_name", "audit_runtime"]
+#: A block of line numbers of a file; the unit that lines are dealt over tasks by.
+BLOCK_KEY = [*FILE_KEY, "blk"]
 
 #: Fields of an audit record, in file order. The record's own category field is
 #: named ``category_field`` to keep it apart from the catalog category.
@@ -106,8 +108,13 @@ def load_rule_book(categories: DataFrame, rules: DataFrame) -> RuleBook:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Lines of each file once, even when the file was delivered twice."""
-    return lines.dropDuplicates([*FILE_KEY, "line_no"])
+    """Lines of each file once, even when the file was delivered twice, with their block ``blk``.
+
+    Lines come sorted within their blocks, as ``assemble_records`` needs them, so their texts are shuffled once for both.
+    """
+    order = Window.partitionBy(*BLOCK_KEY).orderBy("line_no")
+    numbered = lines.withColumn("blk", _block("line_no", None)).withColumns({"_row": F.row_number().over(order), "_rank": F.rank().over(order)})
+    return numbered.where("_row = _rank").drop("_row", "_rank")
 
 
 def with_category(df: DataFrame, book: RuleBook) -> DataFrame:
@@ -176,66 +183,48 @@ def _apply(last_const: Column, negs: Column, state: Column) -> Column:
     return F.when(last_const.isNotNull(), via_const).otherwise(state != (negs % 2 == 1))
 
 
-def quote_states(lines: DataFrame, text_col: str = "text", part=FILE_KEY, order: str = "line_no",
-                 block: int | None = None) -> DataFrame:
-    """Add ``in_quote``: whether each line starts inside a quoted field of its file."""
-    part = list(part)
-    df = (lines.withColumn("_f0", F.col(text_col).rlike(OUT_ENDS_IN))
-               .withColumn("_f1", F.col(text_col).rlike(IN_STAYS_IN))
-               .withColumn("blk", _block(order, block)))
-    bpart = [*part, "blk"]
-    w_incl = Window.partitionBy(*bpart).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    w_prior = Window.partitionBy(*bpart).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    is_const = F.col("_f0") == F.col("_f1")
-    is_neg = (F.col("_f0") & ~F.col("_f1")).cast("int")
-    df = df.withColumn("_negs", F.sum(is_neg).over(w_incl))
-    df = df.withColumn("_negs_before", F.col("_negs") - is_neg)
-    df = df.withColumn("_last_const", F.last(
-        F.when(is_const, F.struct(F.col("_f0").alias("v"), F.col("_negs").alias("n"))),
-        ignorenulls=True).over(w_prior))
-    # Composition of each block as a whole: its last constant row and its negations.
-    blocks = df.groupBy(*bpart).agg(
-        F.max(F.when(is_const, F.struct(F.col(order).alias("pos"), F.col("_f0").alias("v"),
-                                        F.col("_negs").alias("n")))).alias("_bc"),
-        F.sum(is_neg).alias("_bn"))
-    blocks = (blocks.withColumn("_b0", _apply(F.col("_bc"), F.col("_bn"), F.lit(False)))
-                    .withColumn("_b1", _apply(F.col("_bc"), F.col("_bn"), F.lit(True))))
-    # State entering each block: compose the earlier blocks of the file, from state 0.
-    wb_incl = Window.partitionBy(*part).orderBy("blk").rowsBetween(Window.unboundedPreceding, 0)
-    wb_prior = Window.partitionBy(*part).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    b_const = F.col("_b0") == F.col("_b1")
-    b_neg = (F.col("_b0") & ~F.col("_b1")).cast("int")
-    blocks = blocks.withColumn("_bnegs", F.sum(b_neg).over(wb_incl))
-    blocks = blocks.withColumn("_bnegs_before", F.col("_bnegs") - b_neg)
-    blocks = blocks.withColumn("_blast", F.last(
-        F.when(b_const, F.struct(F.col("_b0").alias("v"), F.col("_bnegs").alias("n"))),
-        ignorenulls=True).over(wb_prior))
-    entry = blocks.select(*bpart, _apply(F.col("_blast"), F.col("_bnegs_before"), F.lit(False))
-                          .alias("_entry"))
-    out = df.join(entry, bpart)
-    out = out.withColumn("in_quote", _apply(F.col("_last_const"), F.col("_negs_before"), F.col("_entry")))
-    return out.drop("_f0", "_f1", "_negs", "_negs_before", "_last_const", "_entry", "blk")
-
-
-def record_starts(lines: DataFrame, part=FILE_KEY, order: str = "line_no",
-                  block: int | None = None) -> DataFrame:
+def _states_before(df: DataFrame, part: list[str], order: str, outside: str, inside: str) -> DataFrame:
+    """Add ``_s0`` and ``_s1``: the quote state before each row where ``part`` starts outside or inside a quoted field.
+
+    ``outside`` and ``inside`` name columns with the state behind a row that starts there.
+    """
+    prior = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    incl = prior.rowsBetween(Window.unboundedPreceding, 0)
+    const, neg = F.col(outside) == F.col(inside), (F.col(outside) & ~F.col(inside)).cast("int")
+    df = df.withColumn("_negs", F.sum(neg).over(incl))
+    df = df.withColumn("_last", F.last(F.when(const, F.struct(F.col(outside).alias("v"), F.col("_negs").alias("n"))), ignorenulls=True).over(prior))
+    before = F.col("_negs") - neg
+    return df.withColumns({"_s0": _apply(F.col("_last"), before, F.lit(False)), "_s1": _apply(F.col("_last"), before, F.lit(True))}).drop("_negs", "_last")
+
+
+def _starts_in_blocks(lines: DataFrame) -> DataFrame:
+    """Add the quote states before each line and, for both, the latest record start of its block up to the line."""
+    df = lines.withColumns({"_f0": F.col("text").rlike(OUT_ENDS_IN), "_f1": F.col("text").rlike(IN_STAYS_IN)})
+    df = _states_before(df, BLOCK_KEY, "line_no", "_f0", "_f1")
+    incl = Window.partitionBy(*BLOCK_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return df.withColumns({f"_start{k}": F.max(F.when(~F.col(f"_s{k}"), F.col("line_no"))).over(incl) for k in (0, 1)})
+
+
+def record_starts(lines: DataFrame) -> DataFrame:
     """Add ``record_start``: the line number where each line's record begins.
 
-    A record begins at every line that does not start inside a quoted field; the
-    latest such line at or before a line is found per block, with a carry from the
-    earlier blocks of the file for records that cross a block boundary.
+    ``lines`` have ``text`` and their block ``blk``. A record begins at every line that does not start inside a
+    quoted field. Both possible states at the start of a block are followed at once, so each line is classified in
+    one pass; only files of several blocks need a second one, which tells how their blocks start.
     """
-    part = list(part)
-    df = lines.withColumn("blk", _block(order, block))
-    bpart = [*part, "blk"]
-    starts = F.when(~F.col("in_quote"), F.col(order))
-    w_incl = Window.partitionBy(*bpart).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_local_start", F.max(starts).over(w_incl))
-    blocks = df.groupBy(*bpart).agg(F.max(starts).alias("_bmax"))
-    wb_prior = Window.partitionBy(*part).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(*bpart, F.max("_bmax").over(wb_prior).alias("_carry"))
-    out = df.join(carry, bpart).withColumn("record_start", F.coalesce("_local_start", "_carry"))
-    return out.drop("blk", "_local_start", "_carry")
+    # At most one file per BLOCK_LINES lines has several blocks, so these and their blocks are few.
+    long_files = lines.where("blk != 0").select(*FILE_KEY).distinct()
+    long_lines = lines.select(*BLOCK_KEY, "line_no", "text").join(F.broadcast(long_files), FILE_KEY, "left_semi")
+    after = {k: F.when(F.col(f"_s{k}"), F.col("_f1")).otherwise(F.col("_f0")) for k in (0, 1)}
+    blocks = _starts_in_blocks(long_lines).groupBy(*BLOCK_KEY).agg(
+        *[F.max_by(after[k], "line_no").alias(f"_after{k}") for k in (0, 1)], *[F.max(f"_start{k}").alias(f"_start{k}") for k in (0, 1)])
+    # A file starts outside a quoted field.
+    blocks = _states_before(blocks, FILE_KEY, "blk", "_after0", "_after1").withColumn("_inside", F.col("_s0"))
+    earlier = Window.partitionBy(*FILE_KEY).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*BLOCK_KEY, "_inside", F.max(F.when(F.col("_inside"), F.col("_start1")).otherwise(F.col("_start0"))).over(earlier).alias("_carry"))
+    start = F.when(F.col("_inside"), F.col("_start1")).otherwise(F.col("_start0"))
+    return (_starts_in_blocks(lines).join(F.broadcast(blocks), BLOCK_KEY, "left").withColumn("record_start", F.coalesce(start, "_carry"))
+            .drop("_f0", "_f1", "_s0", "_s1", "_start0", "_start1", "_inside", "_carry"))
 
 
 def strip_cr(line_col: str = "line") -> Column:
@@ -251,12 +240,14 @@ def assemble_records(lines: DataFrame, keep=("instance_version",)) -> DataFrame:
     joined by line breaks), ``fields`` (unquoted values) and ``field_count``.
     """
     extra = [c for c in keep if c in lines.columns]
-    staged = lines.select(*FILE_KEY, *extra, "line_no", strip_cr("line").alias("text"))
-    staged = record_starts(quote_states(staged))
+    known = lines.dropna(subset=[*FILE_KEY, "line_no"])
+    if "blk" not in lines.columns:
+        known = known.withColumn("blk", _block("line_no", None))
+    staged = record_starts(known.select(*BLOCK_KEY, *extra, "line_no", strip_cr("line").alias("text")))
     grouped = staged.groupBy(*FILE_KEY, "record_start").agg(
         *[F.first(c).alias(c) for c in extra],
         F.count(F.lit(1)).alias("n_lines"),
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
+        F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
     text = F.array_join(F.transform("_parts", lambda p: p.getField("text")), "\n")
     recs = grouped.select(*FILE_KEY, *extra, "record_start", "n_lines", text.alias("text"))
     return with_fields(recs)
@@ -268,16 +259,19 @@ def with_fields(records: DataFrame) -> DataFrame:
     # The pattern finds one more, empty field behind a comma that ends a text inside an open quote.
     cut_off = F.endswith("text", F.lit(",")) & F.col("text").rlike(OUT_ENDS_IN)
     fields = F.transform(F.when(cut_off, F.slice(tokens, F.lit(1), F.size(tokens) - 1)).otherwise(tokens), _unquote)
-    return (records.withColumn("fields", F.when(F.col("text") == "", F.array().cast("array<string>"))
-                               .otherwise(fields))
-                   .withColumn("field_count", F.size("fields").cast("int")))
+    fields = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(fields)
+    # Filters on fields would split the text once more for each field they name; they stay behind an explode.
+    return records.select("*", F.explode(F.array(fields)).alias("fields")).withColumn("field_count", F.size("fields").cast("int"))
 
 
 def _unquote(tok: Column) -> Column:
     closed = F.regexp_extract(tok, f'^"((?:[^"]++|"")*+)"', 1)
     trailing = F.regexp_extract(tok, f'^"(?:[^"]++|"")*+"([^,]*+)', 1)
     is_closed = tok.rlike(f'^{_QUOTED}')
-    return (F.when(tok.startswith('"') & is_closed, F.concat(F.replace(closed, F.lit('""'), F.lit('"')), trailing))
+    # Most quoted fields have no further quote inside.
+    plain = tok.startswith('"') & (F.length(tok) > 1) & (F.locate('"', tok, 2) == F.length(tok))
+    return (F.when(plain, F.substring(tok, F.lit(2), F.length(tok) - 2))
+             .when(tok.startswith('"') & is_closed, F.concat(F.replace(closed, F.lit('""'), F.lit('"')), trailing))
              .when(tok.startswith('"'), F.replace(F.substring(tok, 2, 1 << 30), F.lit('""'), F.lit('"')))
              .otherwise(tok))
 
@@ -340,7 +334,7 @@ def categorised_lines(lines: DataFrame, book: RuleBook) -> DataFrame:
     files = with_category(unique_lines(lines), book)
     hits = [F.coalesce(book.line_rule_match(r), F.lit(False)).cast("int") for r in book.line_rules]
     rule_hits = sum(hits[1:], hits[0]) if hits else F.lit(0)
-    return files.withColumns({"pruned": book.any_line_rule(), "rule_hits": rule_hits})
+    return files.drop("blk").withColumns({"pruned": book.any_line_rule(), "rule_hits": rule_hits})
 
 
 def warehouse_records(parsed: DataFrame, book: RuleBook) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -169,3 +170,23 @@ def test_run_log_keeps_earlier_entries(spark, odd_dir, tmp_path):
     audit.append_to_run_log(ledger.limit(1), str(tmp_path / "log"))
     assert first.count() == ledger.count()
     assert spark.read.parquet(str(tmp_path / "log")).count() == ledger.count() + 1
+
+
+def test_records_that_cross_blocks_of_lines(spark, monkeypatch):
+    # Made-up lines: pieces with and without quotes, so that many records span several blocks of three lines.
+    rng = random.Random(3)
+    texts = {name: ["".join(rng.choices(['"', ",", "a", '"x"', '""'], k=rng.randrange(6))) for _ in range(n)] for name, n in [("f", 200), ("g", 3), ("h", 40)]}
+    rows = [("s", "i", "v", name, at, text) for name, own in texts.items() for at, text in enumerate(own)]
+    lines = spark.createDataFrame(rows + rows[:50], "server_name string, instance_name string, instance_version string, file_name string, line_no long, line string")
+    monkeypatch.setattr(ops, "BLOCK_LINES", 3)
+    got = ops.assemble_records(ops.unique_lines(lines.selectExpr("*", "timestamp_ntz'2026-02-01' AS audit_runtime"))).collect()
+    want = {(name, start, text, tuple(fields)) for name, own in texts.items() for start, text, fields in split_records(list(enumerate(own)))}
+    assert {(r.file_name, r.record_start, r.text, tuple(r.fields)) for r in got} == want and len(got) == len(want)
+
+
+def test_filters_on_fields_do_not_split_the_text_again(spark, sf_dir):
+    def splits(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(")
+
+    lines = audit.read_table(spark, sf_dir, "audit_lines")
+    assert splits(audit.audit_activity_by_user(spark, sf_dir)) == splits(ops.assemble_records(ops.unique_lines(lines)).select("fields")) > 0
