@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,50 +17,72 @@ def mean_path(rows: np.ndarray | float) -> np.ndarray:
 
 @dataclass
 class IsolationForest:
-    """Trees as arrays (tree, node): a leaf has feature -1 and its path length in ``split``."""
+    """Trees as arrays (tree, node), with the children of node k at 2k + 1 and 2k + 2.
+
+    A leaf has feature -1 and its path length in ``split``. The splits don't depend on the rows, only the path lengths
+    do, by the number of rows at each node. So numbers counted over the parts of a table add up to those of the table.
+    """
 
     feature: np.ndarray
     split: np.ndarray
-    child: np.ndarray  # the left child; the right one follows it
-    rows: int  # that each tree was grown from
+    rows: int = 0  # that the path lengths were made from
 
     @classmethod
-    def fit(cls, values: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 100, rows: int = 256,
-            seed: int = 0) -> IsolationForest:
-        """Grow each tree from ``rows`` random rows of ``values`` by random splits of random columns.
+    def grow(cls, low: np.ndarray, high: np.ndarray, trees: int = 100, depth: int = 8, seed: int = 0) -> IsolationForest:
+        """Random splits of random columns, drawn from the box between ``low`` and ``high`` and what earlier splits left of it.
 
-        Splits are drawn from the box between ``low`` and ``high`` and what earlier splits left of it, not from the
-        range of the rows, so what lies where no row does is set apart at once.
+        As they aren't drawn from the range of the rows, what lies where no row does is set apart at once.
         """
         rng = np.random.default_rng(seed)
-        rows = min(rows, len(values))
-        depth = int(np.ceil(np.log2(max(rows, 2))))
-        size = 2 ** (depth + 1)
-        feature, split, child = np.full((trees, size), -1), np.zeros((trees, size)), np.zeros((trees, size), int)
+        size = 2 ** (depth + 1) - 1
+        feature, split = np.full((trees, size), -1), np.zeros((trees, size))
         for t in range(trees):
-            waiting, used = [(0, values[rng.choice(len(values), rows, replace=False)], low, high, 0)], 1
-            while waiting:
-                node, own, a, b, level = waiting.pop()
+            boxes = {0: (low, high)}
+            for node in range(size // 2):
+                a, b = boxes.pop(node, (low, low))
                 free = np.flatnonzero(b > a)
-                if level == depth or len(own) < 2 or not len(free):
-                    split[t, node] = level + mean_path(len(own))
+                if not len(free):
                     continue
                 column = rng.choice(free)
                 at = rng.uniform(a[column], b[column])
-                feature[t, node], split[t, node], child[t, node] = column, at, used
-                left, below, above = own[:, column] <= at, b.copy(), a.copy()
+                feature[t, node], split[t, node] = column, at
+                below, above = b.copy(), a.copy()
                 below[column] = above[column] = at
-                waiting += [(used, own[left], a, below, level + 1), (used + 1, own[~left], above, b, level + 1)]
-                used += 2
-        return cls(feature, split, child, rows)
+                boxes[2 * node + 1], boxes[2 * node + 2] = (a, below), (above, b)
+        return cls(feature, split)
 
-    def scores(self, values: np.ndarray) -> np.ndarray:
-        """Anomaly of each row from 0 to 1: 2 to the power of -(mean path length / expected one)."""
-        total, every = np.zeros(len(values)), np.arange(len(values))
-        for feature, split, child in zip(self.feature, self.split, self.child):
+    def _leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf of each row."""
+        every = np.arange(len(values))
+        for feature, split in zip(self.feature, self.split):
             node = np.zeros(len(values), int)
             while (inner := feature[node] >= 0).any():
                 right = values[every, feature[node]] > split[node]
-                node = np.where(inner, child[node] + right, node)
-            total += split[node]
+                node = np.where(inner, 2 * node + 1 + right, node)
+            yield node
+
+    def counts(self, values: np.ndarray) -> np.ndarray:
+        """Number of rows at each (tree, leaf)."""
+        return np.stack([np.bincount(leaf, minlength=self.feature.shape[1]) for leaf in self._leaves(values)])
+
+    def settled(self, counts: np.ndarray) -> IsolationForest:
+        """The forest with path lengths by ``counts`` of rows; nodes with fewer than two rows become leaves."""
+        counts, feature = counts.copy(), self.feature.copy()
+        for node in reversed(range(1, counts.shape[1])):
+            counts[:, (node - 1) // 2] += counts[:, node]
+        feature[counts < 2] = -1
+        level = np.floor(np.log2(np.arange(1, counts.shape[1] + 1)))
+        return IsolationForest(feature, np.where(feature < 0, level + mean_path(counts), self.split), int(counts[0, 0]))
+
+    @classmethod
+    def fit(cls, values: np.ndarray, low: np.ndarray, high: np.ndarray, **options) -> IsolationForest:
+        """A forest (``options`` as for ``grow``) with path lengths by all rows of ``values``."""
+        grown = cls.grow(low, high, **options)
+        return grown.settled(grown.counts(values))
+
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        """Anomaly of each row from 0 to 1: 2 to the power of -(mean path length / expected one)."""
+        total = np.zeros(len(values))
+        for split, leaf in zip(self.split, self._leaves(values)):
+            total += split[leaf]
         return 2.0 ** (-total / len(self.feature) / max(float(mean_path(self.rows)), 1.0))

@@ -10,14 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm import spans
 from fleetscope.llm.forest import IsolationForest
 
-#: Labelled documents that the forest and its threshold are made from, at most.
-LABELLED_ROWS = 20_000
 #: Share of good labelled documents that the threshold may reject.
 REJECTED_GOOD = 0.001
 #: The fixed rules: fewer words, or a larger percentage of repeated ones, fail.
@@ -27,6 +25,7 @@ SYMBOLS = spans.class_table(b"#*$%&|<>")
 CAPITALS = spans.class_table(range(0x41, 0x5B))
 MARKS = spans.class_table(b"!?.,;:")
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_distinct")
+FEATURES = ("word_length", "symbols", "capitals", "marks", "distinct")
 
 
 def _repeats(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +72,7 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def features(stats: dict[str, np.ndarray]) -> np.ndarray:
-    """What the forest splits on: the statistics in proportion to the words or characters of a text.
+    """``FEATURES``, which the forest splits on: the statistics in proportion to the words or characters of a text.
 
     Different words grow more slowly than words, about with their 0.85th power.
     """
@@ -83,32 +82,66 @@ def features(stats: dict[str, np.ndarray]) -> np.ndarray:
         stats["n_distinct"] / words ** 0.85], axis=1)
 
 
+def _values(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([batch[name].to_numpy(zero_copy_only=False) for name in FEATURES], axis=1)
+
+
 def _columns(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     return {name: batch[name].to_numpy(zero_copy_only=False) for name in STATISTICS}
 
 
-def fit(stats: DataFrame, labels: DataFrame, folder: str, rows: int = LABELLED_ROWS) -> tuple[IsolationForest | None, float]:
+def quantiles(values: DataFrame, low: float, high: float) -> np.ndarray:
+    """The ``low`` and ``high`` quantiles of each column of ``values`` (doubles of 0 or more), as two rows.
+
+    Every value counts. They are counted by steps of a ten-thousandth, of the value or of 1, and a quantile is the end of its step.
+    """
+    step = lambda c: F.floor(F.log1p(c) * 10_000) + 1
+    steps = values.select(F.posexplode(F.array(*[step(c) for c in values.columns])).alias("column", "step")).groupBy("column", "step").count()
+    upto, every = Window.partitionBy("column").orderBy("step"), Window.partitionBy("column")
+    reached = steps.select("column", "step", (F.sum("count").over(upto) / F.sum("count").over(every)).alias("share"))
+    found = reached.groupBy("column").agg(*[F.min(F.when(F.col("share") >= share, F.col("step"))) for share in (low, high)]).sort("column").collect()
+    return np.expm1(np.array([row[1:] for row in found], float).T / 10_000)
+
+
+def fit(stats: DataFrame, labels: DataFrame, folder: str) -> tuple[IsolationForest | None, float]:
     """A forest from half of the good labelled documents and a threshold from the other half.
 
-    Takes at most ``rows`` labelled documents, chosen by a hash of doc_id; good and bad ones together give the
-    range that splits are drawn from. Documents that the fixed rules fail take no part. With fewer than 50
-    good ones there is no forest. ``folder`` gets the labelled documents' statistics.
+    All labelled documents count, but for those that the fixed rules fail. Good and bad ones together give the range that
+    splits are drawn from; a hash of doc_id tells the halves. With fewer than 50 good ones there is no forest.
+    ``folder`` gets the labelled documents' features.
     """
+    def featured(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["good"], batch["held_out"], *map(pa.array, features(_columns(batch)).T)], ["good", "held_out", *FEATURES])
+
     marked = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    (stats.where(~base_failed()).join(marked, "doc_id").select(F.xxhash64("doc_id").alias("place"), "quality", *STATISTICS)
-     .write.parquet(f"{folder}/labelled"))
-    labelled = stats.sparkSession.read.parquet(f"{folder}/labelled")
-    if (known := labelled.count()) > rows:
-        # A range of hashes that holds slightly fewer rows than allowed: a sorted limit would send as many from every task.
-        labelled = labelled.where(F.col("place") < int(0.95 * rows / known * 2 ** 64) - 2 ** 63)
-    chosen = labelled.limit(rows).toPandas().sort_values(["place", "quality", *STATISTICS], ignore_index=True)
-    good = (chosen["quality"] == 1).to_numpy()
-    if good.sum() < 50:
+    schema = "good boolean, held_out boolean, " + ", ".join(f"{name} double" for name in FEATURES)
+    (stats.where(~base_failed()).join(marked, "doc_id")
+     .select(F.col("quality").eqNullSafe(1).alias("good"), (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1).alias("held_out"), *STATISTICS)
+     .mapInArrow(featured, schema).write.parquet(f"{folder}/labelled"))
+    labelled = stats.sparkSession.read.schema(schema).parquet(f"{folder}/labelled")
+    halves = {row["held_out"]: row["count"] for row in labelled.where("good").groupBy("held_out").count().collect()}
+    if sum(halves.values()) < 50 or len(halves) < 2:
         return None, 1.0
-    values = features({name: chosen[name].to_numpy() for name in STATISTICS})
-    low, high = np.percentile(values, (1, 99), axis=0)
-    forest = IsolationForest.fit(values[good][::2], low, high)
-    return forest, float(np.quantile(forest.scores(values[good][1::2]), 1 - REJECTED_GOOD))
+    grown = IsolationForest.grow(*quantiles(labelled.select(*FEATURES), 0.01, 0.99))
+
+    def count(batches) -> Iterator[pa.RecordBatch]:
+        counts = sum(grown.counts(_values(batch)) for batch in batches)
+        if np.any(counts):
+            node = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(counts.flat[node])], ["node", "n"])
+
+    counts = np.zeros(grown.feature.shape, int)
+    for row in labelled.where("good AND NOT held_out").mapInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).collect():
+        counts.flat[row["node"]] = row["n"]
+    forest = grown.settled(counts)
+
+    def score(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(forest.scores(_values(batch)))], ["score"])
+
+    scores = labelled.where("good AND held_out").mapInArrow(score, "score double")
+    return forest, float(quantiles(scores, 0, 1 - REJECTED_GOOD)[1, 0])
 
 
 def base_failed():
