@@ -22,6 +22,8 @@ from fleetscope.llm import spans
 from fleetscope.llm.components import connected_components
 
 SEED = 42
+#: Shingles whose bits are counted at a time (counts fit 16 bits); bounds the scratch arrays.
+PART = 1 << 14
 #: Blocks that two close fingerprints have in common.
 SHARED_BLOCKS = 4
 #: Fingerprints with four blocks in common from which on the other blocks are cut again.
@@ -41,14 +43,17 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     opening = np.arange(shingles.sum()) + np.repeat(words.first[:-1] - first, shingles)
     closing = np.minimum(opening + shingle_words, np.repeat(words.first[1:], shingles)) - 1
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(text[a:b], SEED) for a, b in zip(starts[opening].tolist(), ends[closing].tolist())], ">u8")
-
-    out = np.zeros(len(counts), np.uint64)
     some = np.flatnonzero(shingles)
-    if len(some):
+    begin, ones = first[some], np.zeros((len(some), 64), np.int64)
+    for at in range(0, len(opening), PART):
+        borders = zip(starts[opening[at:at + PART]].tolist(), ends[closing[at:at + PART]].tolist())
+        hashes = np.array([digest(text[a:b], SEED) for a, b in borders], ">u8")
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, first[some], axis=0, dtype=np.int64)
-        out[some] = np.packbits(2 * ones > shingles[some, None], axis=1).view(">u8")[:, 0]
+        own = slice(np.searchsorted(begin, at, "right") - 1, np.searchsorted(begin, at + len(hashes)))
+        ones[own] += np.add.reduceat(bits, np.maximum(begin[own] - at, 0), axis=0, dtype=np.uint16)
+
+    out = np.zeros(len(counts), np.uint64)
+    out[some] = np.packbits(2 * ones > shingles[some, None], axis=1).view(">u8")[:, 0]
     return out
 
 
@@ -91,7 +96,7 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 3, distan
     Returns per row doc_id, ``fingerprint`` (as a signed long) and ``component_id``, the smallest doc_id
     of its group. Null and empty texts have fingerprint 0 and are linked like others. Repeated rows stay;
     a null doc_id is never a group's smallest unless it has no other. ``folder`` gets intermediate
-    tables and must be new and shared by all executors. A text of any length is read as a whole, which takes about 100 bytes per
+    tables and must be new and shared by all executors. A text of any length is read as a whole, which takes about 150 bytes per
     shingle; an empty table gives an empty one. Other columns are ignored.
     """
     def sign(batches) -> Iterator[pa.RecordBatch]:

@@ -7,10 +7,12 @@ import hashlib
 import json
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -82,6 +84,19 @@ def test_simhash_matches_plain_version(spark, sf_dir):
     assert sorted((r.doc_id, r.component_id) for r in got) == sorted(plain_groups(want, 2))
 
 
+def test_fingerprints_take_little_memory_per_shingle():
+    words = np.random.default_rng(3).integers(0, 5000, 200_000).astype(str)
+    texts = [" ".join(part) for part in np.split(words, [0, 1, 40_000, 40_003, 56_387, 199_000])]
+    tracemalloc.start()
+    try:
+        got = simhash.fingerprints(pa.array(texts), 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert got.tolist() == [plain_fingerprint(text) for text in texts]
+    assert peak < 300 * len(words), peak
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_all_close_fingerprints_are_linked(spark, distance):
     rng = np.random.default_rng(5)
