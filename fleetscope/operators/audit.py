@@ -107,13 +107,23 @@ def load_rule_book(categories: DataFrame, rules: DataFrame) -> RuleBook:
     return RuleBook(cats, line_rules, row_rules)
 
 
+def with_blocks(lines: DataFrame) -> DataFrame:
+    """Add ``blk``, the block that each line's number falls into; null in files that have the first block only.
+
+    Files of several blocks can thus be told, and the others left out, before any text is shuffled.
+    """
+    # At most one file per BLOCK_LINES lines has several blocks, so these are few.
+    long_files = lines.where(_block("line_no", None) != 0).select(*FILE_KEY, F.lit(True).alias("_long")).distinct()
+    return lines.join(F.broadcast(long_files), FILE_KEY, "left").withColumn("blk", F.when(F.col("_long"), _block("line_no", None))).drop("_long")
+
+
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Lines of each file once, even when the file was delivered twice, with their block ``blk``.
+    """Lines of each file once, even when the file was delivered twice, with their block ``blk`` as by ``with_blocks``.
 
     Lines come sorted within their blocks, as ``assemble_records`` needs them, so their texts are shuffled once for both.
     """
     order = Window.partitionBy(*BLOCK_KEY).orderBy("line_no")
-    numbered = lines.withColumn("blk", _block("line_no", None)).withColumns({"_row": F.row_number().over(order), "_rank": F.rank().over(order)})
+    numbered = with_blocks(lines).withColumns({"_row": F.row_number().over(order), "_rank": F.rank().over(order)})
     return numbered.where("_row = _rank").drop("_row", "_rank")
 
 
@@ -208,13 +218,11 @@ def _starts_in_blocks(lines: DataFrame) -> DataFrame:
 def record_starts(lines: DataFrame) -> DataFrame:
     """Add ``record_start``: the line number where each line's record begins.
 
-    ``lines`` have ``text`` and their block ``blk``. A record begins at every line that does not start inside a
+    ``lines`` have ``text`` and their block ``blk`` (see ``with_blocks``). A record begins at every line that does not start inside a
     quoted field. Both possible states at the start of a block are followed at once, so each line is classified in
     one pass; only files of several blocks need a second one, which tells how their blocks start.
     """
-    # At most one file per BLOCK_LINES lines has several blocks, so these and their blocks are few.
-    long_files = lines.where("blk != 0").select(*FILE_KEY).distinct()
-    long_lines = lines.select(*BLOCK_KEY, "line_no", "text").join(F.broadcast(long_files), FILE_KEY, "left_semi")
+    long_lines = lines.select(*BLOCK_KEY, "line_no", "text").where("blk IS NOT NULL")
     after = {k: F.when(F.col(f"_s{k}"), F.col("_f1")).otherwise(F.col("_f0")) for k in (0, 1)}
     blocks = _starts_in_blocks(long_lines).groupBy(*BLOCK_KEY).agg(
         *[F.max_by(after[k], "line_no").alias(f"_after{k}") for k in (0, 1)], *[F.max(f"_start{k}").alias(f"_start{k}") for k in (0, 1)])
@@ -242,7 +250,7 @@ def assemble_records(lines: DataFrame, keep=("instance_version",)) -> DataFrame:
     extra = [c for c in keep if c in lines.columns]
     known = lines.dropna(subset=[*FILE_KEY, "line_no"])
     if "blk" not in lines.columns:
-        known = known.withColumn("blk", _block("line_no", None))
+        known = with_blocks(known)
     staged = record_starts(known.select(*BLOCK_KEY, *extra, "line_no", strip_cr("line").alias("text")))
     grouped = staged.groupBy(*FILE_KEY, "record_start").agg(
         *[F.first(c).alias(c) for c in extra],

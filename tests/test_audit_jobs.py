@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -190,3 +191,11 @@ def test_filters_on_fields_do_not_split_the_text_again(spark, sf_dir):
 
     lines = audit.read_table(spark, sf_dir, "audit_lines")
     assert splits(audit.audit_activity_by_user(spark, sf_dir)) == splits(ops.assemble_records(ops.unique_lines(lines)).select("fields")) > 0
+
+
+def test_only_files_of_several_blocks_have_block_numbers(spark, monkeypatch):
+    monkeypatch.setattr(ops, "BLOCK_LINES", 3)
+    rows = [("s", "i", datetime(2026, 1, 1), name, n, "a") for name, last in (("short", 2), ("long", 7)) for n in range(1, last + 1)]
+    lines = spark.createDataFrame(rows + rows[:1], "server_name string, instance_name string, audit_runtime timestamp_ntz, file_name string, line_no long, line string")
+    got = sorted((r.file_name, r.line_no, r.blk) for r in ops.unique_lines(lines).collect())
+    assert got == [("long", n, n // 3) for n in range(1, 8)] + [("short", 1, None), ("short", 2, None)]
