@@ -154,7 +154,9 @@ def find_repeats(owned: DataFrame, folder: str, length: int) -> DataFrame:
                  batch["version"].take(pa.array(owner)), pa.array(first - words.first[owner]), pa.array(count)],
                 ["key", "piece", "owner", "version", "first", "passages"])
 
-    places = owned.mapInArrow(place, PLACES)
+    # Stored, so that counting and joining them doesn't hash all documents twice.
+    owned.mapInArrow(place, PLACES).write.parquet(f"{folder}/places")
+    places = spark.read.schema(PLACES).parquet(f"{folder}/places")
     places.groupBy("key", "piece").agg(F.min("owner").alias("least"), F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/pieces")
     pieces = spark.read.schema("key long, piece long, least long, n long").parquet(f"{folder}/pieces")
     total = pieces.agg(F.sum("n")).first()[0] or 0
