@@ -76,7 +76,10 @@ class RuleBook:
 
     def line_rule_match(self, rule: dict, line_col: str = "line", file_col: str = "file_name") -> Column:
         files = [c["delfilenaam"] for c in self.categories if c["rubriekid"] == rule["rubriekid"]]
-        return F.col(file_col).isin(files) & F.col(line_col).rlike(rule["rule_text"])
+        # Most rules look for a plain text, which is found faster without a regular expression.
+        plain = not set(rule["rule_text"]) & set("\\^$.|?*+()[]{}")
+        match = F.col(line_col).contains(F.lit(rule["rule_text"])) if plain else F.col(line_col).rlike(rule["rule_text"])
+        return F.col(file_col).isin(files) & match
 
     def any_line_rule(self, line_col: str = "line", file_col: str = "file_name") -> Column:
         expr = F.lit(False)
@@ -207,9 +210,16 @@ def _states_before(df: DataFrame, part: list[str], order: str, outside: str, ins
     return df.withColumns({"_s0": _apply(F.col("_last"), before, F.lit(False)), "_s1": _apply(F.col("_last"), before, F.lit(True))}).drop("_negs", "_last")
 
 
+def ends_inside(text: str, pattern: str) -> Column:
+    """Whether a line ends inside a quoted field, by ``OUT_ENDS_IN`` or ``IN_STAYS_IN``."""
+    # A last quote that neither opens a field nor belongs to a pair closes its field or is a plain character; so end most lines.
+    closed = F.endswith(text, F.lit('"')) & ~F.endswith(text, F.lit('""')) & ~F.endswith(text, F.lit(',"')) & (F.col(text) != '"')
+    return F.when(closed, False).otherwise(F.col(text).rlike(pattern))
+
+
 def _starts_in_blocks(lines: DataFrame) -> DataFrame:
     """Add the quote states before each line and, for both, the latest record start of its block up to the line."""
-    df = lines.withColumns({"_f0": F.col("text").rlike(OUT_ENDS_IN), "_f1": F.col("text").rlike(IN_STAYS_IN)})
+    df = lines.withColumns({"_f0": ends_inside("text", OUT_ENDS_IN), "_f1": ends_inside("text", IN_STAYS_IN)})
     df = _states_before(df, BLOCK_KEY, "line_no", "_f0", "_f1")
     incl = Window.partitionBy(*BLOCK_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumns({f"_start{k}": F.max(F.when(~F.col(f"_s{k}"), F.col("line_no"))).over(incl) for k in (0, 1)})
@@ -237,7 +247,8 @@ def record_starts(lines: DataFrame) -> DataFrame:
 
 def strip_cr(line_col: str = "line") -> Column:
     """The line without its final carriage return."""
-    return F.regexp_replace(F.col(line_col), "\\r\\z", "")
+    line = F.col(line_col)
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def assemble_records(lines: DataFrame, keep=("instance_version",)) -> DataFrame:
@@ -252,10 +263,11 @@ def assemble_records(lines: DataFrame, keep=("instance_version",)) -> DataFrame:
     if "blk" not in lines.columns:
         known = with_blocks(known)
     staged = record_starts(known.select(*BLOCK_KEY, *extra, "line_no", strip_cr("line").alias("text")))
-    grouped = staged.groupBy(*FILE_KEY, "record_start").agg(
-        *[F.first(c).alias(c) for c in extra],
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
+    parts = [*[F.first(c).alias(c) for c in extra], F.count(F.lit(1)).alias("n_lines"),
+             F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts")]
+    # A short file's lines are together already, so its records need no shuffle; those of long files may span blocks.
+    short = staged.where("blk IS NULL").groupBy(*BLOCK_KEY, "record_start").agg(*parts).drop("blk")
+    grouped = short.union(staged.where("blk IS NOT NULL").groupBy(*FILE_KEY, "record_start").agg(*parts))
     text = F.array_join(F.transform("_parts", lambda p: p.getField("text")), "\n")
     recs = grouped.select(*FILE_KEY, *extra, "record_start", "n_lines", text.alias("text"))
     return with_fields(recs)

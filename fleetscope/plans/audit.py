@@ -103,8 +103,11 @@ def landing_records(store: BatchStore, book: ops.RuleBook, schema=None, batches:
 
     Where ``run_audit_etl`` fills the same store, its calls replace whatever was landed of their files before.
     """
+    batches = store.batches() if batches is None else batches
     merged = [c["dsi_tabnaam"] for c in book.categories if c["contains_lobs"] == 1]
     rows = store.read("landing", schema, batches).where(F.col("landing_table") != QUARANTINE)
+    if len(batches) == 1:  # nothing earlier that could have been replaced
+        return rows.drop("batch")
     if storage.child_folders(store.spark, f"{store.root}/files"):
         replaced = store.read("files", batches=batches).groupBy(*FILE_KEY).agg(F.max("batch").alias("since"))
         rows = rows.join(replaced, FILE_KEY, "left").where(F.coalesce(F.col("batch") >= F.col("since"), F.lit(True))).drop("since")

@@ -6,6 +6,7 @@ import logging
 import os
 import random
 from datetime import datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -199,3 +200,27 @@ def test_only_files_of_several_blocks_have_block_numbers(spark, monkeypatch):
     lines = spark.createDataFrame(rows + rows[:1], "server_name string, instance_name string, audit_runtime timestamp_ntz, file_name string, line_no long, line string")
     got = sorted((r.file_name, r.line_no, r.blk) for r in ops.unique_lines(lines).collect())
     assert got == [("long", n, n // 3) for n in range(1, 8)] + [("short", 1, None), ("short", 2, None)]
+
+
+def test_lines_that_end_a_quoted_field_are_told_as_by_the_pattern(spark):
+    # Made-up lines: every text of up to six of the characters that matter.
+    texts = ["".join(chars) for n in range(7) for chars in product('",a\n', repeat=n)]
+    lines = spark.createDataFrame([(t,) for t in texts], "text string")
+    for pattern in (ops.OUT_ENDS_IN, ops.IN_STAYS_IN):
+        assert lines.where(~ops.ends_inside("text", pattern).eqNullSafe(F.col("text").rlike(pattern))).count() == 0
+
+
+def test_records_of_short_files_need_no_shuffle_of_their_own(spark, sf_dir):
+    lines = audit.read_table(spark, sf_dir, "audit_lines").withColumn("blk", F.lit(None).cast("long"))
+    plan = ops.assemble_records(lines)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [row for row in plan.splitlines() if "hashpartitioning" in row]
+    assert shuffles and not any("record_start" in row for row in shuffles)
+
+
+def test_a_first_load_is_not_merged_with_itself(spark, odd_dir, tmp_path):
+    _, book, parsed = audit._parsed(spark, odd_dir)
+    store = BatchStore(spark, str(tmp_path))
+    loaded = audit.load_categories(store, parsed.filter(~F.col("quarantined")).drop("fields"), book)
+    landed = audit.landing_records(store, book)
+    assert "Join" not in landed._jdf.queryExecution().optimizedPlan().toString()
+    assert landed.count() == loaded.count() > 0
