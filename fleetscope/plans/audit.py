@@ -8,10 +8,16 @@ run's rows instead of adding to them.
 
 from __future__ import annotations
 
+import gzip
 import logging
+import os
+import re
 import uuid
 from datetime import date, datetime, timedelta
+from itertools import groupby
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,19 +263,53 @@ def archive_lines(lines: DataFrame) -> DataFrame:
     return ops.unique_lines(lines).select(*FILE_KEY, "line_no", F.concat(prefix, F.col("line")).alias("text"))
 
 
+#: The folders of a run in the archive, outermost first.
+ARCHIVE_FOLDERS = ["run_day", "server_name", "instance_name", "run_id"]
+
+
+def _write_run_files(root: str):
+    """For ``mapInArrow``: write sorted lines to a gzip file per run below ``root``; gives the number of lines."""
+    def folder_of(name: str, value: str | None) -> str:  # named as Spark names the folder of a partition value
+        escaped = re.sub("[\x01-\x1f\x7f\"#%'*/:=?\\\\{\\[\\]^]", lambda c: f"%{ord(c[0]):02X}", value or "__HIVE_DEFAULT_PARTITION__")
+        return f"{name}={escaped}"
+
+    def write(batches):
+        task = TaskContext.get()
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for run, lines in groupby(rows, key=lambda row: row[:-1]):
+            folder = os.path.join(root, *map(folder_of, ARCHIVE_FOLDERS, run))
+            os.makedirs(folder, exist_ok=True)
+            draft, written = f"{folder}/.{task.taskAttemptId()}.draft", 0
+            with gzip.open(draft, "wb", compresslevel=6) as file:
+                for *_, text in lines:
+                    file.write(f"{text or ''}\n".encode())
+                    written += 1
+            os.replace(draft, f"{folder}/part-{task.partitionId():05d}.txt.gz")  # a repeated task replaces its file
+            yield pa.record_batch({"lines": pa.array([written], pa.int64())})
+    return write
+
+
 def write_archive(spark: SparkSession, batch: DataFrame, path: str, as_of=None,
                   keep_days: int = ARCHIVE_DAYS) -> None:
     """Write gzip text per run under its run time, then drop run days older than ``keep_days``.
 
     Lines are range-partitioned on run, file and line number, so a large run spreads
     over several tasks while its part files, read in name order, keep the line order.
+
+    Runs are small and many. On a mounted file system Hadoop may start a process for every file and folder that it makes, which takes
+    far longer than the writing, so there the tasks make a new archive's files themselves. It appears once it is whole.
     """
-    (batch.withColumn("run_day", F.to_date("audit_runtime")).withColumn("run_id", _run_id())
-          .repartitionByRange("run_day", "server_name", "instance_name", "run_id", "file_name", "line_no")
-          .sortWithinPartitions("run_day", "server_name", "instance_name", "run_id", "file_name", "line_no")
-          .select("run_day", "server_name", "instance_name", "run_id", "text")
-          .write.mode("overwrite").option("compression", "gzip")
-          .partitionBy("run_day", "server_name", "instance_name", "run_id").text(path))
+    order = [*ARCHIVE_FOLDERS, "file_name", "line_no"]
+    rows = (batch.withColumn("run_day", F.to_date("audit_runtime")).withColumn("run_id", _run_id())
+            .repartitionByRange(*order).sortWithinPartitions(*order).select(*ARCHIVE_FOLDERS, "text"))
+    root = storage.mounted_path(spark, path)
+    if root is None or os.path.exists(root):
+        rows.write.mode("overwrite").option("compression", "gzip").partitionBy(*ARCHIVE_FOLDERS).text(path)
+    else:
+        draft = f"{root}-{uuid.uuid4().hex}.draft"
+        os.makedirs(draft)
+        rows.withColumn("run_day", F.col("run_day").cast("string")).mapInArrow(_write_run_files(draft), "lines bigint").agg(F.sum("lines")).collect()
+        os.rename(draft, root)
     if as_of is not None:
         limit = date.fromisoformat(str(as_of)[:10]) - timedelta(days=keep_days)
         for folder in storage.child_folders(spark, path):

@@ -198,6 +198,27 @@ def test_archive_round_trips_every_run_in_line_order(spark, odd_dir):
     assert sorted(got) == sorted(want.values())
 
 
+def test_archive_of_many_small_runs_starts_no_process_per_file(spark, tmp_path):
+    """The files are those that Spark's own writer makes, but Hadoop's file system isn't asked to make each of them."""
+    import gzip
+
+    # Made-up runs, with names that need escaping in folders, a missing text and an empty server name.
+    rows = spark.range(400).selectExpr(
+        "CASE id % 4 WHEN 0 THEN 'a:b/c=1%' WHEN 1 THEN '' ELSE 'host [é]' END AS server_name", "'db 1' AS instance_name",
+        "timestamp_ntz'2026-02-01 00:00:00' + make_dt_interval(0, 0, 0, id % 40) AS audit_runtime", "'x.del' AS file_name", "id AS line_no",
+        "IF(id = 7, NULL, concat('line ', id)) AS text")
+
+    def files(path):
+        return {str(f.parent.relative_to(path)): gzip.decompress(f.read_bytes()) for f in path.glob("*/*/*/*/part-*.gz")}
+
+    made = tmp_path / "archive"
+    audit.write_archive(spark, rows, str(made))
+    assert not list(made.rglob("*.crc"))  # Hadoop's file system puts one beside each file
+    first = files(made)
+    audit.write_archive(spark, rows, str(made))  # an archive that exists is replaced by Spark's writer
+    assert files(made) == first and len(first) == 40
+
+
 def test_slow_statement_arguments_joined_in_index_order(spark, odd_dir):
     import xml.etree.ElementTree as ET
 
