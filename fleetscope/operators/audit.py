@@ -54,8 +54,10 @@ _FIELD = f'(?:{_QUOTED}[^,]*+|[^",][^,]*+|(?=,|\\z))'
 OUT_ENDS_IN = f'^(?:{_FIELD},)*+{_OPEN_TAIL}'
 #: From inside a quoted field, the line ends inside an open quoted field.
 IN_STAYS_IN = (f'^(?:(?:[^"]++|"")*+\\z|(?:[^"]++|"")*+"[^,]*+(?:,{_FIELD})*+,{_OPEN_TAIL})')
-#: One field of an assembled record, with the separator that ends it.
-FIELD_TOKEN = (f'(?:^|(?<=,))({_QUOTED}[^,]*+|[^",][^,]*+|{_OPEN_TAIL}|(?=,|\\z))(?:,|\\z)')
+#: One field of an assembled record, with the separator that ends it. A quoted field without further quotes, as most are,
+#: is found without its own; group 1 follows a quote in no other field.
+FIELD_TOKEN = ('(?:^|(?<=,))(?:"(?=[^"]*+"(?:,|\\z)))?+'
+               f'((?<=")[^"]*+(?=")|{_QUOTED}[^,]*+|[^",][^,]*+|{_OPEN_TAIL}|(?=,|\\z))"?+(?:,|\\z)')
 
 
 @dataclass
@@ -285,15 +287,12 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 
 def _unquote(tok: Column) -> Column:
+    """The value of a field that ``FIELD_TOKEN`` found; only fields with quotes inside or behind them still have their own."""
     closed = F.regexp_extract(tok, f'^"((?:[^"]++|"")*+)"', 1)
     trailing = F.regexp_extract(tok, f'^"(?:[^"]++|"")*+"([^,]*+)', 1)
-    is_closed = tok.rlike(f'^{_QUOTED}')
-    # Most quoted fields have no further quote inside.
-    plain = tok.startswith('"') & (F.length(tok) > 1) & (F.locate('"', tok, 2) == F.length(tok))
-    return (F.when(plain, F.substring(tok, F.lit(2), F.length(tok) - 2))
-             .when(tok.startswith('"') & is_closed, F.concat(F.replace(closed, F.lit('""'), F.lit('"')), trailing))
-             .when(tok.startswith('"'), F.replace(F.substring(tok, 2, 1 << 30), F.lit('""'), F.lit('"')))
-             .otherwise(tok))
+    value = (F.when(tok.rlike(f'^{_QUOTED}'), F.concat(F.replace(closed, F.lit('""'), F.lit('"')), trailing))
+             .otherwise(F.replace(F.substring(tok, 2, 1 << 30), F.lit('""'), F.lit('"'))))
+    return F.when(tok.startswith('"'), value).otherwise(tok)
 
 
 def parsed_records(records: DataFrame) -> DataFrame:

@@ -224,3 +224,14 @@ def test_a_first_load_is_not_merged_with_itself(spark, odd_dir, tmp_path):
     landed = audit.landing_records(store, book)
     assert "Join" not in landed._jdf.queryExecution().optimizedPlan().toString()
     assert landed.count() == loaded.count() > 0
+
+
+def test_plain_quoted_fields_are_found_without_their_quotes(spark):
+    """So they need no work of their own; only fields with further quotes are unquoted one by one."""
+    # Made-up records: the fields as the pattern finds them, and their values.
+    want = {'"a","b,c",5,,""': (["a", "b,c", "5", "", ""], ["a", "b,c", "5", "", ""]),
+            '"a""b","c"d,e"f",""""': (['"a""b"', '"c"d', 'e"f"', '""""'], ['a"b', "cd", 'e"f"', '"']),
+            '"x\ny","open, to the end': (["x\ny", '"open, to the end'], ["x\ny", "open, to the end"])}
+    records = spark.createDataFrame([(text,) for text in want], "text string")
+    got = ops.with_fields(records).withColumn("found", F.regexp_extract_all("text", F.lit(ops.FIELD_TOKEN), 1))
+    assert {r.text: (r.found, r.fields) for r in got.collect()} == want
